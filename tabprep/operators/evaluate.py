@@ -121,7 +121,7 @@ def running_interval(trials: DataFrame, z: float = 1.96) -> DataFrame:
     acc = F.when(real, F.col("accuracy"))
     t = F.count(acc).over(w)
     mean = F.avg(acc).over(w)
-    sd = F.sqrt(F.greatest(F.avg(acc * acc).over(w) - mean * mean, F.lit(0.0)))
+    sd = F.stddev_pop(acc).over(w)
     se = sd / F.sqrt(t)
     out = trials.select(
         "trial",
