@@ -38,26 +38,31 @@ def scan_csv_typed(
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("nanValue", nan_value)
+        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
         .option("mode", "FAILFAST")
         .csv(path)
     )
 
 
-def scan_json(spark: SparkSession, path: str, schema: StructType, file_name: bool = False) -> DataFrame:
+def scan_json(
+    spark: SparkSession, path: str, schema: StructType, file_name: bool = False, with_position: bool = False
+) -> DataFrame:
     """JSON objects under a declared schema, whether one per line or run together across lines.
 
     Each file is read whole and split into top-level objects: the text is wrapped
     as one JSON array after joining back-to-back objects with commas, then parsed
     with ``from_json`` and exploded. This keeps every object where the line-based
-    reader would drop all but the first of a multi-line file.
+    reader would drop all but the first of a multi-line file. ``with_position``
+    adds ``_block`` (0) and ``_row``, the object's position in its file.
     """
     raw = spark.read.option("wholetext", True).text(path)
     raw = raw.select(F.col("_metadata.file_name").alias("file_name"), "value")
     body = F.regexp_replace(F.col("value"), r"\}\s*\{", "},{")
     arr = F.from_json(F.concat(F.lit("["), body, F.lit("]")), ArrayType(schema))
-    out = raw.where(F.length(F.trim(F.col("value"))) > 0).select("file_name", F.explode(arr).alias("r"))
+    out = raw.where(F.length(F.trim(F.col("value"))) > 0).select("file_name", F.posexplode(arr).alias("_row", "r"))
     cols = [F.col(f"r.{f.name}").alias(f.name) for f in schema.fields]
-    return out.select(*([F.col("file_name")] if file_name else []), *cols)
+    pos = [F.lit(0).cast("long").alias("_block"), F.col("_row").cast("long").alias("_row")] if with_position else []
+    return out.select(*([F.col("file_name")] if file_name else []), *cols, *pos)
 
 
 def scan_xml(spark: SparkSession, path: str, row_tag: str, schema: StructType, file_name: bool = False) -> DataFrame:
@@ -76,32 +81,50 @@ def scan_parquet(spark: SparkSession, path: str, merge_schema: bool = True) -> D
     return spark.read.option("mergeSchema", merge_schema).parquet(path)
 
 
-def ingest_folder(spark: SparkSession, folder: str, schema: StructType, row_tag: str = "row") -> DataFrame:
+def _positioned(df: DataFrame) -> DataFrame:
+    """Add the file name and a within-file position taken at the scan.
+
+    ``_block`` is the byte offset of the file split and ``_row`` increases with
+    the row's place inside the split, so (file, _block, _row) follows file order.
+    Both are fixed by the file layout, so a retried task reproduces them.
+    """
+    return df.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        *[F.col(c) for c in df.columns],
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
+    )
+
+
+def ingest_folder(
+    spark: SparkSession, folder: str, schema: StructType, row_tag: str = "row", with_position: bool = False
+) -> DataFrame:
     """All CSV, then all JSON, then all XML files of a folder, appended by column name.
 
     Adds ``file_name`` and ``format_rank`` (0 csv, 1 json, 2 xml) so that a later
-    keep-first step can order rows by format, file and position. Empty files
-    and absent formats add no rows.
+    keep-first step can order rows by format, file and position (``_block``,
+    ``_row`` with ``with_position``). Empty files and absent formats add no rows.
     """
     parts = []
-    csv = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("pathGlobFilter", "*.csv")
-        .option("mode", "FAILFAST")
-        .csv(folder)
-    )
-    parts.append(_with_file_name(csv, True).withColumn("format_rank", F.lit(0)))
-    js = _glob_exists(spark, folder, "*.json")
-    if js:
-        parts.append(scan_json(spark, f"{folder.rstrip('/')}/*.json", schema, True).withColumn("format_rank", F.lit(1)))
-    if _glob_exists(spark, folder, "*.xml"):
-        xml = spark.read.option("rowTag", row_tag).option("pathGlobFilter", "*.xml").schema(schema).xml(folder)
-        parts.append(_with_file_name(xml, True).withColumn("format_rank", F.lit(2)))
+    base = folder.rstrip("/")
+    if _glob_exists(spark, base, "*.csv"):
+        csv = spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(f"{base}/*.csv")
+        parts.append(_positioned(csv).withColumn("format_rank", F.lit(0)))
+    if _glob_exists(spark, base, "*.json"):
+        js = scan_json(spark, f"{base}/*.json", schema, file_name=True, with_position=True)
+        parts.append(js.withColumn("format_rank", F.lit(1)))
+    if _glob_exists(spark, base, "*.xml"):
+        xml = spark.read.option("rowTag", row_tag).schema(schema).xml(f"{base}/*.xml")
+        parts.append(_positioned(xml).withColumn("format_rank", F.lit(2)))
+    if not parts:
+        empty = spark.createDataFrame([], schema)
+        parts.append(empty.select("*", *[F.lit(None).cast(t).alias(n) for n, t in
+                                         (("file_name", "string"), ("_block", "long"), ("_row", "long"), ("format_rank", "int"))]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
-    return out.select(*[f.name for f in schema.fields], "file_name", "format_rank")
+    extra = ["_block", "_row"] if with_position else []
+    return out.select(*[f.name for f in schema.fields], "file_name", "format_rank", *extra)
 
 
 def _glob_exists(spark: SparkSession, folder: str, pattern: str) -> bool:
@@ -122,6 +145,8 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "error"
     (
         df.write.mode(mode)
         .option("header", header)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(path)

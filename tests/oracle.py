@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
+import decimal
 import glob
 import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -23,24 +26,31 @@ def duckdb_result(sql: str, root: str) -> pd.DataFrame:
 
 
 def _norm(v, digits: int):
+    """A comparable form: NaN and NA to None, numbers to rounded floats, dates to ISO text."""
     if v is None:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
+    if isinstance(v, (bool, np.bool_)):
+        return bool(v)
+    if isinstance(v, (pd.Timestamp, datetime.datetime)):
+        if pd.isna(v):
+            return None
+        if v.hour == v.minute == v.second == v.microsecond == 0 and not getattr(v, "nanosecond", 0):
+            return v.date().isoformat()
+        return v.isoformat()
+    if isinstance(v, datetime.date):
+        return v.isoformat()
+    if isinstance(v, (int, float, np.integer, np.floating, decimal.Decimal)):
+        f = float(v)
+        if math.isnan(f):
             return None
-        return float(f"{v:.{digits}g}")
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        try:
-            return _norm(v.item(), digits)
-        except (ValueError, AttributeError):
-            pass
+        return float(f"{f:.{digits}g}")
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x, digits) for x in v)
     try:
         if pd.isna(v):
             return None
     except (TypeError, ValueError):
         pass
-    if hasattr(v, "__float__") and not isinstance(v, (int, bool)):
-        return float(f"{float(v):.{digits}g}")
     return v
 
 
