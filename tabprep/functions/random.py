@@ -18,7 +18,7 @@ _TWO_POW_32 = 4294967296.0
 
 def key_text(*cols: Column | str) -> Column:
     """Join key parts with ':' (NULL parts as empty text)."""
-    parts = [F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit("")).cast("string") for c in cols]
+    parts = [F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"), F.lit("")) for c in cols]
     return F.concat_ws(":", *parts)
 
 

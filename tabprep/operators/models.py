@@ -160,7 +160,9 @@ def random_fourier_features(
     b = rng.uniform(0.0, 2.0 * math.pi, size=dims)
     scale = math.sqrt(2.0 / dims)
     keep = [c for c in df.columns if c not in cols]
-    schema = df.select(*keep).schema.add("_rff", "array<double>")
+    from pyspark.sql.types import ArrayType, DoubleType
+
+    schema = df.select(*keep).schema.add("_rff", ArrayType(DoubleType()))
 
     def project(batches):
         import pandas as pd
