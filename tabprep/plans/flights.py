@@ -169,3 +169,23 @@ def sample_export(spark: SparkSession, src: str, dest: str, fraction: float = 0.
     sample = sampling.sample_fraction(df, fraction, seed)
     files.write_csv(sample, dest, header=True, mode="overwrite")
     return files.scan_csv_typed(spark, dest, df.schema, header=True)
+
+
+def _qq_sql(k: int = 99) -> str:
+    from statistics import NormalDist
+
+    nd = NormalDist()
+    vals = ", ".join(f"({i}, {i / (k + 1)!r}, {nd.inv_cdf(i / (k + 1))!r})" for i in range(1, k + 1))
+    return f"""
+WITH l AS ({_long(DELAYS)}),
+z AS (SELECT * FROM (VALUES {vals}) t(i, p, z)),
+m AS (SELECT column_name, avg(x) AS mean, stddev_samp(x) AS sd, list_sort(list(x)) AS xs, count(*) AS n FROM l GROUP BY column_name),
+q AS (SELECT m.*, z.i, z.p, z.z, z.p * (m.n - 1) AS pos, CAST(floor(z.p * (m.n - 1)) AS BIGINT) AS lo FROM m, z)
+SELECT column_name, CAST(i AS INTEGER) AS i, p, z,
+       CASE WHEN lo + 2 <= n THEN xs[lo + 1] + (xs[lo + 2] - xs[lo + 1]) * (pos - lo) ELSE xs[lo + 1] END AS sample_q,
+       mean + sd * z AS line
+FROM q
+"""
+
+
+DELAY_QQ_POINTS_SQL = _qq_sql(99)

@@ -55,7 +55,7 @@ def scan_json(
     reader would drop all but the first of a multi-line file. ``with_position``
     adds ``_block`` (0) and ``_row``, the object's position in its file.
     """
-    raw = spark.read.option("wholetext", True).text(path)
+    raw = spark.read.text(path, wholetext=True)
     raw = raw.select(F.col("_metadata.file_name").alias("file_name"), "value")
     body = F.regexp_replace(F.col("value"), r"\}\s*\{", "},{")
     arr = F.from_json(F.concat(F.lit("["), body, F.lit("]")), ArrayType(schema))
@@ -67,13 +67,13 @@ def scan_json(
 
 def scan_xml(spark: SparkSession, path: str, row_tag: str, schema: StructType, file_name: bool = False) -> DataFrame:
     """One typed row per ``row_tag`` element under a declared schema; absent children are NULL."""
-    df = spark.read.option("rowTag", row_tag).schema(schema).xml(path)
+    df = spark.read.option("rowTag", row_tag).option("ignoreSurroundingSpaces", False).schema(schema).xml(path)
     return _with_file_name(df, file_name)
 
 
 def scan_text(spark: SparkSession, path: str, file_name: bool = False) -> DataFrame:
     """One row per line of each text file; a missing final newline neither adds nor loses a line."""
-    return _with_file_name(spark.read.text(path), file_name)
+    return _with_file_name(spark.read.option("lineSep", "\n").text(path), file_name)
 
 
 def scan_parquet(spark: SparkSession, path: str, merge_schema: bool = True) -> DataFrame:
@@ -114,7 +114,7 @@ def ingest_folder(
         js = scan_json(spark, f"{base}/*.json", schema, file_name=True, with_position=True)
         parts.append(js.withColumn("format_rank", F.lit(1)))
     if _glob_exists(spark, base, "*.xml"):
-        xml = spark.read.option("rowTag", row_tag).schema(schema).xml(f"{base}/*.xml")
+        xml = spark.read.option("rowTag", row_tag).option("ignoreSurroundingSpaces", False).schema(schema).xml(f"{base}/*.xml")
         parts.append(_positioned(xml).withColumn("format_rank", F.lit(2)))
     if not parts:
         empty = spark.createDataFrame([], schema)
