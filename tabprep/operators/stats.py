@@ -15,9 +15,9 @@ of a column into one buffer in one task. Here the work is spread instead:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 256
@@ -44,33 +44,7 @@ def ranked_values(df: DataFrame, cols: Sequence[str], buckets: int = DEFAULT_BUC
     Rows ``start <= i < end`` (0-based) of the ascending sorted column hold ``value``;
     ``n`` is the column's non-NULL count.
     """
-    vc = value_counts(df, cols)
-    fracs = [i / buckets for i in range(1, buckets)]
-    bounds = vc.groupBy("column_name").agg(F.percentile_approx("value", fracs, 10 * buckets).alias("bounds"))
-    # one row per column holding `buckets` doubles: a size bound independent of the data
-    b = vc.join(F.broadcast(bounds), "column_name").select(
-        "column_name", "value", "cnt", F.expr("size(filter(bounds, x -> x < value))").alias("bucket")
-    )
-    totals = b.groupBy("column_name", "bucket").agg(F.sum("cnt").alias("bcnt"))
-    per_col = Window.partitionBy("column_name")
-    totals = totals.select(
-        "column_name",
-        "bucket",
-        (F.sum("bcnt").over(per_col.orderBy("bucket")) - F.col("bcnt")).alias("offset"),
-        F.sum("bcnt").over(per_col).alias("n"),
-    )
-    local = Window.partitionBy("column_name", "bucket").orderBy("value")
-    b = b.withColumn("local_end", F.sum("cnt").over(local))
-    # totals has at most columns x buckets rows
-    r = b.join(F.broadcast(totals), ["column_name", "bucket"])
-    return r.select(
-        "column_name",
-        "value",
-        "cnt",
-        (F.col("offset") + F.col("local_end") - F.col("cnt")).alias("start"),
-        (F.col("offset") + F.col("local_end")).alias("end"),
-        "n",
-    )
+    return _ranked_from_counts(value_counts(df, cols), buckets)
 
 
 def column_counts(ranked: DataFrame) -> DataFrame:
@@ -200,3 +174,86 @@ def running_totals(
         *[(F.col(f"_o_{c}") + F.col(f"_l_{c}")).alias(f"cum_{c}") for c in sum_cols],
         *[F.col(f"total_{c}") for c in sum_cols],
     )
+
+
+def value_counts_of(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
+    """``(column_name, value, cnt)`` for named DOUBLE expressions, from one scan of ``df``."""
+    pairs = [F.struct(F.lit(n).alias("column_name"), e.cast("double").alias("value")) for n, e in exprs.items()]
+    long = df.select(F.explode(F.array(*pairs)).alias("s")).select("s.column_name", "s.value")
+    return long.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def _ranked_from_counts(vc: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    fracs = [i / buckets for i in range(1, buckets)]
+    bounds = vc.groupBy("column_name").agg(F.percentile_approx("value", fracs, 10 * buckets).alias("bounds"))
+    b = vc.join(F.broadcast(bounds), "column_name").select(
+        "column_name", "value", "cnt", F.expr("size(filter(bounds, x -> x < value))").alias("bucket")
+    )
+    totals = b.groupBy("column_name", "bucket").agg(F.sum("cnt").alias("bcnt"))
+    per_col = Window.partitionBy("column_name")
+    totals = totals.select(
+        "column_name",
+        "bucket",
+        (F.sum("bcnt").over(per_col.orderBy("bucket")) - F.col("bcnt")).alias("offset"),
+        F.sum("bcnt").over(per_col).alias("n"),
+    )
+    b = b.withColumn("local_end", F.sum("cnt").over(Window.partitionBy("column_name", "bucket").orderBy("value")))
+    r = b.join(F.broadcast(totals), ["column_name", "bucket"])
+    return r.select(
+        "column_name",
+        "value",
+        "cnt",
+        (F.col("offset") + F.col("local_end") - F.col("cnt")).alias("start"),
+        (F.col("offset") + F.col("local_end")).alias("end"),
+        "n",
+    )
+
+
+def fit_statistics(
+    df: DataFrame,
+    medians: Mapping[str, Column] | None = None,
+    lower_medians: Mapping[str, Column] | None = None,
+    modes: Mapping[str, Column] | None = None,
+    means: Mapping[str, Column] | None = None,
+) -> dict[str, dict[str, float | None]]:
+    """Several column statistics from one pass over ``df``.
+
+    Every requested statistic is derived from one table of per-value counts
+    (a partial aggregate over the stacked expressions): means as count-weighted
+    sums, modes as the most frequent value (smallest on ties), medians from the
+    values' sorted position ranges. The count table holds distinct values only
+    and is kept for the few small follow-up jobs.
+    """
+    groups = {"median": medians or {}, "lower": lower_medians or {}, "mode": modes or {}, "mean": means or {}}
+    exprs = {f"{kind}:{name}": e for kind, g in groups.items() for name, e in g.items()}
+    out: dict[str, dict[str, float | None]] = {kind: {name: None for name in g} for kind, g in groups.items()}
+    if not exprs:
+        return out
+    vc = value_counts_of(df, exprs).persist()
+    try:
+        if groups["mode"] or groups["mean"]:
+            summary = vc.groupBy("column_name").agg(
+                F.min_by(F.col("value"), F.struct((-F.col("cnt")).alias("neg"), F.col("value"))).alias("mode"),
+                (F.sum(F.col("value") * F.col("cnt")) / F.sum("cnt")).alias("mean"),
+            )
+            for r in summary.collect():
+                kind, name = r["column_name"].split(":", 1)
+                if kind in ("mode", "mean"):
+                    out[kind][name] = r[kind]
+        ordered = {f"{k}:{n}" for k in ("median", "lower") for n in groups[k]}
+        if ordered:
+            ranked = _ranked_from_counts(vc.where(F.col("column_name").isin(*sorted(ordered))))
+            lin = [f"median:{n}" for n in groups["median"]]
+            low = [f"lower:{n}" for n in groups["lower"]]
+            parts = []
+            if lin:
+                parts.append(quantiles_from_ranked(ranked, lin, [0.5], "linear"))
+            if low:
+                parts.append(quantiles_from_ranked(ranked, low, [0.5], "element"))
+            res = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+            for r in res.collect():
+                kind, name = r["column_name"].split(":", 1)
+                out[kind][name] = r["value"]
+    finally:
+        vc.unpersist()
+    return out

@@ -279,16 +279,40 @@ def smoke_impute_from_lookup_query(spark: SparkSession, root: str) -> DataFrame:
 # ---- cleaning recipes -----------------------------------------------------------
 
 
+def _fill(c: str, value, dtype: str = "double"):
+    return F.coalesce(F.col(c), F.lit(value).cast(dtype))
+
+
 def clean_basic(raw: DataFrame) -> DataFrame:
     """First recipe: repair age, median-fill pressure and cholesterol, mode-fill pain flags,
-    drop rows missing age, pressure or cholesterol, trim the site. Statistics come
-    from all input rows, before the drop."""
+    drop rows missing age, pressure or cholesterol, trim the site.
+
+    All statistics come from all input rows, before the drop, in one pass.
+    """
     df = clean.coerce_numeric(raw, ["age"])
-    df = clean.replace_invalid(df, "age", invalid=lambda c: c < 0, valid=lambda c: c > 0)
-    df = clean.impute_median(df, ["trestbps", "chol"])
-    df = clean.impute_mode(df, ["painloc", "painexer"])
-    df = clean.drop_missing(df, ["age", "trestbps", "chol"])
-    return clean.trim_strings(df, ["site"])
+    age = F.col("age")
+    st = stats.fit_statistics(
+        df,
+        medians={"age": F.when(age > 0, age), "trestbps": F.col("trestbps"), "chol": F.col("chol")},
+        modes={"painloc": F.col("painloc"), "painexer": F.col("painexer")},
+    )
+    med, mode = st["median"], st["mode"]
+    out = df.select(
+        *[
+            {
+                "age": F.when(age < 0, F.lit(med["age"]).cast("double")).otherwise(age),
+                "trestbps": _fill("trestbps", med["trestbps"]),
+                "chol": _fill("chol", med["chol"]),
+                "painloc": _fill("painloc", mode["painloc"]),
+                "painexer": _fill("painexer", mode["painexer"]),
+            }
+            .get(c, F.col(c))
+            .alias(c)
+            for c in df.columns
+        ]
+    )
+    out = clean.drop_missing(out, ["age", "trestbps", "chol"])
+    return clean.trim_strings(out, ["site"])
 
 
 HEART_CLEAN_BASIC_SQL = f"""
@@ -313,14 +337,25 @@ def heart_clean_basic_query(spark: SparkSession, root: str) -> DataFrame:
 def clean_nullify(raw: DataFrame, bands: DataFrame) -> DataFrame:
     """Second recipe: out-of-range values to NULL, median and mode fills, flag repair by
     median, and two smoking-rate estimates from age bands, then mode-filled.
-    Each step's statistics are taken after the steps before it."""
+
+    Each step's statistics are taken after the steps before it; steps that do
+    not depend on each other share one pass, so the recipe reads the data twice.
+    """
     df = clean.coerce_numeric(raw, ["age"])
-    df = clean.replace_invalid(df, "age", invalid=lambda c: c < 0, valid=lambda c: c > 0)
-    df = clean.null_out_of_range(df, {"trestbps": (100, None), "oldpeak": (0, 4)})
-    df = clean.impute_median(df, ["thaldur", "thalach"])
-    df = clean.null_out_of_range(df, {c: (None, 1) for c in FLAGS})
-    df = clean.impute_median(df, FLAGS)
-    df = clean.impute_mode(df, ["painloc", "painexer", "exang", "slope"])
+    df = clean.null_out_of_range(df, {"trestbps": (100, None), "oldpeak": (0, 4), **{c: (None, 1) for c in FLAGS}})
+    age = F.col("age")
+    filled_by_median = ["thaldur", "thalach", *FLAGS]
+    filled_by_mode = ["painloc", "painexer", "exang", "slope"]
+    st = stats.fit_statistics(
+        df,
+        medians={"age": F.when(age > 0, age), **{c: F.col(c) for c in filled_by_median}},
+        modes={c: F.col(c) for c in filled_by_mode},
+    )
+    med, mode = st["median"], st["mode"]
+    fixes = {"age": F.when(age < 0, F.lit(med["age"]).cast("double")).otherwise(age)}
+    fixes.update({c: _fill(c, med[c]) for c in filled_by_median})
+    fixes.update({c: _fill(c, mode[c]) for c in filled_by_mode})
+    df = df.select(*[fixes.get(c, F.col(c)).alias(c) for c in df.columns])
     s1 = enrich.load_bands(bands, source=1)
     s2 = enrich.load_bands(bands, source=2)
     df = df.select(
@@ -330,7 +365,9 @@ def clean_nullify(raw: DataFrame, bands: DataFrame) -> DataFrame:
         .cast("double")
         .alias("smoke_source2"),
     )
-    return clean.impute_mode(df, ["smoke", "smoke_source1", "smoke_source2"])
+    last = ["smoke", "smoke_source1", "smoke_source2"]
+    mode2 = stats.fit_statistics(df, modes={c: F.col(c) for c in last})["mode"]
+    return df.select(*[_fill(c, mode2[c]).alias(c) if c in last else F.col(c) for c in df.columns])
 
 
 HEART_CLEAN_NULLIFY_SQL = f"""
@@ -357,14 +394,6 @@ def heart_clean_nullify_query(spark: SparkSession, root: str) -> DataFrame:
     return clean_nullify(heart_records(spark, root), load_table(spark, root, "rate_bands"))
 
 
-def _zero_one_fill(df: DataFrame, cols) -> dict:
-    """For each flag, 1 if 1 occurs more often than 0, else 0 (0 on ties)."""
-    row = df.agg(
-        *[F.count_if(F.col(c) == 0).alias(f"z_{c}") for c in cols], *[F.count_if(F.col(c) == 1).alias(f"o_{c}") for c in cols]
-    ).first()
-    return {c: 1.0 if row[f"o_{c}"] > row[f"z_{c}"] else 0.0 for c in cols}
-
-
 CLAMP_COLUMNS = [
     "record_id", "site", "age", "sex", "cp", "painloc", "painexer", "trestbps", "chol", "fbs", "prop", "nitr", "pro",
     "diuretic", "thaldur", "thalach", "exang", "slope", "oldpeak", "target", "smoke_source1", "smoke_source2",
@@ -373,21 +402,29 @@ CLAMP_COLUMNS = [
 
 def clean_clamp(raw: DataFrame, bands: DataFrame) -> DataFrame:
     """Third recipe: clamp ranges, mean and mode fills, flag repair, and observed-or-estimated
-    smoking columns replacing the raw one. Statistics come from all rows before
-    rows without a usable age are dropped; age is truncated to INT before the
-    band lookups."""
+    smoking columns replacing the raw one.
+
+    Statistics come from all rows, in one pass, before rows without a usable
+    age are dropped; age is truncated to INT before the band lookups.
+    """
     df = clean.coerce_numeric(raw, ["age"])
-    df = clean.replace_invalid(df, "age", invalid=lambda c: c <= 0, valid=lambda c: c > 0, method="element")
-    df = clean.clip(df, {"trestbps": (100.0, None), "oldpeak": (0.0, 4.0)})
-    df = clean.impute_mean(df, ["painexer", "thaldur", "thalach"])
-    df = clean.impute_mode(df, ["painloc", "exang", "slope", "target"])
-    fill = _zero_one_fill(df, FLAGS)
-    df = df.select(
-        *[
-            F.when(F.col(c).isNull() | (F.col(c) > 1), F.lit(fill[c])).otherwise(F.col(c)).alias(c) if c in FLAGS else F.col(c)
-            for c in df.columns
-        ]
+    age = F.col("age")
+    means = ["painexer", "thaldur", "thalach"]
+    modes = ["painloc", "exang", "slope", "target"]
+    st = stats.fit_statistics(
+        df,
+        lower_medians={"age": F.when(age > 0, age)},
+        means={c: F.col(c) for c in means},
+        modes={**{c: F.col(c) for c in modes}, **{f"flag_{c}": F.when(F.col(c).isin(0, 1), F.col(c)) for c in FLAGS}},
     )
+    fixes = {"age": F.when(age <= 0, F.lit(st["lower"]["age"]).cast("double")).otherwise(age)}
+    fixes.update({c: _fill(c, st["mean"][c]) for c in means})
+    fixes.update({c: _fill(c, st["mode"][c], df.schema[c].dataType.simpleString()) for c in modes})
+    for c in FLAGS:
+        fill = st["mode"][f"flag_{c}"] or 0.0
+        fixes[c] = F.when(F.col(c).isNull() | (F.col(c) > 1), F.lit(float(fill))).otherwise(F.col(c))
+    df = df.select(*[fixes.get(c, F.col(c)).alias(c) for c in df.columns])
+    df = clean.clip(df, {"trestbps": (100.0, None), "oldpeak": (0.0, 4.0)})
     df = df.withColumn("age", truncate_to_int(F.col("age"))).where(F.col("age").isNotNull())
     df = df.withColumn("sex", truncate_to_int(F.col("sex")))
     s1 = enrich.load_bands(bands, source=1)
