@@ -17,6 +17,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from tabprep.functions.numeric import nan_to_null
 from tabprep.operators import stats
+from tabprep.sources.tables import cut_lineage
 
 
 def group_mean(df: DataFrame, by: str, col: str, key=None) -> DataFrame:
@@ -62,25 +63,59 @@ def table_shape(df: DataFrame, name: str) -> DataFrame:
     )
 
 
-def describe(df: DataFrame, cols: Sequence[str], with_skew: bool = False) -> DataFrame:
-    """Count, mean, sample sd, min, interpolated quartiles and max per column."""
-    long = stats.stack_columns(df, cols)
-    moments = [
-        F.count(F.lit(1)).alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("sd"),
+def counted(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Per-value counts of ``cols`` (one scan), materialized in the shared checkpoint folder.
+
+    Profiles derive several statistics from this table, which holds only
+    distinct values, instead of reading the columns once per statistic.
+    """
+    return cut_lineage(stats.value_counts(df, cols))
+
+
+def _moments(vc: DataFrame) -> DataFrame:
+    """n, mean, sample sd, min, max and population skewness per column, from per-value counts."""
+    m1 = vc.groupBy("column_name").agg(
+        F.sum("cnt").alias("n"),
+        (F.sum(F.col("value") * F.col("cnt")) / F.sum("cnt")).alias("mean"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
-    ]
-    if with_skew:
-        moments.append(F.skewness("value").alias("skew"))
-    m = long.groupBy("column_name").agg(*moments)
-    q = stats.exact_quantiles(df, cols, [0.25, 0.5, 0.75])
-    qw = q.groupBy("column_name").agg(
+    )
+    # one row per column
+    dev = vc.join(F.broadcast(m1.select("column_name", "mean")), "column_name").select(
+        "column_name", "cnt", (F.col("value") - F.col("mean")).alias("d")
+    )
+    m2 = dev.groupBy("column_name").agg(
+        F.sum(F.col("cnt") * F.col("d") * F.col("d")).alias("s2"),
+        F.sum(F.col("cnt") * F.pow(F.col("d"), 3)).alias("s3"),
+    )
+    out = m1.join(m2, "column_name")
+    n = F.col("n").cast("double")
+    return out.select(
+        "column_name",
+        "n",
+        "mean",
+        F.when(F.col("n") > 1, F.sqrt(F.col("s2") / (n - 1))).alias("sd"),
+        "min",
+        "max",
+        F.when(F.col("s2") > 0, (F.col("s3") / n) / F.pow(F.col("s2") / n, 1.5)).alias("skew"),
+        F.sqrt(F.col("s2") / n).alias("sd_pop"),
+    )
+
+
+def _quartiles(vc: DataFrame, cols: Sequence[str]) -> DataFrame:
+    q = stats.quantiles_from_ranked(stats.ranked_from_counts(vc), cols, [0.25, 0.5, 0.75])
+    return q.groupBy("column_name").agg(
         F.max(F.when(F.col("p") == 0.25, F.col("value"))).alias("q1"),
         F.max(F.when(F.col("p") == 0.5, F.col("value"))).alias("median"),
         F.max(F.when(F.col("p") == 0.75, F.col("value"))).alias("q3"),
     )
+
+
+def describe(df: DataFrame, cols: Sequence[str], with_skew: bool = False) -> DataFrame:
+    """Count, mean, sample sd, min, interpolated quartiles and max per column (one scan)."""
+    vc = counted(df, cols)
+    m = _moments(vc)
+    qw = _quartiles(vc, cols)
     names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, _pos int")
     out = names.join(m, "column_name", "left").join(qw, "column_name", "left")
     fields = ["column_name", F.coalesce("n", F.lit(0)).alias("n"), "mean", "sd", "min", "q1", "median", "q3", "max"]
@@ -89,24 +124,20 @@ def describe(df: DataFrame, cols: Sequence[str], with_skew: bool = False) -> Dat
     return out.orderBy("_pos").select(*fields)
 
 
-def _ranges(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return stats.stack_columns(df, cols).groupBy("column_name").agg(
-        F.min("value").alias("vmin"), F.max("value").alias("vmax"), F.count(F.lit(1)).alias("n")
-    )
-
-
 def bin_index(value, vmin, width, bins: int):
     """Equal-width bin of a value; the maximum falls in the last bin, width 0 puts all in bin 0."""
     return F.when(width > 0, F.least(F.floor((value - vmin) / width).cast("int"), F.lit(bins - 1))).otherwise(F.lit(0))
 
 
 def histogram(df: DataFrame, cols: Sequence[str], bins: int = 50) -> DataFrame:
-    """``(column_name, bin, lo, hi, n)`` for bins 0..bins-1 over [min, max]; empty bins kept."""
-    rng = _ranges(df, cols).withColumn("width", (F.col("vmax") - F.col("vmin")) / F.lit(bins))
+    """``(column_name, bin, lo, hi, n)`` for bins 0..bins-1 over [min, max]; empty bins kept (one scan)."""
+    vc = counted(df, cols)
+    rng = vc.groupBy("column_name").agg(F.min("value").alias("vmin"), F.max("value").alias("vmax"))
+    rng = rng.withColumn("width", (F.col("vmax") - F.col("vmin")) / F.lit(bins))
     # one row per column: a broadcast whose size does not grow with the data
-    long = stats.stack_columns(df, cols).join(F.broadcast(rng.select("column_name", "vmin", "width")), "column_name")
-    counts = long.groupBy("column_name", bin_index(F.col("value"), F.col("vmin"), F.col("width"), bins).alias("bin")).agg(
-        F.count(F.lit(1)).alias("n")
+    b = vc.join(F.broadcast(rng.select("column_name", "vmin", "width")), "column_name")
+    counts = b.groupBy("column_name", bin_index(F.col("value"), F.col("vmin"), F.col("width"), bins).alias("bin")).agg(
+        F.sum("cnt").alias("n")
     )
     grid = rng.select("column_name", "vmin", "width", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     lo = F.col("vmin") + F.col("bin") * F.col("width")
@@ -116,23 +147,20 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 50) -> DataFrame:
 
 
 def box_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Quartiles, IQR, whiskers at the furthest values within 1.5 IQR, and the outlier count."""
-    q = stats.exact_quantiles(df, cols, [0.25, 0.5, 0.75])
-    qw = q.groupBy("column_name").agg(
-        F.max(F.when(F.col("p") == 0.25, F.col("value"))).alias("q1"),
-        F.max(F.when(F.col("p") == 0.5, F.col("value"))).alias("median"),
-        F.max(F.when(F.col("p") == 0.75, F.col("value"))).alias("q3"),
-    )
-    qw = qw.withColumn("iqr", F.col("q3") - F.col("q1"))
+    """Quartiles, IQR, whiskers at the furthest values within 1.5 IQR, and the outlier count (one scan)."""
+    vc = counted(df, cols)
+    qw = _quartiles(vc, cols).withColumn("iqr", F.col("q3") - F.col("q1"))
     qw = qw.withColumn("lf", F.col("q1") - F.lit(1.5) * F.col("iqr")).withColumn(
         "hf", F.col("q3") + F.lit(1.5) * F.col("iqr")
     )
     # one row per column
-    long = stats.stack_columns(df, cols).join(F.broadcast(qw.select("column_name", "lf", "hf")), "column_name")
-    w = long.groupBy("column_name").agg(
+    b = vc.join(F.broadcast(qw.select("column_name", "lf", "hf")), "column_name")
+    w = b.groupBy("column_name").agg(
         F.min(F.when(F.col("value") >= F.col("lf"), F.col("value"))).alias("lower_whisker"),
         F.max(F.when(F.col("value") <= F.col("hf"), F.col("value"))).alias("upper_whisker"),
-        F.count_if((F.col("value") < F.col("lf")) | (F.col("value") > F.col("hf"))).alias("n_outliers"),
+        F.sum(F.when((F.col("value") < F.col("lf")) | (F.col("value") > F.col("hf")), F.col("cnt")).otherwise(0)).alias(
+            "n_outliers"
+        ),
     )
     return qw.join(w, "column_name").select(
         "column_name", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "n_outliers"
@@ -159,10 +187,9 @@ def qq_points(df: DataFrame, cols: Sequence[str], k: int = 99) -> DataFrame:
     nd = NormalDist()
     spark = df.sparkSession
     zt = spark.createDataFrame([(i, p, nd.inv_cdf(p)) for i, p in zip(range(1, k + 1), ps)], "i int, p double, z double")
-    q = stats.exact_quantiles(df, cols, ps)
-    m = stats.stack_columns(df, cols).groupBy("column_name").agg(
-        F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd")
-    )
+    vc = counted(df, cols)
+    q = stats.quantiles_from_ranked(stats.ranked_from_counts(vc), cols, ps)
+    m = _moments(vc).select("column_name", "mean", "sd")
     out = q.join(F.broadcast(zt), "p").join(F.broadcast(m), "column_name")
     return out.select(
         "column_name", "i", "p", "z", F.col("value").alias("sample_q"), (F.col("mean") + F.col("sd") * F.col("z")).alias("line")
@@ -185,22 +212,22 @@ def scatter_bins(df: DataFrame, x, y, hue: str, bins: int = 20) -> DataFrame:
 
 
 def correlation(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Pearson r and pair count for every ordered pair, diagonal included, in one aggregate."""
-    aggs = []
-    pairs = []
-    for a in cols:
-        for b in cols:
+    """Pearson r and pair count for every ordered pair, diagonal included, in one aggregate.
+
+    Each unordered pair is aggregated once and emitted in both orders.
+    """
+    aggs, structs = [], []
+    for i, a in enumerate(cols):
+        for b in cols[i:]:
+            k = len(aggs) // 2
             both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            i = len(pairs)
-            aggs.append(F.corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"r{i}"))
-            aggs.append(F.count_if(both).alias(f"n{i}"))
-            pairs.append((a, b))
-    row = df.agg(*aggs)
-    structs = [
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"n{i}").alias("n"), nan_to_null(F.col(f"r{i}")).alias("r"))
-        for i, (a, b) in enumerate(pairs)
-    ]
-    return row.select(F.inline(F.array(*structs)))
+            aggs.append(F.corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"r{k}"))
+            aggs.append(F.count_if(both).alias(f"n{k}"))
+            for x, y in {(a, b), (b, a)}:
+                structs.append(
+                    F.struct(F.lit(x).alias("col_a"), F.lit(y).alias("col_b"), F.col(f"n{k}").alias("n"), nan_to_null(F.col(f"r{k}")).alias("r"))
+                )
+    return df.agg(*aggs).select(F.inline(F.array(*structs)))
 
 
 def word_count(df: DataFrame, col: str = "value") -> DataFrame:

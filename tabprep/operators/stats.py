@@ -44,7 +44,7 @@ def ranked_values(df: DataFrame, cols: Sequence[str], buckets: int = DEFAULT_BUC
     Rows ``start <= i < end`` (0-based) of the ascending sorted column hold ``value``;
     ``n`` is the column's non-NULL count.
     """
-    return _ranked_from_counts(value_counts(df, cols), buckets)
+    return ranked_from_counts(value_counts(df, cols), buckets)
 
 
 def column_counts(ranked: DataFrame) -> DataFrame:
@@ -183,7 +183,7 @@ def value_counts_of(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
     return long.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def _ranked_from_counts(vc: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def ranked_from_counts(vc: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     fracs = [i / buckets for i in range(1, buckets)]
     bounds = vc.groupBy("column_name").agg(F.percentile_approx("value", fracs, 10 * buckets).alias("bounds"))
     b = vc.join(F.broadcast(bounds), "column_name").select(
@@ -242,7 +242,7 @@ def fit_statistics(
                     out[kind][name] = r[kind]
         ordered = {f"{k}:{n}" for k in ("median", "lower") for n in groups[k]}
         if ordered:
-            ranked = _ranked_from_counts(vc.where(F.col("column_name").isin(*sorted(ordered))))
+            ranked = ranked_from_counts(vc.where(F.col("column_name").isin(*sorted(ordered))))
             lin = [f"median:{n}" for n in groups["median"]]
             low = [f"lower:{n}" for n in groups["lower"]]
             parts = []
