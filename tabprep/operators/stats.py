@@ -6,8 +6,9 @@ of a column into one buffer in one task. Here the work is spread instead:
 1. Columns are stacked to long form ``(column_name, value)`` and counted per
    distinct value with a partial (map-side) aggregate.
 2. Distinct values are cut into range buckets at approximate quantiles, so a
-   bucket holds a bounded share of them; bucket totals form a small table
-   (columns x buckets rows) whose running sums give each bucket's offset.
+   bucket holds a bounded number of them (the bucket count grows with the
+   distinct count); bucket totals form a small table (columns x buckets rows)
+   whose running sums give each bucket's offset.
 3. A window per (column, bucket) gives each distinct value its position range
    ``[start, end)`` in the sorted column, so any order statistic is a range
    lookup against a tiny table of wanted positions.
@@ -20,7 +21,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 256
 
 
 def stack_columns(df: DataFrame, cols: Sequence[str], value_type: str = "double") -> DataFrame:
@@ -38,7 +38,7 @@ def value_counts(df: DataFrame, cols: Sequence[str], value_type: str = "double")
     return stack_columns(df, cols, value_type).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def ranked_values(df: DataFrame, cols: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def ranked_values(df: DataFrame, cols: Sequence[str], buckets: int | None = None) -> DataFrame:
     """``(column_name, value, cnt, start, end, n)``: sorted position range of each distinct value.
 
     Rows ``start <= i < end`` (0-based) of the ascending sorted column hold ``value``;
@@ -143,21 +143,26 @@ def means(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
     return {c: row[c] for c in cols}
 
 
-def running_totals(
-    table: DataFrame, order_col: str, sum_cols: Sequence[str], buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def running_totals(table: DataFrame, order_col: str, sum_cols: Sequence[str], buckets: int | None = None) -> DataFrame:
     """Add inclusive running sums ``cum_<c>`` in ascending ``order_col`` and totals ``total_<c>``.
 
     ``order_col`` must be unique in ``table`` (for example a table grouped by it).
-    Rows are cut into range buckets at approximate quantiles of ``order_col``;
-    bucket sums form a small table whose running sums give each bucket's offset,
-    and a window per bucket finishes the job, so no window sees the whole table.
+    Rows are cut into range buckets at approximate quantiles of ``order_col``
+    (about ``TARGET_BUCKET_VALUES`` rows each); bucket sums form a small table
+    whose running sums give each bucket's offset, and a window per bucket
+    finishes the job, so no window sees the whole table.
     """
-    fracs = [i / buckets for i in range(1, buckets)]
-    bounds = table.agg(F.percentile_approx(F.col(order_col).cast("double"), fracs, 10 * buckets).alias("_bounds"))
-    # a single row of `buckets` doubles
-    b = table.withColumn("_one", F.lit(1)).join(F.broadcast(bounds.withColumn("_one", F.lit(1))), "_one").drop("_one")
-    b = b.withColumn("_bucket", F.expr(f"size(filter(_bounds, x -> x < cast({order_col} as double)))")).drop("_bounds")
+    if buckets is None:
+        rows = table.count()
+        buckets = int(min(MAX_BUCKETS, max(1, -(-rows // TARGET_BUCKET_VALUES))))
+    if buckets > 1:
+        fracs = [i / buckets for i in range(1, buckets)]
+        bounds = table.agg(F.percentile_approx(F.col(order_col).cast("double"), fracs, 10 * buckets).alias("_bounds"))
+        # a single row of `buckets` doubles
+        b = table.withColumn("_one", F.lit(1)).join(F.broadcast(bounds.withColumn("_one", F.lit(1))), "_one").drop("_one")
+        b = b.withColumn("_bucket", F.expr(f"size(filter(_bounds, x -> x < cast({order_col} as double)))")).drop("_bounds")
+    else:
+        b = table.withColumn("_bucket", F.lit(0))
     sums = b.groupBy("_bucket").agg(*[F.sum(c).alias(f"_b_{c}") for c in sum_cols])
     all_rows = Window.partitionBy()
     # at most `buckets` rows
@@ -183,14 +188,33 @@ def value_counts_of(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
     return long.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def ranked_from_counts(vc: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    fracs = [i / buckets for i in range(1, buckets)]
-    bounds = vc.groupBy("column_name").agg(F.percentile_approx("value", fracs, 10 * buckets).alias("bounds"))
-    b = vc.join(F.broadcast(bounds), "column_name").select(
-        "column_name", "value", "cnt", F.expr("size(filter(bounds, x -> x < value))").alias("bucket")
-    )
+TARGET_BUCKET_VALUES = 100_000
+MAX_BUCKETS = 1024
+
+
+def ranked_from_counts(vc: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Sorted position ranges ``(column_name, value, cnt, start, end, n)`` from per-value counts.
+
+    Distinct values are cut into range buckets at approximate quantiles so that a
+    window sorts at most about ``TARGET_BUCKET_VALUES`` values; the number of
+    buckets follows the largest column's distinct count (one small job), and a
+    column small enough for one bucket skips the cut altogether.
+    """
+    if buckets is None:
+        most = vc.groupBy("column_name").count().agg(F.max("count")).first()[0] or 0
+        buckets = int(min(MAX_BUCKETS, max(1, -(-most // TARGET_BUCKET_VALUES))))
+    if buckets > 1:
+        fracs = [i / buckets for i in range(1, buckets)]
+        bounds = vc.groupBy("column_name").agg(F.percentile_approx("value", fracs, 10 * buckets).alias("bounds"))
+        # one row per column holding `buckets` doubles: a size bound independent of the data
+        b = vc.join(F.broadcast(bounds), "column_name").select(
+            "column_name", "value", "cnt", F.expr("size(filter(bounds, x -> x < value))").alias("bucket")
+        )
+    else:
+        b = vc.select("column_name", "value", "cnt", F.lit(0).alias("bucket"))
     totals = b.groupBy("column_name", "bucket").agg(F.sum("cnt").alias("bcnt"))
     per_col = Window.partitionBy("column_name")
+    # at most columns x buckets rows
     totals = totals.select(
         "column_name",
         "bucket",
