@@ -3,9 +3,11 @@
 Every row gets u = keyed_uniform(seed, key) (see ``tabprep.functions.random``):
 the same seed and rows give the same sample on any partitioning, and a lost
 executor recomputes the same values. Exact-count selections rank rows by u
-without a global sort: u is cut into equal-width buckets (u is uniform, so the
-buckets are balanced), bucket totals form a small table whose running sums give
-offsets, and a window per (group, bucket) ranks rows inside each bucket.
+without a global sort: u is cut into 2^20 equal-width buckets (u is uniform, so
+a bucket holds about N / 2^20 rows), bucket totals form a table of at most
+groups x 2^20 rows whose running sums give offsets, and only the one bucket per
+group that straddles the cut is ranked with a window; every other row is
+labelled from its bucket's offsets through a broadcast join, with no shuffle.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tabprep.functions.random import key_text, keyed_uniform
 
-DEFAULT_BUCKETS = 4096
+DEFAULT_BUCKETS = 1 << 20
 
 
 def number_copies(df: DataFrame, name: str = "_copy") -> DataFrame:
@@ -54,35 +56,74 @@ def sample_by_class(
     return df.where(keyed_uniform(seed, *key) < frac)
 
 
-def uniform_rank(
-    df: DataFrame,
-    seed: int,
-    key: Sequence[str | Column],
-    groups: Sequence[str] = (),
-    buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
-    """Add ``_u``, ``_rank`` (0-based order of u within the group) and ``_group_n``."""
+def _bucketed(df: DataFrame, seed: int, key: Sequence[str | Column], buckets: int) -> DataFrame:
     d = df.withColumn("_u", keyed_uniform(seed, *key)).withColumn("_key", key_text(*key))
-    d = d.withColumn("_b", F.least(F.floor(F.col("_u") * F.lit(buckets)).cast("int"), F.lit(buckets - 1)))
+    return d.withColumn("_b", F.least(F.floor(F.col("_u") * F.lit(buckets)).cast("int"), F.lit(buckets - 1)))
+
+
+def _bucket_offsets(d: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per (group, bucket): rows before the bucket (``_off``), rows in it (``_bc``) and the group size."""
     totals = d.groupBy(*groups, "_b").agg(F.count(F.lit(1)).alias("_bc"))
     per_group = Window.partitionBy(*groups)
-    # at most (#groups x buckets) rows: the offsets table stays small as data grows
-    totals = totals.select(
+    return totals.select(
         *groups,
         "_b",
+        "_bc",
         (F.sum("_bc").over(per_group.orderBy("_b")) - F.col("_bc")).alias("_off"),
         F.sum("_bc").over(per_group).alias("_group_n"),
     )
+
+
+def uniform_rank(
+    df: DataFrame,
+    seed: int,
+    key: Sequence[str | Column],
+    groups: Sequence[str] = (),
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Add ``_u``, ``_rank`` (0-based order of u within the group) and ``_group_n`` for every row."""
+    d = _bucketed(df, seed, key, buckets)
+    # at most (#groups x buckets) rows: the offsets table is bounded by the bucket count
+    offsets = _bucket_offsets(d, groups).drop("_bc")
     inner = Window.partitionBy(*groups, "_b").orderBy("_u", "_key")
     d = d.withColumn("_r", F.row_number().over(inner) - F.lit(1))
-    d = d.join(F.broadcast(totals), [*groups, "_b"])
+    d = d.join(F.broadcast(offsets), [*groups, "_b"])
     return d.withColumn("_rank", F.col("_off") + F.col("_r")).drop("_b", "_r", "_off", "_key")
 
 
-def take_n(df: DataFrame, n: int, seed: int, key: Sequence[str | Column]) -> DataFrame:
+def _cut(
+    df: DataFrame,
+    seed: int,
+    key: Sequence[str | Column],
+    groups: Sequence[str],
+    quota,
+    buckets: int,
+) -> DataFrame:
+    """Add ``_in``: whether the row is among the first ``quota`` rows of its group in order of u.
+
+    ``quota`` is a Column over ``_group_n``. Buckets wholly inside or outside the
+    quota are decided from the offsets table; only rows of the straddling bucket
+    are sorted.
+    """
+    d = _bucketed(df, seed, key, buckets)
+    offsets = _bucket_offsets(d, groups).withColumn("_q", quota)
+    offsets = offsets.withColumn(
+        "_state",
+        F.when(F.col("_off") + F.col("_bc") <= F.col("_q"), F.lit(1)).when(F.col("_off") >= F.col("_q"), F.lit(0)).otherwise(F.lit(2)),
+    )
+    d = d.join(F.broadcast(offsets.select(*groups, "_b", "_off", "_q", "_state")), [*groups, "_b"])
+    decided = d.where(F.col("_state") != 2).withColumn("_in", F.col("_state") == 1)
+    inner = Window.partitionBy(*groups, "_b").orderBy("_u", "_key")
+    straddling = d.where(F.col("_state") == 2).withColumn(
+        "_in", (F.col("_off") + F.row_number().over(inner) - F.lit(1)) < F.col("_q")
+    )
+    drop = ["_u", "_key", "_b", "_off", "_q", "_state"]
+    return decided.drop(*drop).unionByName(straddling.drop(*drop))
+
+
+def take_n(df: DataFrame, n: int, seed: int, key: Sequence[str | Column], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Exactly min(n, N) rows, a uniform choice fixed by the seed."""
-    r = uniform_rank(df, seed, key)
-    return r.where(F.col("_rank") < F.lit(n)).drop("_u", "_rank", "_group_n")
+    return _cut(df, seed, key, (), F.lit(n), buckets).where("_in").drop("_in")
 
 
 def split_exact(
@@ -92,13 +133,12 @@ def split_exact(
     key: Sequence[str | Column],
     groups: Sequence[str] = (),
     name: str = "split",
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Label rows 'test' or 'train': exactly ceil(c * test_size) test rows per group of c rows."""
-    r = uniform_rank(df, seed, key, groups)
     quota = F.ceil(F.col("_group_n").cast("double") * F.lit(float(test_size)))
-    return r.withColumn(name, F.when(F.col("_rank") < quota, F.lit("test")).otherwise(F.lit("train"))).drop(
-        "_u", "_rank", "_group_n"
-    )
+    out = _cut(df, seed, key, groups, quota, buckets)
+    return out.withColumn(name, F.when(F.col("_in"), F.lit("test")).otherwise(F.lit("train"))).drop("_in")
 
 
 def split_fraction(df: DataFrame, test_size: float, seed: int, key: Sequence[str | Column], name: str = "split") -> DataFrame:

@@ -202,3 +202,13 @@ def test_word_count_keeps_empty_tokens(spark):
     got = {r["word"]: r["n"] for r in profile.word_count(df).collect()}
     assert got == {"a": 2, "b": 1, "": 3}
     assert sum(got.values()) == 3 + 3
+
+
+@pytest.mark.parametrize("buckets", [1, 8, 64])
+def test_exact_selection_does_not_depend_on_bucket_count(spark, buckets):
+    df = spark.range(0, 1003).select(F.col("id").alias("k"), (F.col("id") % 3).alias("g"))
+    ref = {r["k"] for r in sampling.split_exact(df, 0.3, 11, ["k"], groups=["g"]).where("split = 'test'").collect()}
+    got = {r["k"] for r in sampling.split_exact(df, 0.3, 11, ["k"], groups=["g"], buckets=buckets).where("split = 'test'").collect()}
+    assert got == ref
+    taken = {r["k"] for r in sampling.take_n(df, 100, 11, ["k"], buckets=buckets).collect()}
+    assert taken == {r["k"] for r in sampling.take_n(df, 100, 11, ["k"]).collect()} and len(taken) == 100
