@@ -87,9 +87,29 @@ def observed_or_estimate(observed: Column, estimate: Column, valid=(0, 1), defau
     return F.when(observed.isin(*valid), observed.cast("double")).otherwise(est.cast("double"))
 
 
+MAX_BROADCAST_LOOKUP = 1_000_000
+
+
 def enrich_outer(df: DataFrame, lookup: DataFrame, left_on: str, right_on: str) -> DataFrame:
-    """Full outer equi-join keeping both keys and the unmatched rows of both sides."""
-    return df.join(lookup, df[left_on] == lookup[right_on], "full")
+    """Full outer equi-join keeping both keys and the unmatched rows of both sides.
+
+    A lookup of at most ``MAX_BROADCAST_LOOKUP`` rows (checked) is joined without
+    shuffling the large side: a broadcast left join keeps every row of ``df``, and
+    the lookup rows whose key no row of ``df`` holds are appended with NULL
+    ``df`` columns. ``df``'s keys are reduced to their distinct values by a
+    partial aggregate first, so a key held by most rows never lands in one task.
+    A larger lookup falls back to Spark's sort-merge full outer join.
+    """
+    n = lookup.limit(MAX_BROADCAST_LOOKUP + 1).count()
+    if n > MAX_BROADCAST_LOOKUP:
+        return df.join(lookup, df[left_on] == lookup[right_on], "full")
+    matched = df.join(F.broadcast(lookup), df[left_on] == lookup[right_on], "left")
+    keys = df.where(F.col(left_on).isNotNull()).select(F.col(left_on).alias("_key")).distinct()
+    lookup_keys = lookup.select(F.col(right_on).alias("_key")).distinct()
+    # at most n rows: the df keys that the lookup also holds
+    hit = keys.join(F.broadcast(lookup_keys), "_key", "left_semi")
+    unmatched = lookup.join(F.broadcast(hit), lookup[right_on] == hit["_key"], "left_anti")
+    return matched.unionByName(unmatched, allowMissingColumns=True).select(*df.columns, *lookup.columns)
 
 
 def attach_features(base: DataFrame, features: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -212,3 +212,14 @@ def test_exact_selection_does_not_depend_on_bucket_count(spark, buckets):
     assert got == ref
     taken = {r["k"] for r in sampling.take_n(df, 100, 11, ["k"], buckets=buckets).collect()}
     assert taken == {r["k"] for r in sampling.take_n(df, 100, 11, ["k"]).collect()} and len(taken) == 100
+
+
+def test_enrich_outer_keeps_unmatched_rows_of_both_sides(spark):
+    df = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, None)], "id int, k string")
+    lookup = spark.createDataFrame([("a", 0.5), ("c", 0.7), (None, 0.9)], "lk string, share double")
+    out = sorted((tuple(r) for r in enrich.enrich_outer(df, lookup, "k", "lk").collect()), key=str)
+    want = sorted(
+        [(1, "a", "a", 0.5), (2, "a", "a", 0.5), (3, "b", None, None), (4, None, None, None), (None, None, "c", 0.7), (None, None, None, 0.9)],
+        key=str,
+    )
+    assert out == want
