@@ -255,18 +255,22 @@ def fit_statistics(
         return out
     vc = value_counts_of(df, exprs).persist()
     try:
-        if groups["mode"] or groups["mean"]:
-            summary = vc.groupBy("column_name").agg(
-                F.min_by(F.col("value"), F.struct((-F.col("cnt")).alias("neg"), F.col("value"))).alias("mode"),
-                (F.sum(F.col("value") * F.col("cnt")) / F.sum("cnt")).alias("mean"),
-            )
-            for r in summary.collect():
-                kind, name = r["column_name"].split(":", 1)
-                if kind in ("mode", "mean"):
-                    out[kind][name] = r[kind]
+        summary = vc.groupBy("column_name").agg(
+            F.min_by(F.col("value"), F.struct((-F.col("cnt")).alias("neg"), F.col("value"))).alias("mode"),
+            (F.sum(F.col("value") * F.col("cnt")) / F.sum("cnt")).alias("mean"),
+            F.count(F.lit(1)).alias("distinct"),
+        )
+        most = 0
+        for r in summary.collect():
+            kind, name = r["column_name"].split(":", 1)
+            if kind in ("mode", "mean"):
+                out[kind][name] = r[kind]
+            else:
+                most = max(most, r["distinct"])
         ordered = {f"{k}:{n}" for k in ("median", "lower") for n in groups[k]}
         if ordered:
-            ranked = ranked_from_counts(vc.where(F.col("column_name").isin(*sorted(ordered))))
+            buckets = int(min(MAX_BUCKETS, max(1, -(-most // TARGET_BUCKET_VALUES))))
+            ranked = ranked_from_counts(vc.where(F.col("column_name").isin(*sorted(ordered))), buckets)
             lin = [f"median:{n}" for n in groups["median"]]
             low = [f"lower:{n}" for n in groups["lower"]]
             parts = []
