@@ -28,6 +28,9 @@ from pyspark.sql import functions as F
 from tabprep.operators import evaluate
 
 MAX_TREE_DEPTH = 30
+# Tree learners: node statistics of up to 1 GB are gathered per pass over the data,
+# and each row's node id is cached, so deep trees need far fewer passes.
+TREE_SETTINGS = {"maxMemoryInMB": 1024, "cacheNodeIds": True}
 FAMILIES = ("logistic_regression", "decision_tree", "random_forest", "gbt", "linear_svm")
 
 # Parameter grids of each family, in the order they are searched.
@@ -62,7 +65,9 @@ def make_estimator(family: str, params: dict, n_train: int, features: str = "fea
             family=params.get("family", "auto"),
         )
     if family == "decision_tree":
-        return DecisionTreeClassifier(featuresCol=features, labelCol=label, maxDepth=_depth(params.get("max_depth")), seed=seed)
+        return DecisionTreeClassifier(
+            featuresCol=features, labelCol=label, maxDepth=_depth(params.get("max_depth")), seed=seed, **TREE_SETTINGS
+        )
     if family == "random_forest":
         return RandomForestClassifier(
             featuresCol=features,
@@ -71,6 +76,7 @@ def make_estimator(family: str, params: dict, n_train: int, features: str = "fea
             maxDepth=_depth(params.get("max_depth")),
             maxBins=int(params.get("max_bins", 32)),
             seed=seed,
+            **TREE_SETTINGS,
         )
     if family == "gbt":
         return GBTClassifier(
@@ -80,6 +86,7 @@ def make_estimator(family: str, params: dict, n_train: int, features: str = "fea
             maxDepth=_depth(params.get("max_depth", 3)),
             stepSize=float(params.get("step", 0.1)),
             seed=seed,
+            **TREE_SETTINGS,
         )
     if family == "linear_svm":
         c = float(params.get("C", 1.0))

@@ -334,7 +334,9 @@ def branch_pipeline(branch: str, numeric: list[str], n_train: int, seed: int = S
     if branch == "product":
         clf = LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0 / max(n_train, 1), standardization=False)
     else:
-        clf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=100, maxDepth=10, seed=seed)
+        clf = RandomForestClassifier(
+            featuresCol="features", labelCol="label", numTrees=100, maxDepth=10, seed=seed, **models.TREE_SETTINGS
+        )
     return Pipeline(
         stages=[
             SQLTransformer(statement=stmt),

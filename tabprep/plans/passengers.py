@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tabprep.functions.random import keyed_uniform
 from tabprep.operators import clean, evaluate, features, sampling
 from tabprep.operators.features import PairwiseProduct
+from tabprep.operators.models import TREE_SETTINGS
 from tabprep.sources.tables import load_table
 
 CATEGORIES = ["sex", "cabin", "embarked"]
@@ -123,7 +124,7 @@ def survival_pipeline(numeric: list[str], strings: list[str], max_bins: int = 32
         Imputer(inputCols=numeric, outputCols=imp_cols, strategy="mean"),
         PairwiseProduct(inputCols=[f"{a}*{b}" for a, b in pairs], outputCols=[f"{a}_{b}" for a, b in pairs]),
         VectorAssembler(inputCols=idx_cols + imp_cols + [f"{a}_{b}" for a, b in pairs], outputCol="features"),
-        RandomForestClassifier(labelCol="label", featuresCol="features", seed=seed, maxBins=max_bins),
+        RandomForestClassifier(labelCol="label", featuresCol="features", seed=seed, maxBins=max_bins, **TREE_SETTINGS),
     ]
     return Pipeline(stages=stages)
 
