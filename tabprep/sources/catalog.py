@@ -50,3 +50,28 @@ def append_table(df: DataFrame, name: str, path: str) -> DataFrame:
     aligned.write.insertInto(name)
     spark.catalog.refreshTable(name)
     return spark.table(name)
+
+
+def run_table_step(
+    spark,
+    inputs: list[str],
+    step,
+    outputs: dict[str, str],
+    drop: list[str] | None = None,
+) -> dict[str, int]:
+    """One step of a table pipeline: read named tables, transform, replace outputs, drop inputs.
+
+    ``step`` maps a dict of input DataFrames to a dict of output DataFrames;
+    ``outputs`` names each output's storage path. Outputs are written first
+    (each replacing its table), listed tables are dropped only afterwards, and
+    the row count of every written table is returned as the step's metrics.
+    """
+    frames = {name: spark.table(name) for name in inputs}
+    produced = step(frames)
+    metrics = {}
+    for name, df in produced.items():
+        replace_table(df, name, outputs[name])
+        metrics[name] = spark.table(name).count()
+    for name in drop or []:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    return metrics

@@ -223,3 +223,24 @@ def test_enrich_outer_keeps_unmatched_rows_of_both_sides(spark):
         key=str,
     )
     assert out == want
+
+
+def test_table_step_replaces_outputs_then_drops_inputs(spark, tmp_path_factory):
+    from tabprep.sources import catalog
+
+    base = str(tmp_path_factory.mktemp("tables"))
+    src = spark.createDataFrame([(1, 2.0), (2, None)], "id int, x double")
+    catalog.replace_table(src, "step_input", f"{base}/step_input")
+    metrics = catalog.run_table_step(
+        spark,
+        ["step_input"],
+        lambda t: {"step_output": clean.impute_mean(t["step_input"], ["x"])},
+        {"step_output": f"{base}/step_output"},
+        drop=["step_input"],
+    )
+    assert metrics == {"step_output": 2}
+    assert sorted(_col(spark.table("step_output"), "x")) == [2.0, 2.0]
+    assert not spark.catalog.tableExists("step_input")
+    first = catalog.append_table(src, "appended", f"{base}/appended")
+    assert first.count() == 2
+    assert catalog.append_table(src, "appended", f"{base}/appended").count() == 4
