@@ -244,3 +244,31 @@ def test_table_step_replaces_outputs_then_drops_inputs(spark, tmp_path_factory):
     first = catalog.append_table(src, "appended", f"{base}/appended")
     assert first.count() == 2
     assert catalog.append_table(src, "appended", f"{base}/appended").count() == 4
+
+
+def test_html_extraction_handles_nesting_comments_scripts_and_unclosed_items(spark):
+    from tabprep.operators import markup
+
+    # made-up page for the test
+    html = (
+        '<html><head><script>var s = "</p><table class=\'t\'>";</script></head><body>'
+        '<!-- <table class="t"><tr><td>old</td></tr></table> -->'
+        '<table class="t x"><tr><th>A</th></tr><tr><td>decoy</td></tr></table>'
+        '<table class="x t"><thead><tr><th>Band</th><th>Rate&nbsp;(%)</th></tr></thead>'
+        '<tbody><tr><th> 15&ndash;17 </th><td><span>2.0</span> <sup>(a)</sup></td></tr>'
+        '<tr><td>18&ndash;24</td><td>6.6</td><td>extra</td></tr></tbody></table>'
+        '<div class="wrap"><div class="card-body"><p>Smoking by <b>age</b></p>'
+        '<ul><li>18&ndash;24: 4.8%<li>25&ndash;44: 12.6%</ul></div></div>'
+        '<div class="card-body-x"><p>by age</p><ul><li>never</li></ul></div></body></html>'
+    )
+    pages = spark.createDataFrame([(1, html)], "page_id long, html string")
+    cells = [tuple(r) for r in markup.extract_html_table(pages, "t", 2).orderBy("row_no", "col_no").collect()]
+    assert cells == [
+        (1, 1, 1, "Band", "15–17"),
+        (1, 1, 2, "Rate (%)", "2.0 (a)"),
+        (1, 2, 1, "Band", "18–24"),
+        (1, 2, 2, "Rate (%)", "6.6"),
+        (1, 2, 3, None, "extra"),
+    ]
+    items = [tuple(r) for r in markup.extract_html_list(pages, "card-body", "by age").collect()]
+    assert items == [(1, 1, "18–24: 4.8%"), (1, 2, "25–44: 12.6%")]
