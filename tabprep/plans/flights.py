@@ -189,3 +189,19 @@ FROM q
 
 
 DELAY_QQ_POINTS_SQL = _qq_sql(99)
+
+
+DELAY_SCATTER_BINS_SQL = f"""
+WITH u AS (SELECT dep_delay AS x, arr_delay AS y, carrier FROM flights WHERE dep_delay IS NOT NULL AND arr_delay IS NOT NULL),
+r AS (SELECT min(x) x0, max(x) x1, min(y) y0, max(y) y1 FROM u),
+b AS (SELECT CASE WHEN (x1 - x0) / 20 > 0 THEN least(CAST(floor((x - x0) / ((x1 - x0) / 20)) AS INTEGER), 19) ELSE 0 END AS x_bin,
+             CASE WHEN (y1 - y0) / 20 > 0 THEN least(CAST(floor((y - y0) / ((y1 - y0) / 20)) AS INTEGER), 19) ELSE 0 END AS y_bin,
+             carrier FROM u, r)
+SELECT x_bin, y_bin, carrier, count(*) AS n FROM b GROUP BY x_bin, y_bin, carrier
+"""
+
+
+def delay_scatter_bins_query(spark: SparkSession, root: str, bins: int = 20) -> DataFrame:
+    """Flights per two-dimensional cell of departure and arrival delay, by carrier."""
+    f = flights(spark, root)
+    return profile.scatter_bins(f, F.col("dep_delay"), F.col("arr_delay"), "carrier", bins)

@@ -454,3 +454,17 @@ def preprocess_by_type_query(spark: SparkSession, root: str) -> DataFrame:
     numeric = numeric_feature_columns(cleaned)
     fitted = features.preprocess_fit(cleaned, numeric, ["site"])
     return features.preprocess_apply(cleaned, fitted, ["record_id", "target"])
+
+
+CORRELATED_MEASURES = ["trestbps", "chol", "thaldur", "thalach", "oldpeak"]
+HEART_FEATURE_CORRELATION_SQL = " UNION ALL ".join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS n, "
+    f"CASE WHEN isnan(corr({a}, {b})) THEN NULL ELSE corr({a}, {b}) END AS r FROM heart_records"
+    for a in CORRELATED_MEASURES
+    for b in CORRELATED_MEASURES
+)
+
+
+def heart_feature_correlation_query(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation of every ordered pair of heart measurements, with pair counts."""
+    return profile.correlation(heart_records(spark, root), CORRELATED_MEASURES)
