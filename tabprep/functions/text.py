@@ -30,7 +30,8 @@ def strip_spaces(c: Column) -> Column:
 def parse_decimal(c: Column) -> Column:
     """Read trimmed text as a DOUBLE when it is a plain decimal number, else NULL.
 
-    Unlike a cast, text such as '1d', '1e3', 'NaN' or '5 4' is rejected.
+    Unlike a cast, text such as '1d', '1e3', 'NaN' or '5 4' is rejected. One
+    anchored pattern both trims and validates, so each value is scanned once.
     """
-    t = strip_whitespace(c.cast("string"))
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    number = F.regexp_extract(c.cast("string"), rf"\A{WHITESPACE_CLASS}*([+-]?[0-9]+(?:\.[0-9]+)?){WHITESPACE_CLASS}*\z", 1)
+    return F.when(number != "", number.try_cast("double"))
