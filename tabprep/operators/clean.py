@@ -37,6 +37,17 @@ def cast_float_to_int(df: DataFrame, cols: Sequence[str] | None = None) -> DataF
     return _replace(df, {c: truncate_to_int(F.col(c)) for c in cols})
 
 
+def cast_columns(df: DataFrame, from_types: tuple, to_type: str) -> DataFrame:
+    """Cast every column of the given types; numbers cast to integers truncate toward zero.
+
+    Values that do not fit (and NaN) become NULL instead of failing the job.
+    """
+    cols = columns_of_type(df, from_types)
+    if to_type in ("int", "bigint", "smallint", "tinyint"):
+        return _replace(df, {c: F.when(~F.isnan(F.col(c).cast("double")), F.col(c).try_cast(to_type)) for c in cols})
+    return _replace(df, {c: F.col(c).try_cast(to_type) for c in cols})
+
+
 def trim_strings(df: DataFrame, cols: Sequence[str] | None = None, unicode: bool = True) -> DataFrame:
     """Strip every string column: all Unicode white space, or only spaces (U+0020)."""
     cols = columns_of_type(df, (StringType,)) if cols is None else cols

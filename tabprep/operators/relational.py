@@ -104,3 +104,15 @@ def write_clustered(df: DataFrame, path: str, key: str, sort_key: str, partition
         )
     else:
         df.repartitionByRange(key, sort_key).sortWithinPartitions(key, sort_key).write.mode("overwrite").parquet(path)
+
+
+def add_row_id(df: DataFrame, name: str = "row_id") -> DataFrame:
+    """Give each row a unique id so that repeated rows survive a set difference.
+
+    ``monotonically_increasing_id`` depends on the partitioning, so the ids are
+    fixed by writing the result to the shared checkpoint folder; prefer a
+    natural key where the data has one.
+    """
+    from tabprep.sources.tables import cut_lineage
+
+    return cut_lineage(df.withColumn(name, F.monotonically_increasing_id()))

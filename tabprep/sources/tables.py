@@ -41,3 +41,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def literal_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small lookup given as rows (for example a rate table) as a DataFrame."""
+    return spark.createDataFrame(rows, schema)

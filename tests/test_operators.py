@@ -272,3 +272,13 @@ def test_html_extraction_handles_nesting_comments_scripts_and_unclosed_items(spa
     ]
     items = [tuple(r) for r in markup.extract_html_list(pages, "card-body", "by age").collect()]
     assert items == [(1, 1, "18–24: 4.8%"), (1, 2, "25–44: 12.6%")]
+
+
+def test_cast_columns_truncates_and_row_ids_are_unique(spark):
+    from pyspark.sql.types import DoubleType, FloatType
+
+    df = spark.createDataFrame([(2.9, -2.9, "a"), (float("nan"), 3e12, "b")], "x double, y double, s string")
+    out = clean.cast_columns(df, (FloatType, DoubleType), "int")
+    assert [tuple(r) for r in out.collect()] == [(2, -2, "a"), (None, None, "b")]
+    ids = relational.add_row_id(spark.createDataFrame([(1,), (1,), (1,)], "v int"))
+    assert ids.select("row_id").distinct().count() == 3
