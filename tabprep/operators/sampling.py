@@ -22,15 +22,32 @@ from tabprep.functions.random import key_text, keyed_uniform
 DEFAULT_BUCKETS = 1 << 20
 
 
-def number_copies(df: DataFrame, name: str = "_copy") -> DataFrame:
+COPY_CHUNK = 1 << 16
+
+
+def number_copies(df: DataFrame, name: str = "_copy", chunk: int = COPY_CHUNK) -> DataFrame:
     """Give identical rows a copy number 1..m so that each copy can be keyed on its own.
 
     Identical rows are first combined into one row with a count (a partial
     aggregate, safe for a row repeated very many times), then regenerated.
+    A row repeated more than ``chunk`` times is regenerated in chunks that are
+    spread over tasks first, so no task builds or emits a huge group alone;
+    both branches read the same aggregation exchange.
     """
     cols = df.columns
     g = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
-    return g.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_m").cast("int"))).alias(name))
+    small = g.where(F.col("_m") <= F.lit(chunk)).select(
+        *cols, F.explode(F.sequence(F.lit(1), F.col("_m").cast("int"))).alias(name)
+    )
+    starts = g.where(F.col("_m") > F.lit(chunk)).select(
+        *cols, "_m", F.explode(F.sequence(F.lit(0), ((F.col("_m") - 1) / F.lit(chunk)).cast("long"))).alias("_chunk")
+    )
+    # one row per chunk of a large group: spread the chunks, then expand each
+    spread = starts.repartition(F.xxhash64(*cols, "_chunk"))
+    first = F.col("_chunk") * F.lit(chunk) + F.lit(1)
+    last = F.least(F.col("_m"), (F.col("_chunk") + F.lit(1)) * F.lit(chunk))
+    big = spread.select(*cols, F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias(name))
+    return small.unionByName(big)
 
 
 def with_uniform(df: DataFrame, seed: int, key: Sequence[str | Column], name: str = "_u") -> DataFrame:

@@ -282,3 +282,13 @@ def test_cast_columns_truncates_and_row_ids_are_unique(spark):
     assert [tuple(r) for r in out.collect()] == [(2, -2, "a"), (None, None, "b")]
     ids = relational.add_row_id(spark.createDataFrame([(1,), (1,), (1,)], "v int"))
     assert ids.select("row_id").distinct().count() == 3
+
+
+def test_number_copies_spreads_a_heavily_repeated_row(spark):
+    df = spark.range(0, 2500).select(F.lit(7).alias("id"), F.lit("x").alias("v")).unionByName(
+        spark.createDataFrame([(8, "y")], "id int, v string")
+    )
+    out = sampling.number_copies(df, chunk=100)
+    copies = sorted(r["_copy"] for r in out.where("id = 7").collect())
+    assert copies == list(range(1, 2501))
+    assert out.where("id = 8").count() == 1
