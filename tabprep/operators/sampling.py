@@ -172,5 +172,9 @@ def assign_folds(
 
 
 def except_rows(df: DataFrame, other: DataFrame) -> DataFrame:
-    """Distinct rows of ``df`` equal to no row of ``other`` (NULLs compare equal)."""
-    return df.subtract(other)
+    """Distinct rows of ``df`` equal to no row of ``other`` (NULLs compare equal).
+
+    Both sides are reduced to distinct rows first (partial aggregates), so many
+    copies of one row never meet in a single task of the anti join.
+    """
+    return df.distinct().subtract(other.distinct())
