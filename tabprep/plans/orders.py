@@ -50,10 +50,11 @@ def keyed_load(puts: DataFrame, out_dir: str) -> tuple[str, str]:
     Returns the two layout paths. Each write replaces its folder through the
     commit protocol, so rerunning after a stop yields the same table.
     """
-    table = current_orders(puts)
     by_customer = f"{out_dir}/by_customer"
     by_category = f"{out_dir}/by_category_date"
-    relational.write_clustered(table, by_customer, "customer_id", "order_id", partition_by_key=False)
+    relational.write_clustered(current_orders(puts), by_customer, "customer_id", "order_id", partition_by_key=False)
+    # the second layout is copied from the first, so the puts are reduced only once
+    table = puts.sparkSession.read.parquet(by_customer)
     relational.write_clustered(table, by_category, "product_category", "order_date", partition_by_key=True)
     return by_customer, by_category
 
