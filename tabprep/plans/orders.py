@@ -103,10 +103,15 @@ ORDERS_BY_CATEGORY_DATES_SQL = (
 )
 
 
+# NULL marker of the CSV round trip: Spark reads an empty quoted field as NULL, so
+# NULL is written as \N to keep empty text and NULL apart.
+CSV_NULL = "\\N"
+
+
 def csv_roundtrip(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write headered CSV (``mode`` 'overwrite' or 'error') and read it back under the frame's schema."""
-    files.write_csv(df, path, header=True, mode=mode)
-    return files.scan_csv_typed(df.sparkSession, path, df.schema, header=True, nan_value="NaN")
+    files.write_csv(df, path, header=True, mode=mode, null_value=CSV_NULL)
+    return files.scan_csv_typed(df.sparkSession, path, df.schema, header=True, nan_value="NaN", null_value=CSV_NULL)
 
 
 def csv_write_roundtrip_query(spark: SparkSession, root: str) -> DataFrame:

@@ -26,15 +26,22 @@ def scan_csv(spark: SparkSession, path: str | list[str], infer: bool = True, hea
 
 
 def scan_csv_typed(
-    spark: SparkSession, path: str | list[str], schema: StructType | str, header: bool = False, nan_value: str = "NaN"
+    spark: SparkSession,
+    path: str | list[str],
+    schema: StructType | str,
+    header: bool = False,
+    nan_value: str = "NaN",
+    null_value: str = "",
 ) -> DataFrame:
-    """CSV under a declared schema: no inference pass. Empty fields are NULL, ``NaN`` is NaN.
+    """CSV under a declared schema: no inference pass. ``null_value`` fields (empty by default)
+    are NULL, ``NaN`` is NaN.
 
     Leading and trailing white space in text is kept as stored.
     """
     return (
         spark.read.schema(schema)
         .option("header", header)
+        .option("nullValue", null_value)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("nanValue", nan_value)
@@ -137,14 +144,16 @@ def _glob_exists(spark: SparkSession, folder: str, pattern: str) -> bool:
     return found is not None and len(found) > 0
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "error") -> None:
+def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "error", null_value: str = "") -> None:
     """CSV sink; ``mode`` 'overwrite' replaces the folder, 'error' fails if it exists.
 
-    Timestamps keep microseconds and NULL is written as an empty field.
+    Timestamps keep microseconds; NULL is written as ``null_value`` (an empty
+    field by default) and empty text as a quoted empty field.
     """
     (
         df.write.mode(mode)
         .option("header", header)
+        .option("nullValue", null_value)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
