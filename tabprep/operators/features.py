@@ -217,10 +217,39 @@ class PairwiseProduct(Transformer, HasInputCols, HasOutputCols, DefaultParamsRea
 
 
 def preprocess_fit(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> dict:
-    """Medians, then mean/sd of the filled numeric columns, and the sorted vocabularies."""
-    med = stats.medians(df, numeric)
-    filled = df.select(*[F.coalesce(F.col(c).cast("double"), F.lit(med[c]).cast("double")).alias(c) for c in numeric])
-    sd = standardize_fit(filled, numeric)
+    """Medians, mean and population sd of the median-filled numeric columns, and sorted vocabularies.
+
+    The numeric statistics come from one per-value count table: the filled
+    column's moments follow from the observed values plus (rows - count) copies
+    of the median, so the data is read once for them.
+    """
+    exprs = {c: F.col(c) for c in numeric}
+    vc = stats.value_counts_of(df.select(*numeric, F.lit(0.0).alias("_rows")), {**exprs, "_rows": F.col("_rows")}).persist()
+    try:
+        med = stats.fit_statistics_from_counts(vc, list(numeric))
+        rows = vc.where(F.col("column_name") == "_rows").agg(F.sum("cnt")).first()[0] or 0
+        sd = {}
+        if numeric and rows:
+            m = F.create_map(*[x for c in numeric for x in (F.lit(c), F.lit(med[c]).cast("double"))])
+            filled = vc.where(F.col("column_name") != "_rows").withColumn("_med", m[F.col("column_name")])
+            first = filled.groupBy("column_name").agg(
+                F.sum("cnt").alias("n"), F.sum(F.col("value") * F.col("cnt")).alias("s"), F.first("_med").alias("med")
+            )
+            mean = (F.col("s") + (F.lit(rows) - F.col("n")) * F.col("med")) / F.lit(rows)
+            means = {r["column_name"]: r["mean"] for r in first.select("column_name", mean.alias("mean")).collect()}
+            mm = F.create_map(*[x for c in numeric for x in (F.lit(c), F.lit(means.get(c)).cast("double"))])
+            dev = filled.withColumn("_mean", mm[F.col("column_name")]).groupBy("column_name").agg(
+                F.sum(F.col("cnt") * F.pow(F.col("value") - F.col("_mean"), 2)).alias("ss"),
+                F.sum("cnt").alias("n"),
+                F.first("_med").alias("med"),
+                F.first("_mean").alias("mean"),
+            )
+            total = F.col("ss") + (F.lit(rows) - F.col("n")) * F.pow(F.col("med") - F.col("mean"), 2)
+            for r in dev.select("column_name", "mean", F.sqrt(total / F.lit(rows)).alias("sd")).collect():
+                sd[r["column_name"]] = (r["mean"], r["sd"])
+        sd = {c: sd.get(c, (None, None)) for c in numeric}
+    finally:
+        vc.unpersist()
     cat = df.select(*[F.coalesce(F.col(c), F.lit("missing")).alias(c) for c in categorical])
     vocab = vocabulary_fit(cat, categorical) if categorical else {}
     return {"median": med, "standard": sd, "vocab": vocab, "numeric": list(numeric), "categorical": list(categorical)}

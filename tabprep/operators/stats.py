@@ -233,6 +233,19 @@ def ranked_from_counts(vc: DataFrame, buckets: int | None = None) -> DataFrame:
     )
 
 
+def fit_statistics_from_counts(vc: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
+    """Interpolated medians of ``cols`` from a per-value count table (a small follow-up job)."""
+    if not cols:
+        return {}
+    sub = vc.where(F.col("column_name").isin(*cols))
+    most = sub.groupBy("column_name").count().agg(F.max("count")).first()[0] or 0
+    buckets = int(min(MAX_BUCKETS, max(1, -(-most // TARGET_BUCKET_VALUES))))
+    out = {c: None for c in cols}
+    for r in quantiles_from_ranked(ranked_from_counts(sub, buckets), list(cols), [0.5], "linear").collect():
+        out[r["column_name"]] = r["value"]
+    return out
+
+
 def fit_statistics(
     df: DataFrame,
     medians: Mapping[str, Column] | None = None,

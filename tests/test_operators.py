@@ -292,3 +292,19 @@ def test_number_copies_spreads_a_heavily_repeated_row(spark):
     copies = sorted(r["_copy"] for r in out.where("id = 7").collect())
     assert copies == list(range(1, 2501))
     assert out.where("id = 8").count() == 1
+
+
+def test_preprocess_fit_matches_fill_then_standardize(spark):
+    rows = [(float(i % 11) if i % 4 else None, float(i * 3 % 7), "s" if i % 3 else None) for i in range(57)]
+    df = spark.createDataFrame(rows, "a double, b double, site string")
+    fitted = features.preprocess_fit(df, ["a", "b"], ["site"])
+    med = stats.medians(df, ["a", "b"])
+    filled = df.select(*[F.coalesce(F.col(c), F.lit(med[c])).alias(c) for c in ["a", "b"]])
+    direct = features.standardize_fit(filled, ["a", "b"])
+    assert fitted["median"] == med
+    for c in ["a", "b"]:
+        assert math.isclose(fitted["standard"][c][0], direct[c][0], rel_tol=1e-12)
+        assert math.isclose(fitted["standard"][c][1], direct[c][1], rel_tol=1e-12)
+    assert fitted["vocab"] == {"site": ["missing", "s"]}
+    out = features.preprocess_apply(df, fitted, [])
+    assert out.columns == ["a", "b", "site_missing", "site_s"]
