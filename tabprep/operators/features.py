@@ -103,8 +103,12 @@ def index_by_frequency_fit(df: DataFrame, cols: Sequence[str]):
     """Fitted string indexers: index by descending frequency, ties by ascending value.
 
     NULL and unseen values go to the extra index k, which ``index_by_frequency_apply``
-    then replaces by the most frequent index, 0.
+    then replaces by the most frequent index, 0. The indexer keeps each column's
+    vocabulary on the driver, so its size is checked first.
     """
+    sizes = stats.value_counts(df, cols, "string").groupBy("column_name").count().collect()
+    if any(r["count"] > MAX_CATEGORIES for r in sizes):
+        raise ValueError(f"more than {MAX_CATEGORIES} categories in {[r['column_name'] for r in sizes]}")
     indexer = StringIndexer(
         inputCols=list(cols),
         outputCols=[f"{c}_index" for c in cols],
