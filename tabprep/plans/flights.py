@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tabprep.operators import profile, sampling, stats
 from tabprep.sources import files
-from tabprep.sources.tables import load_table
+from tabprep.sources.tables import cut_lineage, load_table
 
 DELAYS = ["dep_delay", "arr_delay"]
 PROBS = [0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99]
@@ -52,7 +52,7 @@ SELECT c.column_name, p.p, 'element' AS method, min(c.x) FILTER (WHERE c.cd >= p
 
 def delay_quantiles_query(spark: SparkSession, root: str) -> DataFrame:
     """Exact quantiles of both delays by two methods from one ranked-values table."""
-    ranked = stats.ranked_values(flights(spark, root), DELAYS).persist()
+    ranked = cut_lineage(stats.ranked_values(flights(spark, root), DELAYS))
     lin = stats.quantiles_from_ranked(ranked, DELAYS, PROBS, "linear").withColumn("method", F.lit("linear"))
     el = stats.quantiles_from_ranked(ranked, DELAYS, PROBS, "element").withColumn("method", F.lit("element"))
     return lin.unionByName(el).select("column_name", "p", "method", "value")
