@@ -308,3 +308,16 @@ def test_preprocess_fit_matches_fill_then_standardize(spark):
     assert fitted["vocab"] == {"site": ["missing", "s"]}
     out = features.preprocess_apply(df, fitted, [])
     assert out.columns == ["a", "b", "site_missing", "site_s"]
+
+
+def test_zip_lists_places_lists_side_by_side(spark):
+    from tabprep.operators import markup
+
+    # made-up page for the test
+    html = (
+        '<div class="card-body"><p>by sex</p><ul><li>men 12</li><li>women 10</li></ul></div>'
+        '<div class="card-body"><p>by age</p><ul><li>18-24</li><li>25-44</li><li>45-64</li></ul></div>'
+    )
+    pages = spark.createDataFrame([(7, html)], "page_id long, html string")
+    rows = [tuple(r) for r in markup.zip_lists(pages, "card-body", {"sex": "by sex", "age": "by age"}).orderBy("item_no").collect()]
+    assert rows == [(7, 1, "men 12", "18-24"), (7, 2, "women 10", "25-44"), (7, 3, None, "45-64")]
