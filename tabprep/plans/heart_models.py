@@ -286,17 +286,13 @@ def heart_cross_val_scores_query(spark: SparkSession, root: str, k: int = 5, C:
     return spark.createDataFrame(rows, "fold int, n_rows bigint, accuracy double")
 
 
-# Grids searched when comparing families (kept small enough to tune every family).
-COMPARE_GRIDS = {
-    "logistic_regression": [{"C": c} for c in (0.01, 0.1, 1.0, 10.0)],
-    "decision_tree": [{"max_depth": d} for d in (5, 10, 20, None)],
-    "random_forest": [{"n_trees": t, "max_depth": d} for t in (50, 100) for d in (5, 10)],
-    "linear_svm": [{"C": c} for c in (0.1, 1.0, 10.0)],
-}
+# Families compared, each searched over its preset grid (``models.GRIDS``).
+COMPARED_FAMILIES = ["logistic_regression", "decision_tree", "random_forest", "linear_svm"]
 
 
 def heart_compare_classifiers_query(spark: SparkSession, root: str, grids=None) -> DataFrame:
-    grids = COMPARE_GRIDS if grids is None else grids
+    """Tune each family by 5-fold stratified search on training rows; score the held-out rows."""
+    grids = {f: models.GRIDS[f] for f in COMPARED_FAMILIES} if grids is None else grids
     train, test, _ = prepared_split(spark, root, with_site=False)
     rows = []
     for family, grid in grids.items():
