@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 FORMAT_RANK = {"csv": 0, "json": 1, "xml": 2}
 
@@ -51,25 +51,53 @@ def scan_csv_typed(
     )
 
 
-def scan_json(
-    spark: SparkSession, path: str, schema: StructType, file_name: bool = False, with_position: bool = False
-) -> DataFrame:
-    """JSON objects under a declared schema, whether one per line or run together across lines.
-
-    Each file is read whole and split into top-level objects: the text is wrapped
-    as one JSON array after joining back-to-back objects with commas, then parsed
-    with ``from_json`` and exploded. This keeps every object where the line-based
-    reader would drop all but the first of a multi-line file. ``with_position``
-    adds ``_block`` (0) and ``_row``, the object's position in its file.
-    """
-    raw = spark.read.text(path, wholetext=True)
+def _json_whole_files(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
+    """Objects of files read whole: back-to-back objects are joined with commas and parsed as one array."""
+    raw = spark.read.text(paths, wholetext=True)
     raw = raw.select(F.col("_metadata.file_name").alias("file_name"), "value")
     body = F.regexp_replace(F.col("value"), r"\}\s*\{", "},{")
     arr = F.from_json(F.concat(F.lit("["), body, F.lit("]")), ArrayType(schema))
     out = raw.where(F.length(F.trim(F.col("value"))) > 0).select("file_name", F.posexplode(arr).alias("_row", "r"))
-    cols = [F.col(f"r.{f.name}").alias(f.name) for f in schema.fields]
-    pos = [F.lit(0).cast("long").alias("_block"), F.col("_row").cast("long").alias("_row")] if with_position else []
-    return out.select(*([F.col("file_name")] if file_name else []), *cols, *pos)
+    return out.select(
+        "file_name",
+        *[F.col(f"r.{f.name}").alias(f.name) for f in schema.fields],
+        F.lit(0).cast("long").alias("_block"),
+        F.col("_row").cast("long").alias("_row"),
+    )
+
+
+def scan_json(
+    spark: SparkSession, path: str, schema: StructType, file_name: bool = False, with_position: bool = False
+) -> DataFrame:
+    """JSON objects under a declared schema, whether one per line or spread over lines and run together.
+
+    Files are first read line by line (splittable, so a large JSON-lines file is
+    read by many tasks) and each line is parsed on its own. Files with a line
+    that is not exactly one whole object (pretty-printed or back-to-back
+    objects) are then read whole and split into objects, which keeps every
+    object where the multi-line reader would keep only the first.
+    ``with_position`` adds ``_block`` and ``_row``, which order rows as in their file.
+    """
+    probe = StructType(schema.fields + [StructField("_corrupt", StringType())])
+    raw = _positioned(spark.read.option("lineSep", "\n").text(path)).where(F.length(F.trim(F.col("value"))) > 0)
+    parsed = raw.select(
+        "file_name",
+        "_block",
+        "_row",
+        F.from_json(F.col("value"), probe, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}).alias("r"),
+        # a closing brace followed by an opening one: several objects on one line
+        F.col("value").rlike(r"\}\s*\{").alias("_several"),
+    )
+    cols = [f.name for f in schema.fields]
+    flagged = parsed.where(F.col("r._corrupt").isNotNull() | F.col("r").isNull() | F.col("_several"))
+    whole_names = [r["file_name"] for r in flagged.select("file_name").distinct().collect()]
+    good = parsed.where(~F.col("file_name").isin(*whole_names)) if whole_names else parsed
+    out = good.select("file_name", *[F.col(f"r.{c}").alias(c) for c in cols], "_block", "_row")
+    if whole_names:
+        base = path.rsplit("/", 1)[0] if any(ch in path.rsplit("/", 1)[-1] for ch in "*?[") else path.rstrip("/")
+        out = out.unionByName(_json_whole_files(spark, [f"{base}/{n}" for n in whole_names], schema))
+    extra = ["_block", "_row"] if with_position else []
+    return out.select(*(["file_name"] if file_name else []), *cols, *extra)
 
 
 def scan_xml(spark: SparkSession, path: str, row_tag: str, schema: StructType, file_name: bool = False) -> DataFrame:

@@ -50,6 +50,7 @@ def test_json_reader_keeps_back_to_back_objects(spark, tmp_path):
     (folder / "a.json").write_text('{"car_model": "800", "price": 1.5}\n{"car_model": "x y", "year_of_manufacture": 2001}\n')
     (folder / "b.json").write_text('{\n  "car_model": "p"\n}{\n  "car_model": "q", "fuel": "D"\n}\n')
     (folder / "c.json").write_text("")
+    (folder / "d.json").write_text('{"car_model": "m1"}{"car_model": "m2"}\n{"car_model": "m3"}\n')
     out = files.scan_json(spark, f"{folder}/*.json", LISTING_SCHEMA, file_name=True)
     got = sorted((r.file_name, r.car_model, r.year_of_manufacture, r.price, r.fuel) for r in out.collect())
     assert got == [
@@ -57,6 +58,9 @@ def test_json_reader_keeps_back_to_back_objects(spark, tmp_path):
         ("a.json", "x y", 2001, None, None),
         ("b.json", "p", None, None, None),
         ("b.json", "q", None, None, "D"),
+        ("d.json", "m1", None, None, None),
+        ("d.json", "m2", None, None, None),
+        ("d.json", "m3", None, None, None),
     ]
 
 
