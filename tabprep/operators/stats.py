@@ -21,6 +21,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Range buckets hold about this many distinct values (or rows) each; at most MAX_BUCKETS.
+TARGET_BUCKET_VALUES = 100_000
+MAX_BUCKETS = 1024
 
 
 def stack_columns(df: DataFrame, cols: Sequence[str], value_type: str = "double") -> DataFrame:
@@ -188,10 +191,6 @@ def value_counts_of(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
     return long.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-TARGET_BUCKET_VALUES = 100_000
-MAX_BUCKETS = 1024
-
-
 def ranked_from_counts(vc: DataFrame, buckets: int | None = None) -> DataFrame:
     """Sorted position ranges ``(column_name, value, cnt, start, end, n)`` from per-value counts.
 
