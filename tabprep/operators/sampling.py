@@ -118,23 +118,28 @@ def _cut(
 ) -> DataFrame:
     """Add ``_in``: whether the row is among the first ``quota`` rows of its group in order of u.
 
-    ``quota`` is a Column over ``_group_n``. Buckets wholly inside or outside the
-    quota are decided from the offsets table; only rows of the straddling bucket
-    are sorted.
+    ``quota`` is a Column over ``_group_n``. From the bucket totals only one row
+    per group is kept: the first bucket whose running total reaches the quota.
+    Rows in earlier buckets are in, rows in later buckets are out, and only the
+    rows of that one bucket are sorted. The broadcast holds one row per group.
     """
     d = _bucketed(df, seed, key, buckets)
     offsets = _bucket_offsets(d, groups).withColumn("_q", quota)
-    offsets = offsets.withColumn(
-        "_state",
-        F.when(F.col("_off") + F.col("_bc") <= F.col("_q"), F.lit(1)).when(F.col("_off") >= F.col("_q"), F.lit(0)).otherwise(F.lit(2)),
+    reach = offsets.where(F.col("_off") + F.col("_bc") >= F.col("_q"))
+    cut = reach.groupBy(*groups).agg(
+        F.min("_b").alias("_bcut"), F.min_by("_off", F.col("_b")).alias("_ocut"), F.first("_q").alias("_q")
     )
-    d = d.join(F.broadcast(offsets.select(*groups, "_b", "_off", "_q", "_state")), [*groups, "_b"])
-    decided = d.where(F.col("_state") != 2).withColumn("_in", F.col("_state") == 1)
+    if not groups:
+        # a single group: join the one cut row on a constant key
+        d, cut = d.withColumn("_all", F.lit(0)), cut.withColumn("_all", F.lit(0))
+    d = d.join(F.broadcast(cut), list(groups) or ["_all"], "left")
+    before = F.col("_bcut").isNull() | (F.col("_b") < F.col("_bcut"))
+    decided = d.where(F.col("_bcut").isNull() | (F.col("_b") != F.col("_bcut"))).withColumn("_in", before)
     inner = Window.partitionBy(*groups, "_b").orderBy("_u", "_key")
-    straddling = d.where(F.col("_state") == 2).withColumn(
-        "_in", (F.col("_off") + F.row_number().over(inner) - F.lit(1)) < F.col("_q")
+    straddling = d.where(F.col("_b") == F.col("_bcut")).withColumn(
+        "_in", (F.col("_ocut") + F.row_number().over(inner) - F.lit(1)) < F.col("_q")
     )
-    drop = ["_u", "_key", "_b", "_off", "_q", "_state"]
+    drop = ["_u", "_key", "_b", "_bcut", "_ocut", "_q", "_all"]
     return decided.drop(*drop).unionByName(straddling.drop(*drop))
 
 
