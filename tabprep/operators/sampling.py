@@ -100,11 +100,12 @@ def uniform_rank(
 ) -> DataFrame:
     """Add ``_u``, ``_rank`` (0-based order of u within the group) and ``_group_n`` for every row."""
     d = _bucketed(df, seed, key, buckets)
-    # at most (#groups x buckets) rows: the offsets table is bounded by the bucket count
     offsets = _bucket_offsets(d, groups).drop("_bc")
     inner = Window.partitionBy(*groups, "_b").orderBy("_u", "_key")
     d = d.withColumn("_r", F.row_number().over(inner) - F.lit(1))
-    d = d.join(F.broadcast(offsets), [*groups, "_b"])
+    # the rows are already partitioned by (group, bucket) for the window, so joining the
+    # offsets (at most groups x buckets rows) on the same keys needs no second shuffle of the rows
+    d = d.join(offsets, [*groups, "_b"])
     return d.withColumn("_rank", F.col("_off") + F.col("_r")).drop("_b", "_r", "_off", "_key")
 
 
