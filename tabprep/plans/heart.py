@@ -468,3 +468,13 @@ HEART_FEATURE_CORRELATION_SQL = " UNION ALL ".join(
 def heart_feature_correlation_query(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of every ordered pair of heart measurements, with pair counts."""
     return profile.correlation(heart_records(spark, root), CORRELATED_MEASURES)
+
+
+def heart_records_head_query(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """A top-n preview of the cleaned records in record_id order (a partial top-n per task, then a merge)."""
+    from tabprep.operators import relational
+
+    return relational.head(clean_basic(heart_records(spark, root)), n, ["record_id", "site"])
+
+
+HEART_RECORDS_HEAD_SQL = f"SELECT * FROM ({HEART_CLEAN_BASIC_SQL}) ORDER BY record_id, site LIMIT 10"
