@@ -9,7 +9,7 @@ from pyspark.sql.types import FloatType, IntegerType, LongType, StringType, Stru
 from tabprep.functions.text import WHITESPACE_CLASS, strip_spaces
 from tabprep.operators import clean, enrich, features, profile
 from tabprep.sources import files
-from tabprep.sources.tables import load_table
+from tabprep.sources.tables import cut_lineage, load_table
 
 # Declared schema of census person records, in stored column order.
 ADULTS_SCHEMA = StructType(
@@ -131,6 +131,8 @@ def audit_and_enrich(raw: DataFrame, lookup: DataFrame, report_dir: str) -> Data
     df = clean.cast_float_to_int(df)
     df = clean.trim_strings(df, unicode=False)
     df = features.pairwise_products(df, PRODUCT_INPUTS, squares=True, name="{a}_x_{b}", out_type="bigint")
+    # the cleaned rows feed three outputs; materialize them once instead of re-parsing the CSV
+    df = cut_lineage(df)
     profile.group_mean(df, "marital_status", "capital_gain").write.mode("overwrite").parquet(f"{report_dir}/group_mean")
     joined = enrich.enrich_outer(df, lookup, "marital_status", "marital_status_statistics")
     files.write_csv(joined, f"{report_dir}/enriched_csv", header=True, mode="overwrite")
