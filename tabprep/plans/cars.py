@@ -73,10 +73,3 @@ def multi_format_etl(spark: SparkSession, folder: str, staging: str, table_name:
     staged = files.scan_parquet(spark, staging)
     catalog.replace_table(staged, table_name, table_path)
     return spark.table(table_name)
-
-
-CAR_LISTINGS_ETL_SQL = f"""
-SELECT car_model, year_of_manufacture, round_even(price * 100, 0) / 100 AS price, fuel FROM (
-  SELECT *, row_number() OVER (PARTITION BY car_model ORDER BY {FORMAT_RANK_SQL}, file_name, row_in_file) AS rn
-  FROM car_listings) WHERE rn = 1
-"""

@@ -137,23 +137,3 @@ def audit_and_enrich(raw: DataFrame, lookup: DataFrame, report_dir: str) -> Data
     joined = enrich.enrich_outer(df, lookup, "marital_status", "marital_status_statistics")
     files.write_csv(joined, f"{report_dir}/enriched_csv", header=True, mode="overwrite")
     return joined
-
-
-def census_audit_enrich_sql() -> str:
-    """DuckDB statement of the enrich job over the ``adults`` and ``marital_stats`` tables."""
-    pairs = []
-    for i, a in enumerate(PRODUCT_INPUTS):
-        for b in PRODUCT_INPUTS[i:]:
-            pairs.append(f"CAST({a} AS BIGINT) * CAST({b} AS BIGINT) AS {a}_x_{b}")
-    casts = ", ".join(f"CAST(trunc({c}) AS INTEGER) AS {c}" for c in FLOAT_COLUMNS)
-    trims = ", ".join(f"trim({c}, ' ') AS {c}" for c in STRING_COLUMNS)
-    return f"""
-WITH k AS ({DROP_MISSING_ROWS_SQL}),
-c AS (SELECT * REPLACE ({casts}, {trims}) FROM k),
-p AS (SELECT *, {', '.join(pairs)} FROM c)
-SELECT p.*, m.marital_status_statistics, m.male, m.female
-FROM p FULL OUTER JOIN marital_stats m ON p.marital_status = m.marital_status_statistics
-"""
-
-
-CENSUS_AUDIT_ENRICH_SQL = census_audit_enrich_sql()
