@@ -321,3 +321,26 @@ def test_zip_lists_places_lists_side_by_side(spark):
     pages = spark.createDataFrame([(7, html)], "page_id long, html string")
     rows = [tuple(r) for r in markup.zip_lists(pages, "card-body", {"sex": "by sex", "age": "by age"}).orderBy("item_no").collect()]
     assert rows == [(7, 1, "men 12", "18-24"), (7, 2, "women 10", "25-44"), (7, 3, None, "45-64")]
+
+
+def test_pairwise_product_stage_saves_and_loads(spark, tmp_path):
+    from pyspark.ml import Pipeline, PipelineModel
+
+    from tabprep.plans.passengers import InvalidIndexToMostFrequent
+
+    df = spark.createDataFrame([(1.0, 2.0, "a"), (3.0, None, "b"), (2.0, 5.0, None)], "x double, y double, s string")
+    from pyspark.ml.feature import StringIndexer
+
+    stages = [
+        StringIndexer(inputCol="s", outputCol="s_idx", stringOrderType="frequencyDesc", handleInvalid="keep"),
+        InvalidIndexToMostFrequent(inputCols=["s_idx"]),
+        features.PairwiseProduct(inputCols=["x*y"], outputCols=["x_y"]),
+    ]
+    model = Pipeline(stages=stages).fit(df)
+    model.write().overwrite().save(str(tmp_path / "pipe"))
+    loaded = PipelineModel.load(str(tmp_path / "pipe"))
+    a = sorted(map(tuple, model.transform(df).select("x", "x_y", "s_idx").collect()), key=str)
+    b = sorted(map(tuple, loaded.transform(df).select("x", "x_y", "s_idx").collect()), key=str)
+    assert a == b
+    assert sorted(r[1] for r in a if r[1] is not None) == [2.0, 10.0]
+    assert all(r[2] in (0.0, 1.0) for r in a)
