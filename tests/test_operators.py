@@ -344,3 +344,14 @@ def test_pairwise_product_stage_saves_and_loads(spark, tmp_path):
     assert a == b
     assert sorted(r[1] for r in a if r[1] is not None) == [2.0, 10.0]
     assert all(r[2] in (0.0, 1.0) for r in a)
+
+
+def test_band_join_agrees_with_inlined_bands(spark):
+    bands = spark.createDataFrame(
+        [(1, 1, 15, 17, 0.1, None), (2, 1, 18, 30, 0.2, None), (3, 1, 31, None, 0.3, None), (4, 2, 0, None, 0.9, 1.1)],
+        "band_id int, source int, lo int, hi int, rate double, male_ratio double",
+    )
+    df = spark.createDataFrame([(i, float(a) if a is not None else None) for i, a in enumerate([10, 15, 17.5, 18, 30, 31, 99, None])], "i int, age double")
+    inlined = sorted(map(tuple, enrich.band_lookup(df, "age", bands, 1).collect()), key=lambda r: r[0])
+    joined = sorted(map(tuple, enrich.band_join(df, "age", bands, 1).select("i", "age", "band_id", "rate").collect()), key=lambda r: r[0])
+    assert inlined == joined
