@@ -35,3 +35,21 @@ def test_stream_restart_matches_batch_upsert(spark, tmp_path):
     by_key = {(r[0], r[1]): r for r in got}
     assert by_key[("C1", "O1")][6] == 5 and str(by_key[("C1", "O1")][2]) == "2024-01-06"
     assert by_key[("C2", "O9")][3] is not None and len(got) == 3
+
+
+def test_compaction_keeps_the_table_and_newer_change_sets(spark, tmp_path):
+    src, table, progress = str(tmp_path / "src"), str(tmp_path / "table"), str(tmp_path / "progress")
+    schema = spark.createDataFrame(FIRST, SCHEMA).schema
+    spark.createDataFrame(FIRST, SCHEMA).write.parquet(f"{src}/round=1")
+    upsert.start_upsert_stream(spark, f"{src}/*", schema, table, progress, 1).awaitTermination()
+    before = sorted(map(tuple, upsert.read_keyed_table(spark, table).collect()))
+    upto = upsert.compact(spark, table)
+    assert upto is not None
+    assert sorted(map(tuple, upsert.read_keyed_table(spark, table).collect())) == before
+    spark.createDataFrame(SECOND, SCHEMA).write.parquet(f"{src}/round=2")
+    upsert.start_upsert_stream(spark, f"{src}/*", schema, table, progress, 1).awaitTermination()
+    got = sorted(map(tuple, upsert.read_keyed_table(spark, table).collect()))
+    want = sorted(map(tuple, current_orders(spark.createDataFrame(FIRST + SECOND, SCHEMA)).collect()))
+    assert got == want
+    assert upsert.compact(spark, table) > upto
+    assert sorted(map(tuple, upsert.read_keyed_table(spark, table).collect())) == want
