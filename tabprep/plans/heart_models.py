@@ -9,6 +9,8 @@ training rows before iterative fitting.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -275,12 +277,15 @@ def heart_cross_val_scores_query(spark: SparkSession, root: str, k: int = 5, C:
     folded = cut_lineage(sampling.assign_folds(train, k, SEED + 7, KEY, groups=["target"]))
     sizes = {r["fold"]: r["n"] for r in folded.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
     total = sum(sizes.values())
-    rows = []
-    for f in range(k):
+    def one_fold(f: int):
         fit_rows = folded.where(F.col("fold") != f)
         held = folded.where(F.col("fold") == f)
         _, s = models.fit_score("logistic_regression", {"C": C}, fit_rows, held, n_train=total - sizes.get(f, 0))
-        rows.append((f + 1, int(sizes.get(f, 0)), evaluate.accuracy_value(s, "label", "prediction")))
+        return (f + 1, int(sizes.get(f, 0)), evaluate.accuracy_value(s, "label", "prediction"))
+
+    # folds are independent Spark jobs; submit them together so the cluster runs them side by side
+    with ThreadPoolExecutor(max_workers=k) as pool:
+        rows = list(pool.map(one_fold, range(k)))
     mean = sum(r[2] for r in rows) / k
     rows.insert(0, (0, int(total), mean))
     return spark.createDataFrame(rows, "fold int, n_rows bigint, accuracy double")
