@@ -18,8 +18,8 @@ from tabprep.sources.tables import load_table, work_dir
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that a tagger trained on the labelled ones finds toxic."""
-    labels = load_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    labels = load_table(spark, sf_dir, "labels")
+    model = toxicity.fit_toxicity(docs, labels)
     return toxicity.without_toxic(docs, model)
 
 

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabprep.llm.samples import hashed_sample
 from tabprep.llm.toxicity import marginals
 from tabprep.sources.tables import load_table
 
@@ -209,7 +210,7 @@ def fit_pages(pages: list[str]) -> PageModel:
 def fit_main_text(pages: DataFrame, html_column: str = "html") -> PageModel:
     """Train on at most ``TRAINING_PAGES`` pages, the same ones on every run."""
     html = pages.select(F.col(html_column).cast("string").alias("html")).where(F.length("html") > 0)
-    rows = html.orderBy(F.xxhash64("html"), "html").limit(TRAINING_PAGES).toArrow()
+    rows = hashed_sample(html, "html", TRAINING_PAGES).toArrow()
     return fit_pages(rows["html"].to_pylist())
 
 

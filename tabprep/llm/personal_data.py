@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabprep.llm.samples import hashed_sample
 from tabprep.sources.tables import load_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -270,7 +271,7 @@ def find_spans(text: str, weights: dict[str, float]) -> list[tuple[str, int, int
 def fit_personal_data(docs: DataFrame, text_column: str = "text") -> dict[str, float]:
     """Train the field on at most ``TRAINING_DOCS`` texts with digits or at-signs, the same on every run."""
     texts = docs.select(F.col(text_column).cast("string").alias("text")).where(F.col("text").rlike("@|[0-9]{3}"))
-    rows = texts.orderBy(F.xxhash64("text"), "text").limit(TRAINING_DOCS).toArrow()
+    rows = hashed_sample(texts, "text", TRAINING_DOCS).toArrow()
     return fit_spans(rows["text"].to_pylist())
 
 

@@ -19,10 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabprep.llm.samples import hashed_sample
 from tabprep.llm.words import NOT_ALPHANUMERIC, Words, find_words, hash_spans, keys, slices
 from tabprep.sources.tables import load_table
 
-#: Largest number of labelled documents that a model is fitted on, picked by a hash of their text.
+#: Largest number of labelled documents that a model is fitted on, picked by a hash of their id.
 TRAINING_DOCS = 5000
 #: Hashed feature weights of a model.
 WEIGHTS = 1 << 18
@@ -169,14 +170,18 @@ def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
     return model
 
 
-def fit_toxicity(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic") -> ToxicityModel:
-    """Fit a model on at most ``TRAINING_DOCS`` labelled rows, the same ones on every run.
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic"
+) -> ToxicityModel:
+    """Fit a model on the documents of at most ``TRAINING_DOCS`` labels, the same ones on every run.
 
-    Rows with a NULL text or label are left out.
+    The chosen labels are few enough to go to every task, so that no text is moved to be joined. Rows
+    with a NULL id, text or label are left out.
     """
-    rows = labelled.select(F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label"))
-    rows = rows.where("text is not null and label is not null").orderBy(F.xxhash64("text"), "text").limit(TRAINING_DOCS)
-    table = rows.toArrow().combine_chunks()
+    marks = labels.select(F.col(id_column).alias("_id"), F.col(label_column).cast("int").alias("label")).where("_id is not null and label is not null")
+    chosen = F.broadcast(hashed_sample(marks, "_id", TRAINING_DOCS))
+    rows = docs.select(F.col(id_column).alias("_id"), F.col(text_column).cast("string").alias("text")).where("text is not null")
+    table = hashed_sample(rows.join(chosen, "_id").select("text", "label"), "text", TRAINING_DOCS).toArrow().combine_chunks()
     texts = table["text"].combine_chunks() if table.num_rows else pa.array([], pa.string())
     return fit(texts, (table["label"].to_numpy() > 0).astype(np.float64))
 
@@ -258,7 +263,7 @@ def toxicity_scores_query(spark: SparkSession, root: str) -> DataFrame:
     docs = load_table(spark, root, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = load_table(spark, root, "labels").where(~held_out).select("doc_id", "toxic")
-    model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxicity(docs, labels)
     scored = score_toxicity(docs, model)
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", predicted, "spans")

@@ -118,7 +118,7 @@ def test_toxicity_on_held_out_documents(spark):
                 words.insert(chance.randrange(len(words)), "zonk" + chance.choice(("er", "ing", "ed", "", "ish")))
         rows.append((k, " ".join(words), int(k % 4 == 0)))
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.fit_toxicity(docs.where("doc_id < 300"))
+    model = toxicity.fit_toxicity(docs, docs.where("doc_id < 300"))
     scored = toxicity.score_toxicity(docs, model).collect()
     labels = {k: label for k, _, label in rows}
     right = [(r.score >= 0.5) == bool(labels[r.doc_id]) for r in scored if r.doc_id >= 300]
@@ -143,9 +143,9 @@ def test_forward_backward_matches_enumeration():
 
 def test_toxicity_of_odd_documents(spark):
     docs = odd_docs(spark)
-    model = toxicity.fit_toxicity(docs.withColumn("toxic", docs.id))
+    model = toxicity.fit_toxicity(docs, docs.withColumn("toxic", docs.id))
     assert toxicity.score_toxicity(docs, model).where("score between 0 and 1").count() == docs.count()
-    empty = toxicity.fit_toxicity(docs.withColumn("toxic", docs.id).limit(0))
+    empty = toxicity.fit_toxicity(docs, docs.withColumn("toxic", docs.id).limit(0))
     assert toxicity.without_toxic(docs, empty).count() == docs.count()
     assert toxicity.without_toxic(docs.limit(0), empty).count() == 0
 
