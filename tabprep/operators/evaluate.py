@@ -49,12 +49,15 @@ def roc_points(df: DataFrame, label: str, score: str) -> DataFrame:
 
 
 def roc_curve(df: DataFrame, label: str, score: str) -> DataFrame:
-    """``(threshold, fpr, tpr)``: one point per distinct score plus the (NULL, 0, 0) start."""
+    """``(threshold, fpr, tpr)``: one point per distinct score plus the (NULL, 0, 0) start.
+
+    The rate of a class that does not occur is NULL.
+    """
     p = roc_points(df, label, score)
     pts = p.select(
         F.col("score").alias("threshold"),
-        (F.col("neg_ge") / F.col("n_neg")).alias("fpr"),
-        (F.col("pos_ge") / F.col("n_pos")).alias("tpr"),
+        F.try_divide("neg_ge", "n_neg").alias("fpr"),
+        F.try_divide("pos_ge", "n_pos").alias("tpr"),
     )
     start = df.sparkSession.createDataFrame([(None, 0.0, 0.0)], "threshold double, fpr double, tpr double")
     return pts.unionByName(start)

@@ -168,16 +168,18 @@ def box_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def normal_fit(df: DataFrame, cols: Sequence[str], points: int = 100) -> DataFrame:
-    """Mean, population sd and the normal density on an even grid from min to max."""
+    """Mean, population sd and the normal density on an even grid from min to max.
+
+    A constant column has no density (NULL).
+    """
     m = stats.stack_columns(df, cols).groupBy("column_name").agg(
         F.avg("value").alias("mu"), F.stddev_pop("value").alias("sigma"), F.min("value").alias("vmin"), F.max("value").alias("vmax")
     )
     g = m.select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k"))
     step = (F.col("vmax") - F.col("vmin")) / F.lit(points - 1) if points > 1 else F.lit(0.0)
     x = F.col("vmin") + F.col("k") * step
-    dens = F.exp(-F.pow(x - F.col("mu"), 2) / (F.lit(2.0) * F.pow(F.col("sigma"), 2))) / (
-        F.col("sigma") * F.lit(math.sqrt(2 * math.pi))
-    )
+    z = F.try_divide(x - F.col("mu"), F.col("sigma"))
+    dens = F.try_divide(F.exp(-z * z / 2), F.col("sigma") * F.lit(math.sqrt(2 * math.pi)))
     return g.select("column_name", "k", x.alias("x"), dens.alias("density"), "mu", "sigma")
 
 

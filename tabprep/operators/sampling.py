@@ -78,6 +78,13 @@ def _bucketed(df: DataFrame, seed: int, key: Sequence[str | Column], buckets: in
     return d.withColumn("_b", F.least(F.floor(F.col("_u") * F.lit(buckets)).cast("int"), F.lit(buckets - 1)))
 
 
+def _join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on keys where NULL is a group of its own."""
+    renamed = groups.select(*[F.col(c).alias(f"_g_{c}" if c in keys else c) for c in groups.columns])
+    same = [F.col(k).eqNullSafe(F.col(f"_g_{k}")) for k in keys]
+    return rows.join(renamed, same, how).drop(*[f"_g_{k}" for k in keys])
+
+
 def _bucket_offsets(d: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per (group, bucket): rows before the bucket (``_off``), rows in it (``_bc``) and the group size."""
     totals = d.groupBy(*groups, "_b").agg(F.count(F.lit(1)).alias("_bc"))
@@ -105,7 +112,7 @@ def uniform_rank(
     d = d.withColumn("_r", F.row_number().over(inner) - F.lit(1))
     # the rows are already partitioned by (group, bucket) for the window, so joining the
     # offsets (at most groups x buckets rows) on the same keys needs no second shuffle of the rows
-    d = d.join(offsets, [*groups, "_b"])
+    d = _join_groups(d, offsets, [*groups, "_b"])
     return d.withColumn("_rank", F.col("_off") + F.col("_r")).drop("_b", "_r", "_off", "_key")
 
 
@@ -133,7 +140,7 @@ def _cut(
     if not groups:
         # a single group: join the one cut row on a constant key
         d, cut = d.withColumn("_all", F.lit(0)), cut.withColumn("_all", F.lit(0))
-    d = d.join(F.broadcast(cut), list(groups) or ["_all"], "left")
+    d = _join_groups(d, F.broadcast(cut), list(groups) or ["_all"], "left")
     before = F.col("_bcut").isNull() | (F.col("_b") < F.col("_bcut"))
     decided = d.where(F.col("_bcut").isNull() | (F.col("_b") != F.col("_bcut"))).withColumn("_in", before)
     inner = Window.partitionBy(*groups, "_b").orderBy("_u", "_key")

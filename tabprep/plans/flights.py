@@ -160,13 +160,16 @@ def flights_sample_n_query(spark: SparkSession, root: str, n: int = 100_000, see
     return sampling.take_n(f, n, seed, ["flight_id"]).select(*f.columns)
 
 
-def sample_export(spark: SparkSession, src: str, dest: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+def sample_export(
+    spark: SparkSession, src: str, dest: str, fraction: float = 0.01, seed: int = 42, key: tuple[str, ...] = ("flight_id",)
+) -> DataFrame:
     """Read headered CSV with inferred types, keep a seeded Bernoulli sample, write it as CSV.
 
-    Returns the sample read back from ``dest``.
+    The seed and ``key`` decide on each row, however the files are split. Returns the sample read
+    back from ``dest``.
     """
     df = files.scan_csv(spark, src, infer=True)
-    sample = sampling.sample_fraction(df, fraction, seed)
+    sample = sampling.sample_fraction(df, fraction, seed, key)
     files.write_csv(sample, dest, header=True, mode="overwrite")
     return files.scan_csv_typed(spark, dest, df.schema, header=True)
 

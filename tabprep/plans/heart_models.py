@@ -9,6 +9,7 @@ training rows before iterative fitting.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -239,10 +240,41 @@ def _param_maps(family: str, est, grid: list[dict], n_train: int):
     return maps
 
 
-def tune(family: str, grid: list[dict], train: DataFrame, k: int = 5, metric: str = "accuracy", seed: int = SEED):
-    """k-fold search stratified by class; returns (mean scores per setting, best index, refit model)."""
+def _forest_scores(grid: list[dict], folded: DataFrame, n_train: int, k: int) -> list[float]:
+    """Mean fold accuracy of forest settings.
+
+    Votes of forests with different seeds add up, so a setting with more trees reuses the trees of
+    those with fewer: per depth and fold, only as many trees are grown as the largest setting has.
+    """
+    step = math.gcd(*(g["n_trees"] for g in grid))
+
+    def one(job: tuple) -> dict[int, float]:
+        fold, depth = job
+        fit_rows, scored = folded.where(F.col("fold") != fold), folded.where(F.col("fold") == fold).select("label", "features")
+        settings = {i: g["n_trees"] // step for i, g in enumerate(grid) if g["max_depth"] == depth}
+        lead, leads = F.lit(0.0), []
+        for part in range(max(settings.values())):
+            forest = models.make_estimator("random_forest", {"n_trees": step, "max_depth": depth}, n_train, seed=7 + part).fit(fit_rows)
+            scored = forest.setRawPredictionCol(f"votes_{part}").setPredictionCol("").setProbabilityCol("").transform(scored)
+            votes = vector_to_array(f"votes_{part}")
+            lead = lead + votes[1] - votes[0]
+            leads.append(lead)
+        right = [F.avg(((leads[parts - 1] > 0) == (F.col("label") == 1)).cast("double")) for parts in settings.values()]
+        return dict(zip(settings, scored.agg(*right).first()))
+
+    jobs = [(fold, depth) for depth in dict.fromkeys(g["max_depth"] for g in grid) for fold in range(k)]
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        found = list(pool.map(one, jobs))
+    return [sum(f[i] for f in found if i in f) / k for i in range(len(grid))]
+
+
+def search(family: str, grid: list[dict], train: DataFrame, k: int = 5, metric: str = "accuracy", seed: int = SEED):
+    """k-fold search stratified by class; returns (mean scores per setting, best index, folded rows, their number)."""
     folded = cut_lineage(sampling.assign_folds(train, k, seed + 7, KEY, groups=["target"]))
     n = folded.count()
+    if family == "random_forest" and metric == "accuracy" and all("n_trees" in g and "max_depth" in g for g in grid):
+        scores = _forest_scores(grid, folded, int(n * (k - 1) / k), k)
+        return scores, models.best_setting(list(zip(grid, scores))), folded, n
     est = models.make_estimator(family, grid[0], n)
     maps = _param_maps(family, est, grid, int(n * (k - 1) / k))
     if metric == "accuracy":
@@ -252,11 +284,14 @@ def tune(family: str, grid: list[dict], train: DataFrame, k: int = 5, metric: st
 
         ev = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC")
     cv = CrossValidator(estimator=est, estimatorParamMaps=maps, evaluator=ev, numFolds=k, foldCol="fold", parallelism=8)
-    model = cv.fit(folded)
-    scores = list(model.avgMetrics)
-    best = models.best_setting([(g, s) for g, s in zip(grid, scores)])
-    refit = models.make_estimator(family, grid[best], n).fit(folded)
-    return scores, best, refit
+    scores = list(cv.fit(folded).avgMetrics)
+    return scores, models.best_setting(list(zip(grid, scores))), folded, n
+
+
+def tune(family: str, grid: list[dict], train: DataFrame, k: int = 5, metric: str = "accuracy", seed: int = SEED):
+    """Search the grid, then fit the best setting on all rows; returns (mean scores, best index, model)."""
+    scores, best, folded, n = search(family, grid, train, k, metric, seed)
+    return scores, best, models.make_estimator(family, grid[best], n).fit(folded)
 
 
 GRID_SEARCH_GRID = [{"n_trees": t, "max_depth": d} for t in (50, 100, 200) for d in (5, 10, 20)]
@@ -308,12 +343,13 @@ def heart_compare_classifiers_query(spark: SparkSession, root: str, grids=None)
 
 
 def heart_select_best_model_query(spark: SparkSession, root: str) -> DataFrame:
-    """Candidates are the default setting of each family scored on the held-out rows, in listed order."""
-    train, test, _ = prepared_split(spark, root)
+    """Candidates are one setting of each family, scored by cross-validation on the training rows."""
+    train, _, _ = prepared_split(spark, root)
     rows = []
     for pos, family in enumerate(["logistic_regression", "decision_tree", "random_forest", "linear_svm"]):
-        _, s = models.fit_score(family, {}, train, test)
-        rows.append((family, pos, evaluate.accuracy_value(s, "label", "prediction")))
+        setting = {"n_trees": 100, "max_depth": 10} if family == "random_forest" else {}
+        scores, _, _, _ = search(family, [setting], train)
+        rows.append((family, pos, float(scores[0])))
     cands = spark.createDataFrame(rows, "candidate string, position int, score double")
     return evaluate.select_best(cands)
 

@@ -65,9 +65,11 @@ def orders_keyed_load_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orders_by_customer_query(spark: SparkSession, root: str, customer_id: str = "C001") -> DataFrame:
-    """Every current order of one customer, ascending by order id, from the customer layout."""
-    by_customer, _ = keyed_load(shop_orders(spark, root), work_dir(spark, "orders"))
-    table = spark.read.parquet(by_customer)
+    """Every current order of one customer, ascending by order id.
+
+    The customer is part of the key, so only this customer's puts are read and reduced.
+    """
+    table = current_orders(shop_orders(spark, root).where(F.col("customer_id") == customer_id))
     return relational.key_lookup(table, "customer_id", customer_id, "order_id").select(*TABLE_COLUMNS)
 
 

@@ -22,7 +22,7 @@ def _with_file_name(df: DataFrame, keep: bool) -> DataFrame:
 
 def scan_csv(spark: SparkSession, path: str | list[str], infer: bool = True, header: bool = True) -> DataFrame:
     """Headered CSV from a file, folder, glob or object-store URI; types inferred or all text."""
-    return spark.read.csv(path, header=header, inferSchema=infer, mode="FAILFAST")
+    return spark.read.csv(path, header=header, inferSchema=infer, escape='"', mode="FAILFAST")
 
 
 def scan_csv_typed(
@@ -42,6 +42,7 @@ def scan_csv_typed(
         spark.read.schema(schema)
         .option("header", header)
         .option("nullValue", null_value)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("nanValue", nan_value)
@@ -131,6 +132,23 @@ def _positioned(df: DataFrame) -> DataFrame:
     )
 
 
+def _csv_by_header(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Headered CSV files whose columns may come in another order in each file, matched by name.
+
+    Columns that a file lacks are NULL there. Every file has as many columns as the schema.
+    """
+    names = [f"_c{k}" for k in range(len(schema.fields))]
+    text = StructType([StructField(n, StringType()) for n in names])
+    raw = spark.read.schema(text).option("escape", '"').option("mode", "FAILFAST").csv(path)
+    rows = _positioned(raw).select("file_name", "_block", "_row", F.array(*names).alias("_cells"))
+    first = F.min_by(F.struct("_cells", "_block", "_row"), F.struct("_block", "_row"))
+    headers = rows.groupBy("file_name").agg(first.alias("_header"))
+    joined = rows.join(headers, "file_name").where("_block <> _header._block or _row <> _header._row")
+    cell = lambda name: F.try_element_at("_cells", F.array_position("_header._cells", F.lit(name)).cast("int"))
+    values = [F.when(F.array_contains("_header._cells", f.name), cell(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields]
+    return joined.select("file_name", *values, "_block", "_row")
+
+
 def ingest_folder(
     spark: SparkSession, folder: str, schema: StructType, row_tag: str = "row", with_position: bool = False
 ) -> DataFrame:
@@ -143,8 +161,7 @@ def ingest_folder(
     parts = []
     base = folder.rstrip("/")
     if _glob_exists(spark, base, "*.csv"):
-        csv = spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(f"{base}/*.csv")
-        parts.append(_positioned(csv).withColumn("format_rank", F.lit(0)))
+        parts.append(_csv_by_header(spark, f"{base}/*.csv", schema).withColumn("format_rank", F.lit(0)))
     if _glob_exists(spark, base, "*.json"):
         js = scan_json(spark, f"{base}/*.json", schema, file_name=True, with_position=True)
         parts.append(js.withColumn("format_rank", F.lit(1)))
@@ -182,6 +199,7 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "error"
         df.write.mode(mode)
         .option("header", header)
         .option("nullValue", null_value)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")

@@ -355,3 +355,21 @@ def test_band_join_agrees_with_inlined_bands(spark):
     inlined = sorted(map(tuple, enrich.band_lookup(df, "age", bands, 1).collect()), key=lambda r: r[0])
     joined = sorted(map(tuple, enrich.band_join(df, "age", bands, 1).select("i", "age", "band_id", "rate").collect()), key=lambda r: r[0])
     assert inlined == joined
+
+
+def test_rows_without_a_label_are_split_like_a_class(spark):
+    from tabprep.operators import sampling
+
+    df = spark.createDataFrame([(k, None if k < 40 else 1) for k in range(100)], "id long, label int")
+    folds = sampling.assign_folds(df, 5, 1, ["id"], groups=["label"])
+    assert folds.count() == 100
+    assert {r["count"] for r in folds.where("label is null").groupBy("fold").count().collect()} == {8}
+
+
+def test_rates_and_density_without_spread(spark):
+    from tabprep.operators import evaluate, profile
+
+    one_class = spark.createDataFrame([(1, 0.2), (1, 0.7)], "label int, score double")
+    assert {r.fpr for r in evaluate.roc_curve(one_class, "label", "score").where("threshold is not null").collect()} == {None}
+    constant = spark.createDataFrame([(3.0,), (3.0,)], "x double")
+    assert {r.density for r in profile.normal_fit(constant, ["x"], 3).collect()} == {None}

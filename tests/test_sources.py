@@ -76,3 +76,25 @@ def test_key_lookups_return_all_matches_in_order(spark):
     df = spark.createDataFrame([("C1", "o3", 3), ("C1", "o1", 1), ("C2", "o2", 2), ("C1", "o2", 2)], "c string, o string, d int")
     assert [r.o for r in relational.key_lookup(df, "c", "C1", "o").collect()] == ["o1", "o2", "o3"]
     assert [r.o for r in relational.key_range_lookup(df, "c", "C1", "d", 2, 3).collect()] == ["o2", "o3"]
+
+
+def test_csv_with_doubled_quotes_and_reordered_columns(spark, tmp_path):
+    from tabprep.plans.cars import LISTING_SCHEMA
+
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    (folder / "a.csv").write_text('car_model,year_of_manufacture,price,fuel\n"say ""a"", b",2001,1.5,Petrol\n')
+    (folder / "b.csv").write_text("fuel,price,car_model,year_of_manufacture\nDiesel,,x,1999\n")
+    rows = files.ingest_folder(spark, str(folder), LISTING_SCHEMA).orderBy("file_name").collect()
+    assert [(r.car_model, r.year_of_manufacture, r.price, r.fuel) for r in rows] == [('say "a", b', 2001, 1.5, "Petrol"), ("x", 1999, None, "Diesel")]
+    assert files.scan_csv(spark, f"{folder}/a.csv").first().car_model == 'say "a", b'
+
+
+def test_sampled_rows_do_not_depend_on_file_splits(spark, tmp_path):
+    from tabprep.plans import flights
+
+    source = spark.range(4000).withColumnRenamed("id", "flight_id")
+    files.write_csv(source.repartition(2), str(tmp_path / "few"))
+    files.write_csv(source.repartition(9), str(tmp_path / "many"))
+    few, many = (flights.sample_export(spark, str(tmp_path / n), str(tmp_path / f"{n}-out"), 0.1) for n in ("few", "many"))
+    assert {r[0] for r in few.collect()} == {r[0] for r in many.collect()} and few.count() > 300
