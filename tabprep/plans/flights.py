@@ -38,6 +38,45 @@ def flight_delay_profile_query(spark: SparkSession, root: str) -> DataFrame:
     return profile.describe(flights(spark, root), DELAYS, with_skew=True)
 
 
+CAUSES = ["carrier", "weather", "nas", "security", "late_aircraft"]
+LATE_MINUTES = 15
+
+CARRIER_MONTH_DELAYS_SQL = f"""
+WITH f AS (SELECT DISTINCT * EXCLUDE (flight_id) FROM flights)
+SELECT carrier, CAST(date_trunc('month', fl_date) AS DATE) AS month, count(*) AS n_flights,
+       count(*) FILTER (WHERE cancelled = 1) AS n_cancelled, count(arr_delay) AS n_arrived,
+       count(*) FILTER (WHERE arr_delay >= {LATE_MINUTES}) AS n_late,
+       CASE WHEN count(arr_delay) > 0 THEN count(*) FILTER (WHERE arr_delay >= {LATE_MINUTES}) / count(arr_delay) END AS late_share,
+       {', '.join(f'coalesce(sum({c}_delay), 0.0) AS {c}_minutes' for c in CAUSES)}
+FROM f GROUP BY ALL
+"""
+
+
+def carrier_month_delays(flown: DataFrame) -> DataFrame:
+    """Flights, cancellations, late arrivals and delay minutes by cause per carrier and month.
+
+    A flight reported again under a new ``flight_id`` counts once.
+    """
+    late = F.count_if(F.col("arr_delay") >= LATE_MINUTES)
+    return (
+        flown.drop("flight_id")
+        .distinct()
+        .groupBy("carrier", F.trunc("fl_date", "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("n_flights"),
+            F.count_if(F.col("cancelled") == 1).alias("n_cancelled"),
+            F.count("arr_delay").alias("n_arrived"),
+            late.alias("n_late"),
+            F.try_divide(late.cast("double"), F.count("arr_delay")).alias("late_share"),
+            *[F.coalesce(F.sum(f"{c}_delay"), F.lit(0.0)).alias(f"{c}_minutes") for c in CAUSES],
+        )
+    )
+
+
+def carrier_month_delays_query(spark: SparkSession, root: str) -> DataFrame:
+    return carrier_month_delays(flights(spark, root))
+
+
 DELAY_QUANTILES_SQL = f"""
 WITH l AS ({_long(DELAYS)}),
 p AS (SELECT unnest([{', '.join(str(p) for p in PROBS)}]) AS p),

@@ -7,12 +7,14 @@ results for DuckDB over the same tables, used by the test suite.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.functions.numeric import safe_ratio, truncate_to_int
 from tabprep.functions.text import DECIMAL_PATTERN, WHITESPACE_CLASS, parse_decimal
-from tabprep.operators import clean, enrich, profile, stats
+from tabprep.operators import clean, enrich, markup, profile, stats
 from tabprep.sources.tables import load_table
 
 MEASURES = ["trestbps", "chol", "thaldur", "thalach"]
@@ -279,6 +281,42 @@ def smoke_impute_from_lookup_query(spark: SparkSession, root: str) -> DataFrame:
 # ---- cleaning recipes -----------------------------------------------------------
 
 
+def _age_bands(rates: list, section: str) -> list[dict]:
+    """Bands of one section of a release: the label's first number to its second, or without an end."""
+    found = []
+    for r in rates:
+        ends = [int(n) for n in re.findall("[0-9]+", r["label"] or "")]
+        if r["section"] == section and ends and r["pct"] is not None:
+            found.append({"lo": ends[0], "hi": ends[1] if len(ends) > 1 else None, "rate": r["pct"] / 100})
+    return found
+
+
+def smoke_from_pages(records: DataFrame, pages: DataFrame) -> DataFrame:
+    """Stored smoking status and two estimates of a missing one, by the rates of the newest page.
+
+    The first estimate is the rate of the age's band in the table, or 0. The second is that of the
+    list, scaled for men by the rate of men over that of women. Only the one page's rates are collected.
+    """
+    newest = pages.orderBy(F.desc("fetched_at"), F.desc("page_id")).limit(1)
+    rates = markup.smoke_rates(newest).orderBy("section", "row_no").collect()
+    by_sex = {r["label"]: r["pct"] for r in rates if r["section"] == "sex_list"}
+    men, women = by_sex.get("Adult men"), by_sex.get("Adult women")
+    ratio = F.lit(men / women if men is not None and women else None).cast("double")
+    age, sex, smoke = age_number(), F.col("sex"), F.col("smoke")
+    listed = enrich.band_value(age, _age_bands(rates, "age_list"), "rate")
+    table = enrich.band_value(age, _age_bands(rates, "age_table"), "rate")
+    return records.select(
+        "record_id",
+        "smoke",
+        enrich.observed_or_estimate(smoke, table, default=0.0).alias("smoke_source1"),
+        enrich.observed_or_estimate(smoke, F.when(sex == 0, listed).when(sex == 1, listed * ratio)).alias("smoke_source2"),
+    )
+
+
+def heart_smoke_from_pages_query(spark: SparkSession, root: str) -> DataFrame:
+    return smoke_from_pages(heart_records(spark, root), load_table(spark, root, "rate_pages"))
+
+
 def _fill(c: str, value, dtype: str = "double"):
     return F.coalesce(F.col(c), F.lit(value).cast(dtype))
 

@@ -14,13 +14,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.feature import Imputer, SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabprep.functions.text import parse_decimal
 from tabprep.operators import evaluate, features, models, sampling, stats
 from tabprep.plans import heart
 from tabprep.sources import catalog, files
@@ -101,6 +102,24 @@ def heart_records_load_query(spark: SparkSession, root: str) -> DataFrame:
 HEART_RECORDS_LOAD_SQL = "SELECT * FROM heart_records"
 
 
+EXPORT_MEASURES = ["ekgmo", "ekgday", "ekgyr", "restecg", "thalrest", "met"]
+
+
+def exported_records(exports: DataFrame) -> DataFrame:
+    """Typed records of the clinics' CSV exports; notes stay text as delivered."""
+    text = files.csv_text_records(exports, "content", ["record_id", *EXPORT_MEASURES, "note"])
+    return text.select(
+        F.col("record_id").try_cast("bigint").alias("record_id"), *[parse_decimal(F.col(c)).alias(c) for c in EXPORT_MEASURES], "note"
+    )
+
+
+def heart_exports_load_query(spark: SparkSession, root: str) -> DataFrame:
+    """Create the export table when absent and append the records of every file."""
+    base = work_dir(spark, "heart-exports")
+    name = "heart_exports_" + base.rsplit("-", 1)[-1]
+    return catalog.append_table(exported_records(load_table(spark, root, "heart_exports")), name, f"{base}/{name}")
+
+
 def heart_clean_basic_to_table_query(spark: SparkSession, root: str) -> DataFrame:
     """First cleaning recipe, written to a relational table that it replaces."""
     cleaned = heart.clean_basic(heart.heart_records(spark, root))
@@ -159,10 +178,13 @@ def prepared_split(spark: SparkSession, root: str, test_size: float = 0.1, seed:
     ``features`` vector and are materialized in the shared checkpoint folder.
     """
     cleaned = heart.clean_nullify(heart.heart_records(spark, root), load_table(spark, root, "rate_bands"))
-    split = cut_lineage(stratified_split(cleaned, test_size, seed))
+    return prepare(cut_lineage(stratified_split(cleaned, test_size, seed)), heart.numeric_feature_columns(cleaned), with_site)
+
+
+def prepare(split: DataFrame, numeric: list[str], with_site: bool = True):
+    """Preprocess rows that carry their ``split``; returns what ``prepared_split`` does."""
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
-    numeric = heart.numeric_feature_columns(cleaned)
     fitted = features.preprocess_fit(train, numeric, ["site"] if with_site else [])
     keep = ["record_id", "_copy", "target"]
     ptrain = features.preprocess_apply(train, fitted, keep)
@@ -280,8 +302,6 @@ def search(family: str, grid: list[dict], train: DataFrame, k: int = 5, metric:
     if metric == "accuracy":
         ev = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="accuracy")
     else:
-        from pyspark.ml.evaluation import BinaryClassificationEvaluator
-
         ev = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC")
     cv = CrossValidator(estimator=est, estimatorParamMaps=maps, evaluator=ev, numFolds=k, foldCol="fold", parallelism=8)
     scores = list(cv.fit(folded).avgMetrics)
@@ -306,6 +326,27 @@ def heart_grid_search_query(spark: SparkSession, root: str, family: str = "rando
     return spark.createDataFrame(rows, "params string, mean_cv_score double, is_best boolean, test_accuracy double")
 
 
+PENALTIES = [(reg, l1) for reg in (0.01, 0.1, 1.0) for l1 in (0.0, 0.5, 1.0)]
+
+
+def heart_elastic_net_grid_query(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Search penalty strength and L1 share of a logistic regression by k-fold AUC; test the best setting."""
+    records = heart.heart_records(spark, root)
+    cleaned = heart.clean_clamp(records, load_table(spark, root, "rate_bands"))
+    split = stratified_split(records).select(*KEY, "split")
+    rows = cut_lineage(sampling.number_copies(cleaned).join(split, KEY))
+    train, test, _ = prepare(rows, heart.numeric_feature_columns(cleaned))
+    folded = cut_lineage(sampling.assign_folds(train, k, SEED + 7, KEY, groups=["target"]))
+    est = LogisticRegression(standardization=False)
+    maps = [{est.regParam: reg, est.elasticNetParam: l1} for reg, l1 in PENALTIES]
+    auc = BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=0)
+    found = CrossValidator(estimator=est, estimatorParamMaps=maps, evaluator=auc, numFolds=k, foldCol="fold", parallelism=8).fit(folded)
+    best = models.best_setting(list(zip(PENALTIES, found.avgMetrics)))
+    test_auc = auc.evaluate(est.fit(train, maps[best]).transform(test))
+    out = [(*p, float(s), i == best, test_auc if i == best else None) for i, (p, s) in enumerate(zip(PENALTIES, found.avgMetrics))]
+    return spark.createDataFrame(out, "reg_param double, elastic_net double, mean_cv_auc double, is_best boolean, test_auc double")
+
+
 def heart_cross_val_scores_query(spark: SparkSession, root: str, k: int = 5, C: float = 1.0) -> DataFrame:
     """Accuracy of logistic regression on each of k stratified folds of the training rows, and the mean."""
     train, _, _ = prepared_split(spark, root)

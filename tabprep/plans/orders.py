@@ -105,6 +105,29 @@ ORDERS_BY_CATEGORY_DATES_SQL = (
 )
 
 
+CATEGORY_MONTH_SALES_SQL = f"""
+SELECT lower(product_category) AS category, CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS n_orders,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units, CAST(coalesce(sum(total_amount), 0) AS DECIMAL(22,2)) AS revenue
+FROM ({ORDERS_KEYED_LOAD_SQL}) GROUP BY ALL
+"""
+
+
+def category_month_sales(orders: DataFrame) -> DataFrame:
+    """Orders, units and revenue per lower-cased category and month; missing ones form their own groups."""
+    return orders.groupBy(
+        F.lower("product_category").alias("category"), F.trunc("order_date", "month").alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
+        F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(22,2)").alias("revenue"),
+    )
+
+
+def category_month_sales_query(spark: SparkSession, root: str) -> DataFrame:
+    """Sales of the current orders, so that a corrected or repeated put counts once."""
+    return category_month_sales(current_orders(shop_orders(spark, root)))
+
+
 # NULL marker of the CSV round trip: Spark reads an empty quoted field as NULL, so
 # NULL is written as \N to keep empty text and NULL apart.
 CSV_NULL = "\\N"

@@ -7,7 +7,7 @@ scan's hidden ``_metadata`` column when asked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -216,3 +216,27 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def write_text(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Text sink for a single string column, one line per row."""
     df.write.mode(mode).text(path)
+
+
+def csv_text_records(files: DataFrame, content: str, columns: list[str]) -> DataFrame:
+    """Records of whole CSV files held in the text column ``content``, as text columns by header name.
+
+    A name is the header's text before the first '('. Each file has its own column order; a column
+    that it lacks is NULL, as are empty fields. A record takes one line.
+    """
+    lines = F.split(F.col(content), "\\r?\\n")
+    widest = files.agg(F.max(F.size(F.split(lines[0], ",")))).first()[0] or 1
+    schema = ", ".join(f"c{i} string" for i in range(widest))
+    options = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+    def fields(line: Column) -> Column:
+        return F.from_csv(line, schema, options)
+
+    def in_order(row: str) -> Column:
+        return F.array(*[F.col(row)[f"c{i}"] for i in range(widest)])
+
+    parsed = files.select(fields(lines[0]).alias("header"), F.explode(F.slice(lines, 2, 1 << 30)).alias("line"))
+    parsed = parsed.where(F.col("line") != "").select("header", fields(F.col("line")).alias("record"))
+    names = F.transform(in_order("header"), lambda name: F.substring_index(name, "(", 1))
+    rows = parsed.select(names.alias("names"), in_order("record").alias("values"))
+    return rows.select(*[F.get("values", (F.array_position("names", c) - 1).cast("int")).alias(c) for c in columns])
