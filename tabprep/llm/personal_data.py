@@ -23,8 +23,10 @@ from tabprep.sources.tables import load_table
 KINDS = ("email", "ip", "card", "phone")
 #: Pieces (digit runs, letter runs, single characters) in the longest span the field proposes.
 LONGEST = 28
-#: Characters around a digit or at-sign that the field looks at.
+#: Characters around a digit, at-sign or spelled-out separator that the field looks at.
 AROUND = 40
+#: Characters in the longest name before the at-sign of an address.
+LONGEST_NAME = 64
 #: Texts that the field is trained on, picked by a hash of the text.
 TRAINING_DOCS = 1500
 #: Passes over the training windows, step size, and pull of the weights towards 0.
@@ -38,9 +40,10 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _ANCHOR = re.compile(r"[0-9@](?:.{0,40}[0-9@])*")
 _LOOKS = re.compile("[0-9@]")
 _PIECE = re.compile(r"[0-9]+|[A-Za-z]+|[^0-9A-Za-z]")
-_AT = re.compile(r"@| at |[(\[] ?at ?[)\]]", re.IGNORECASE)
-_DOT = re.compile(r"\.| dot |[(\[] ?dot ?[)\]]", re.IGNORECASE)
-_SPELLED = re.compile(r"[ (\[](?:dot|DOT)[ )\]]")
+_AT = re.compile(r"@| at | ?[(\[] ?at ?[)\]] ?", re.IGNORECASE)
+_DOT = re.compile(r"\.| dot | ?[(\[] ?dot ?[)\]] ?", re.IGNORECASE)
+#: Separators of spelled-out addresses. A plain word before " at example.com" is no name: "look at example.com" is prose.
+_SPELLED = re.compile(r"(?:[(\[] ?(?:at|dot) ?[)\]] ?| dot |[._][a-z]++ at (?=[a-z0-9-]++\.[a-z]))[a-z0-9.-]*+", re.IGNORECASE)
 _NUMERIC = frozenset("0123456789 ().-+/")
 
 Span = tuple[str, int, int]
@@ -81,25 +84,21 @@ def pattern_spans(text: str) -> list[Span]:
     return found
 
 
-def _spells_dot(text: str) -> bool:
-    return any(mark in text for mark in (" dot ", "(dot", "[dot", " DOT ", "(DOT", "[DOT"))
-
-
 def _may_hold(text: str) -> bool:
     """Whether a text can hold personal data at all; most cannot."""
-    return bool(_LOOKS.search(text)) or _spells_dot(text)
+    return bool(_LOOKS.search(text) or _SPELLED.search(text))
 
 
 def _windows(text: str) -> list[tuple[int, int]]:
-    """Parts of the text around digits, at-signs and spelled-out dots; apart from each other."""
+    """Parts of the text around digits, at-signs and spelled-out addresses; apart from each other."""
     merged: list[tuple[int, int]] = []
     anchors = [m.span() for m in _ANCHOR.finditer(text)]
-    if _spells_dot(text):
-        anchors = sorted(anchors + [m.span() for m in _SPELLED.finditer(text)])
-    for start, end in anchors:
+    anchors += [(m.start() - LONGEST_NAME, m.end()) for m in _SPELLED.finditer(text)]
+    for start, end in sorted(anchors):
         start, end = max(0, start - AROUND), min(len(text), end + AROUND)
         if merged and start <= merged[-1][1]:
-            start, end = merged.pop()[0], max(end, merged[-1][1] if merged else 0, end)
+            first, last = merged.pop()
+            start, end = first, max(last, end)
         merged.append((start, end))
     return merged
 
@@ -143,7 +142,7 @@ def candidates(text: str) -> list[tuple[Span, list[str]]]:
                 name, host = _DOT.sub(".", span[: at.start()]), _DOT.sub(".", span[at.end() :])
                 if " " in name or not _DOMAIN.fullmatch(host):
                     continue
-                shape = [f"at {at[0].lower()}", f"dot {dot[0].lower()}", f"name {bool(re.search('[0-9._]', name))}"]
+                shape = [f"at {at[0].lower().replace(' ', '')}", f"dot {dot[0].lower().replace(' ', '')}", f"name {bool(re.search('[0-9._]', name))}"]
                 shape.append(f"end {len(host.rpartition('.')[2]) in (2, 3, 4)}")
                 kinds = ("email",)
             else:

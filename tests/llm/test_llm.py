@@ -191,6 +191,17 @@ def test_field_finds_other_forms_and_leaves_prose_alone():
     assert found("on 2024-01-31 at 12:30 we sold 1200 units, see section 3.2.1 and look at the dot") == []
 
 
+def test_spelled_out_addresses_are_found_without_any_digit():
+    weights = personal_data.fit_spans(made_up_contacts(300))
+    around = "we read and write a lot of plain prose here, and then some more "
+    for address in ("john(at)example.com", "john [at] example.com", "john (AT) mail (Dot) example Dot com", "john.doe at example.com", f"{'n' * 60}(at)example.com"):
+        text = f"{around}{address} {around}"
+        assert personal_data._may_hold(text)
+        assert [(k, text[a:b]) for k, a, b, _ in personal_data.find_spans(text, weights)] == [("email", address)]
+    for text in ("look at example.com for more", "we met at home.The dog ran", "he was at St.Petersburg then"):
+        assert personal_data.find_spans(text, weights) == []
+
+
 def test_redaction_of_odd_documents(spark):
     docs = odd_docs(spark, [(9, "mail a.b@c.example and 10.0.0.1!", "en", "s", 1, "a")])
     clean = personal_data.redact(docs, personal_data.fit_personal_data(docs))
