@@ -37,14 +37,18 @@ OTHER_NAMES = (
     "sharing social related recommended breadcrumb breadcrumbs pagination pager copyright widget toolbar skip tags dialog"
 ).split()
 
-_SKIPPED = "script|style|noscript|template|textarea|select|button|svg|iframe|object|title|math"
+_SKIPPED = "script|style|noscript|template|textarea|select|button|svg|iframe|title"
+_ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*+"
+#: Comments, self-closed drawings and formulas, skipped elements (1), formulas (2), other tags (3 to 5).
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|$)|<({_SKIPPED})\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>",
+    rf"<!--.*?(?:-->|$)|<(?:svg|math)\b{_ATTRIBUTES}(?<=/)>|<({_SKIPPED})\b[^>]*>.*?(?:</\1\s*>|$)"
+    rf"|<math\b{_ATTRIBUTES}>((?:[^<]|<(?!/?math\b))*+)</math\s*>|<(/?)([a-zA-Z][a-zA-Z0-9]*)({_ATTRIBUTES})>|<[!?/][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
+_MARKUP = re.compile(rf"<!--.*?-->|</?[a-zA-Z]{_ATTRIBUTES}>", re.DOTALL)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br".split())
+_INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark math nobr object param embed q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_BLOCKS = _INLINE | {"p"}
 
@@ -85,7 +89,8 @@ def leaf_blocks(html: str) -> list[Block]:
     for token in _TOKEN.finditer(html):
         add(html[at : token.start()])
         at = token.end()
-        tag = (token[3] or "").lower()
+        add(_MARKUP.sub("", token[2] or ""))
+        tag = (token[4] or "").lower()
         if not tag:
             continue
         if tag == "br":
@@ -93,7 +98,7 @@ def leaf_blocks(html: str) -> list[Block]:
             continue
         if tag not in _INLINE:
             flush()
-        if token[2]:
+        if token[3]:
             depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
             if depth:
                 del stack[depth:]
@@ -106,8 +111,8 @@ def leaf_blocks(html: str) -> list[Block]:
         names = stack[-1][1]
         if tag not in _INLINE and tag not in ("html", "p"):
             own = [tag] if tag in MAIN_NAMES or tag in OTHER_NAMES else []
-            if token[4] and tag != "body":
-                for m in _NAMES.finditer(token[4]):
+            if token[5] and tag != "body":
+                for m in _NAMES.finditer(token[5]):
                     own += [w.lower() for w in _WORD.findall(m[1] or m[2] or m[3] or "")]
             if tag == "body":
                 own = []

@@ -307,6 +307,14 @@ def test_main_text_of_named_and_semantic_layouts(spark):
     assert main_text.extract_main_text(pages.limit(0), main_text.fit_main_text(pages.limit(0))).count() == 0
 
 
+def test_formulas_and_objects_stay_in_the_article():
+    formula = '<math alttext="a > b"><mi>x</mi><mo>=</mo><mrow><mn>1</mn></mrow></math>'
+    html = f"""<article><p>We know <svg class="icon" viewBox="0 0 1 1"/>that {formula} holds<math/>, see
+<object data="f.pdf"><param name="a" value="b"/>the drawing</object> here.</p><svg><text>no</text></svg><p>The end.</p></article>"""
+    assert [b.text for b in main_text.leaf_blocks(html)] == ["We know that x=1 holds, see the drawing here.", "The end."]
+    assert [b.text for b in main_text.leaf_blocks("<p>a <math><mi>x</mi><p>b")] == ["a", "x", "b"]
+
+
 # ------------------------------------------------------------------ licences, fingerprints, vectors
 
 
