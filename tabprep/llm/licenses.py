@@ -1,10 +1,10 @@
 """License notices in texts: MinHash bands over overlapping windows, then exact containment.
 
 A text is cut into blocks as long as a notice, and every two neighbouring blocks form a window, so
-that each occurrence lies whole in one window. A window retrieves a notice when one of their
-MinHash values agrees. A copy of a notice makes up at least half of its window, so the chance that
-none of the 24 bands agrees is at most 6e-8. The exact share of the notice's word shingles in the
-window then decides.
+that each occurrence lies whole in one window. A window retrieves a notice when it holds enough of
+the shingles that give the notice's MinHash values: as many as a copy with the least share must
+have. Ranges of the notice's own length then slide over the window, and the exact share of the
+notice's word shingles in a range decides.
 """
 
 from __future__ import annotations
@@ -50,19 +50,71 @@ def _shingles(words: Words) -> np.ndarray:
     return mix(sum(hashes[k : k + rows] * f for k, f in enumerate(keys(SHINGLE, 62) | np.uint64(1))))
 
 
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The place of each value in the sorted array ``known``, or -1."""
+    at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+    return np.where(known[at] == values, at, -1)
+
+
+def _distinct(place: np.ndarray, length: int) -> np.ndarray:
+    """How many different elements (not -1) every range of ``length`` holds, by its start."""
+    at = np.flatnonzero(place >= 0)
+    order = np.argsort(place[at], kind="stable")
+    same = np.flatnonzero(np.diff(place[at][order]) == 0)
+    last = np.full(len(at), -1)
+    last[order[same + 1]] = at[order[same]]
+    size = len(place) + 1
+    opened = np.bincount(np.maximum(np.maximum(last + 1, at - length + 1), 0), minlength=size)
+    return np.cumsum(opened - np.bincount(at + 1, minlength=size))[:-1]
+
+
+def _occurrences(place: np.ndarray, size: int, least: float) -> Iterator[tuple[int, int, int]]:
+    """(first, last, different elements) of each copy of a notice in a window.
+
+    ``place`` holds the position in the notice of every shingle, or -1. Ranges of the notice's own
+    length come first; longer ones then find copies with words put in between. A range starts where
+    most of its shingles place the start of the notice, not in the middle of a repeated one.
+    """
+    place = np.concatenate((np.full(size, -1), place))
+    for length in (size, 2 * size):
+        while True:
+            at = np.flatnonzero(place >= 0)
+            votes = np.bincount(at - place[at], minlength=len(place)) * (_distinct(place, length) >= least)
+            if not votes.any():
+                break
+            start = int(votes.argmax())
+            inside = start + np.flatnonzero(place[start : start + length] >= 0)
+            first, last = int(inside[0]), int(inside[-1])
+            seen = set(place[inside].tolist())
+            for step in (1, -1):
+                edge = last if step > 0 else first
+                at = edge + step
+                while 0 <= at < len(place) and abs(at - edge) <= SHINGLE + 1 and place[at] not in seen:
+                    if place[at] >= 0 and (place[at] - place[edge]) * step < 0:
+                        break
+                    if place[at] >= 0:
+                        seen.add(int(place[at]))
+                        edge = at
+                    at += step
+                first, last = (first, edge) if step > 0 else (edge, last)
+            yield first - size, last - size, len(seen)
+            place[first : last + 1] = -1
+
+
 class NoticeIndex:
-    """Notices by length, with their shingle sets and MinHash values."""
-
-    def __init__(self, notices: dict[str, str]):
-        self.by_length: dict[int, list[tuple[str, np.ndarray, np.ndarray]]] = {}
-        for name, text in notices.items():
-            words = find_words(pa.array([text]), NOT_ALPHANUMERIC)
-            count = len(words.starts) - SHINGLE + 1
-            if count < 1:
-                raise ValueError(f"the notice {name} has fewer than {SHINGLE} words")
-            elements = np.unique(_shingles(words)[:count])
-            least = np.array([(elements * f).min() for f in _FACTORS])
-            self.by_length.setdefault(count, []).append((name, elements, least))
+    """Notices with their lengths, shingle sets and the shingles that give their MinHash values."""
+
+    def __init__(self, notices: dict[str, str | tuple[str, ...]]):
+        self.notices: list[tuple[str, int, np.ndarray, np.ndarray, np.ndarray]] = []
+        for name, texts in notices.items():
+            for text in (texts,) if isinstance(texts, str) else texts:
+                words = find_words(pa.array([text]), NOT_ALPHANUMERIC)
+                count = len(words.starts) - SHINGLE + 1
+                if count < 1:
+                    raise ValueError(f"the notice {name} has fewer than {SHINGLE} words")
+                elements, position = np.unique(_shingles(words)[:count], return_index=True)
+                self.notices.append((name, count, elements, position, np.unique([elements[(elements * f).argmin()] for f in _FACTORS])))
+        self.sampled = np.unique(np.concatenate([sampled for *_, sampled in self.notices]))
 
     def search(self, words: Words) -> list[tuple[int, str, float, int, int]]:
         """(text, notice, containment, first word, end word) of every occurrence, without overlaps."""
@@ -70,30 +122,31 @@ class NoticeIndex:
         lengths = np.diff(words.first)
         rows = np.repeat(np.arange(len(lengths)), lengths)
         inner = np.arange(len(rows)) - words.first[rows]
-        valid = inner <= lengths[rows] - SHINGLE
+        hits = np.flatnonzero((_among(shingles, self.sampled) >= 0) & (inner <= lengths[rows] - SHINGLE))
+        values = shingles[hits]
+        order = np.argsort(values, kind="stable")
+        ordered = values[order]
         found = []
-        for size, notices in self.by_length.items():
-            begins = np.flatnonzero(inner % size == 0)
-            if not len(begins):
+        for name, size, elements, position, sampled in self.notices:
+            least = CONTAINMENT * len(elements)
+            low, high = np.searchsorted(ordered, sampled), np.searchsorted(ordered, sampled, side="right")
+            # A copy lacks at most the other elements, so it holds at least this many of the sampled ones.
+            needed = max(1, len(sampled) - int(len(elements) - least + 1e-9))
+            if np.count_nonzero(high > low) < needed:
                 continue
-            joined = np.append(rows[begins[1:]] == rows[begins[:-1]], False)
-            hit = {name: np.zeros(len(begins), dtype=bool) for name, _, _ in notices}
-            for band, factor in enumerate(_FACTORS):
-                values = shingles * factor
-                values[~valid] = np.iinfo(np.uint64).max
-                least = np.minimum.reduceat(values, begins)
-                window = np.where(joined, np.minimum(least, np.append(least[1:], least[-1:])), least)
-                for name, _, wanted in notices:
-                    hit[name] |= window == wanted[band]
-            for name, elements, _ in notices:
-                for k in np.flatnonzero(hit[name]).tolist():
-                    row = int(rows[begins[k]])
-                    start, end = int(begins[k]), int(min(begins[k] + 2 * size, words.first[row + 1]))
-                    there = np.flatnonzero(np.isin(shingles[start:end], elements) & valid[start:end])
-                    share = len(np.unique(shingles[start:end][there])) / len(elements)
-                    if share >= CONTAINMENT:
-                        found.append((row, name, share, start + int(there[0]), start + int(there[-1]) + SHINGLE, len(elements)))
-        found.sort(key=lambda f: (f[0], -f[2], -f[5], f[3], f[1]))
+            at = hits[np.concatenate([order[a:b] for a, b in zip(low, high)])]
+            block = at - inner[at] % size
+            windows, counts = np.unique(np.concatenate((block, block[inner[block] >= size] - size)), return_counts=True)
+            for start in windows[counts >= needed].tolist():
+                row = int(rows[start])
+                end = min(start + 2 * size, int(words.first[row + 1]) - SHINGLE + 1)
+                if end - start < least:
+                    continue
+                place = _among(shingles[start:end], elements)
+                if np.count_nonzero(place >= 0) >= least:
+                    for first, last, count in _occurrences(np.where(place >= 0, position[place], -1), size, least - 1e-9):
+                        found.append((row, name, count / len(elements), start + first, start + last + SHINGLE, count - least))
+        found.sort(key=lambda f: (f[0], -f[5], -f[2], f[3], f[1]))
         kept: list[tuple[int, str, float, int, int]] = []
         taken: dict[int, list[tuple[int, int]]] = {}
         for row, name, share, start, end, _ in found:
@@ -104,10 +157,10 @@ class NoticeIndex:
         return sorted(kept, key=lambda f: (f[0], f[3]))
 
 
-def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def scan_licenses(docs: DataFrame, notices: dict[str, str | tuple[str, ...]] = NOTICES, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, license, containment, start, end): one row per license notice in a text.
 
-    Where notices overlap, the one with the highest containment counts, then the longer one. Case
+    Where notices overlap, the one with the most shingles beyond the share that it needs counts. Case
     and punctuation do not matter. ``start`` and ``end`` are code points. NULL, empty and very short
     texts give no rows; repeated rows give theirs each.
     """

@@ -329,6 +329,18 @@ def test_license_notices_in_texts(spark):
     assert licenses.scan_licenses(docs.limit(0)).count() == 0
 
 
+def notices_in(text):
+    words = licenses.find_words(licenses.pa.array([text]), licenses.NOT_ALPHANUMERIC)
+    return [name for _, name, *_ in licenses.NoticeIndex(licenses.NOTICES).search(words)]
+
+
+def test_neighbouring_notices_stay_apart():
+    assert notices_in("Released under the MIT License. Released under the MIT License.") == ["MIT", "MIT"]
+    assert notices_in("Licensed under CC BY 4.0. Licensed under CC BY-NC 4.0.") == ["CC-BY-4.0", "CC-BY-NC-4.0"]
+    text = licenses.NOTICES["MIT text"]
+    assert notices_in(f"{text} {text.replace('modify', 'change or modify')} {text}") == ["MIT text"] * 3
+
+
 def test_fingerprints_follow_similarity_and_ids(spark):
     chance = random.Random(8)
     rows = [(100 + k, prose(chance, 30), None, None, 1, "") for k in range(60)] + [(90, "same text", None, None, 1, ""), (91, "same text", None, None, 1, "")]
