@@ -16,30 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabprep.llm.license_notices import NOTICES
 from tabprep.llm.words import NOT_ALPHANUMERIC, Words, find_words, keys, mix, slices
 from tabprep.sources.tables import load_table
 
 #: Words in a shingle, MinHash bands of one value each, and the share of a notice that must be there.
 SHINGLE, BANDS, CONTAINMENT = 3, 24, 0.8
 
-#: Short notices by which works name their license, under SPDX identifiers.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-NC-SA-4.0": "Licensed under CC BY-NC-SA 4.0",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    "MIT text": (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
-        "(the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
-        "publish, distribute, sublicense, and/or sell copies of the Software"
-    ),
-}
-
 _FACTORS = keys(BANDS, 61) | np.uint64(1)
 
 

@@ -334,6 +334,22 @@ def notices_in(text):
     return [name for _, name, *_ in licenses.NoticeIndex(licenses.NOTICES).search(words)]
 
 
+def test_usual_wordings_headers_and_full_texts_are_known():
+    texts = {
+        "Licensed under the MIT License": "MIT",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+        "It is licensed under the GNU General Public License.": "GPL-1.0-or-later",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+        "the Free Software Foundation, either version 3 of the License, or (at your option) any later version.": "GPL-3.0 header",
+        licenses.NOTICES["GPL-3.0 text"].replace("patent", "Patents"): "GPL-3.0 text",
+        licenses.NOTICES["AGPL-3.0 text"]: "AGPL-3.0 text",
+        licenses.NOTICES["LGPL-2.1 text"]: "LGPL-2.1 text",
+        licenses.NOTICES["ISC text"]: "ISC text",
+    }
+    for text, name in texts.items():
+        assert notices_in(f"some words before. {text} and some words after it") == [name]
+
+
 def test_neighbouring_notices_stay_apart():
     assert notices_in("Released under the MIT License. Released under the MIT License.") == ["MIT", "MIT"]
     assert notices_in("Licensed under CC BY 4.0. Licensed under CC BY-NC 4.0.") == ["CC-BY-4.0", "CC-BY-NC-4.0"]
