@@ -12,16 +12,19 @@ from collections.abc import Mapping, Sequence
 
 from pyspark import keyword_only
 from pyspark.ml import Transformer
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.param.shared import HasInputCols, HasOutputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabprep.operators import stats
+from tabprep.sources.tables import cut_lineage
 
 MAX_CATEGORIES = 10_000
 MAX_PAIRWISE_INPUTS = 64
+#: Values of a column whose indexes are broadcast; each of the others holds at most this part of the rows.
+FREQUENT_VALUES = 10_000
 
 
 def _replace(df: DataFrame, exprs) -> DataFrame:
@@ -99,31 +102,47 @@ def label_encode(df: DataFrame, col: str, values: Sequence[str] | None = None, o
     return df.withColumn(out, code)
 
 
-def index_by_frequency_fit(df: DataFrame, cols: Sequence[str]):
-    """Fitted string indexers: index by descending frequency, ties by ascending value.
+def index_by_frequency_fit(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``(column_name, value, index)``: 0-based rank by descending frequency, ties by ascending value.
 
-    NULL and unseen values go to the extra index k, which ``index_by_frequency_apply``
-    then replaces by the most frequent index, 0. The indexer keeps each column's
-    vocabulary on the driver, so its size is checked first.
+    The distinct values are sorted across partitions; a row number within each partition plus the
+    column's value count in the partitions before it gives the rank.
     """
-    sizes = stats.value_counts(df, cols, "string").groupBy("column_name").count().collect()
-    if any(r["count"] > MAX_CATEGORIES for r in sizes):
-        raise ValueError(f"more than {MAX_CATEGORIES} categories in {[r['column_name'] for r in sizes]}")
-    indexer = StringIndexer(
-        inputCols=list(cols),
-        outputCols=[f"{c}_index" for c in cols],
-        stringOrderType="frequencyDesc",
-        handleInvalid="keep",
-    )
-    return indexer.fit(df)
-
-
-def index_by_frequency_apply(df: DataFrame, model, cols: Sequence[str]) -> DataFrame:
-    out = model.transform(df)
-    labels = model.labelsArray
-    for c, lab in zip(cols, labels):
-        k = float(len(lab))
-        out = out.withColumn(f"{c}_index", F.when(F.col(f"{c}_index") == F.lit(k), F.lit(0.0)).otherwise(F.col(f"{c}_index")))
+    order = [F.col("column_name"), F.desc("cnt"), F.col("value")]
+    counts = stats.value_counts(df, cols, "string").repartitionByRange(*order).sortWithinPartitions(*order)
+    place = F.monotonically_increasing_id()
+    placed = cut_lineage(counts.select("column_name", "value", F.shiftright(place, 33).alias("part"), place.alias("place")))
+    # one row per column and partition
+    parts = placed.groupBy("column_name", "part").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("size"))
+    before = F.sum("size").over(Window.partitionBy("column_name").orderBy("part")) - F.col("size")
+    parts = parts.select("column_name", "part", (before - F.col("first")).alias("shift"))
+    index = (F.col("place") + F.col("shift")).cast("double").alias("index")
+    return placed.join(F.broadcast(parts), ["column_name", "part"]).select("column_name", "value", index)
+
+
+def index_by_frequency_apply(df: DataFrame, codes: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Add ``<col>_index``; NULL and unseen values get the most frequent value's index, 0.
+
+    The ``FREQUENT_VALUES`` first values of a column are broadcast, so that none of them gathers its
+    rows in one task. Only columns with more values are also joined by value, and there the rows
+    that need no further value are spread by their hash.
+    """
+    last = {r["column_name"]: r["last"] for r in codes.groupBy("column_name").agg(F.max("index").alias("last")).collect()}
+    out = df
+    for c in cols:
+        own = codes.where(F.col("column_name") == c)
+        frequent = own.where(F.col("index") < FREQUENT_VALUES).select(F.col("value").alias("_value"), F.col("index").alias("_index"))
+        out = out.join(F.broadcast(frequent), F.col(c).cast("string") == F.col("_value"), "left").drop("_value")
+        index = F.col("_index")
+        if last.get(c, 0) >= FREQUENT_VALUES:
+            rare = own.where(F.col("index") >= FREQUENT_VALUES)
+            rare = rare.select(F.col("value").alias("_value"), F.lit(0).cast("long").alias("_none"), F.col("index").alias("_rare"))
+            open_value = F.when(F.col("_index").isNull(), F.col(c).cast("string"))
+            out = out.withColumn("_key", F.coalesce(open_value, F.lit("")))
+            out = out.withColumn("_spread", F.when(open_value.isNull(), F.xxhash64(*df.columns)).otherwise(F.lit(0)))
+            out = out.join(rare, (F.col("_key") == F.col("_value")) & (F.col("_spread") == F.col("_none")), "left")
+            index = F.coalesce("_index", "_rare")
+        out = out.withColumn(f"{c}_index", F.coalesce(index, F.lit(0.0))).drop("_index", "_rare", "_key", "_value", "_spread", "_none")
     return out
 
 

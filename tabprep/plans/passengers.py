@@ -67,8 +67,8 @@ INDEX_BY_FREQUENCY_SQL = (
 
 def index_by_frequency_query(spark: SparkSession, root: str) -> DataFrame:
     p = passengers(spark, root)
-    model = features.index_by_frequency_fit(p, INDEXED)
-    out = features.index_by_frequency_apply(p, model, INDEXED)
+    codes = features.index_by_frequency_fit(p, INDEXED)
+    out = features.index_by_frequency_apply(p, codes, INDEXED)
     return out.select("passenger_id", *[f"{c}_index" for c in INDEXED])
 
 

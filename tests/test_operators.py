@@ -1,6 +1,7 @@
 """Operators on small hand-made inputs, including empty, all-NULL, constant and tied columns."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -373,3 +374,15 @@ def test_rates_and_density_without_spread(spark):
     assert {r.fpr for r in evaluate.roc_curve(one_class, "label", "score").where("threshold is not null").collect()} == {None}
     constant = spark.createDataFrame([(3.0,), (3.0,)], "x double")
     assert {r.density for r in profile.normal_fit(constant, ["x"], 3).collect()} == {None}
+
+
+def test_index_by_frequency_of_many_values(spark):
+    rows = [(k, f"v{k % 12_000:05d}", None if k % 3 else "x") for k in range(12_500)] + [(-1, None, "y"), (-2, "", None)]
+    df = spark.createDataFrame(rows, "id long, a string, b string")
+    found = features.index_by_frequency_apply(df, features.index_by_frequency_fit(df, ["a", "b"]), ["a", "b"])
+    expected = {}
+    for k in (1, 2):
+        counts = Counter(r[k] for r in rows if r[k] is not None)
+        expected[k] = {v: float(n) for n, v in enumerate(sorted(counts, key=lambda v: (-counts[v], v)))}
+    assert {(r.id, r.a_index, r.b_index) for r in found.collect()} == {(i, expected[1].get(a, 0.0), expected[2].get(b, 0.0)) for i, a, b in rows}
+    assert found.count() == len(rows)
