@@ -20,7 +20,8 @@ SCARCE = 0.05
 #: Rounds of raking, and the largest deviation from a target share at which it stops early.
 ROUNDS, CLOSE = 12, 1e-4
 #: What a text is about, by the first of these patterns that it holds; all other texts are prose.
-TOPICS = {"licensed work": "icensed under|eleased under", "contact": "@|\\+[0-9]", "listing": " \\| "}
+#: Redacted addresses and numbers still count as contacts.
+TOPICS = {"licensed work": "icensed under|eleased under", "contact": "@|\\+[0-9]|<(?:EMAIL|PHONE)>", "listing": " \\| "}
 SIDES = ("source", "lang", "topic")
 
 

@@ -225,6 +225,12 @@ def test_raked_shares_meet_all_targets(spark):
         assert abs(sum(r.share for r in rows if r.source == source) - weight / sum(wanted.values())) < 5e-3
 
 
+def test_redacted_contacts_keep_their_topic(spark):
+    texts = ["mail a.b@c.example now", "call +1 (555) 123-4567 now", "plain words"]
+    docs = personal_data.redact(spark.createDataFrame([(t,) for t in texts], "text string"), {})
+    assert [r[0] for r in docs.select(mixing.topic_of(docs.text)).collect()] == ["contact", "contact", "prose"]
+
+
 def test_mixing_thins_the_hot_source(spark):
     chance = random.Random(4)
     rows = [(k, prose(chance, 20), "en", "hot" if k % 10 < 7 else f"s{k % 3}") for k in range(3000)]
