@@ -5,9 +5,9 @@ bytes) counts what followed in the training texts. Each context estimates its de
 Krichevsky-Trofimov counts, and the weighted mixture over all depths decides how far to trust longer
 contexts. The result is the probability of a text, and so its code length in bits per byte.
 
-The model has one row per context that occurs, so it grows with the training texts and stays a
-distributed table. To score texts, blocks of documents ask for the distinct byte runs that they
-hold, and only these answers travel to the blocks.
+The model has one row per byte run that occurs, so it grows with the texts and stays a distributed
+table. To score texts, the most frequent runs, of which there is a fixed number, go to every task;
+a text's other runs are looked up by a join.
 
 Texts are modelled as lower-case words joined by one space and closed by a line feed, which makes
 the probability that of the same words that a word model scores.
@@ -30,10 +30,12 @@ from tabprep.sources.tables import load_table, work_dir
 
 #: Bytes of context that the deepest estimates see, 6 at most.
 DEPTH = 5
-#: Text bytes of a block of documents, and bytes handled at a time.
-BLOCK, PIECE = 32 << 20, 1 << 20
-
-_LOG_PI = float(np.log(np.pi))
+#: The tree is fitted in parts, one for each pair of bytes that ends a context.
+SPLIT = 2
+#: Text bytes handled at a time, and distinct runs and words that a task counts before it hands them on.
+PIECE, COUNTED = 1 << 20, 1 << 21
+#: Largest number of runs and words that every task gets to know.
+FREQUENT = 1 << 20
 
 
 # ---- byte runs and words of texts ---------------------------------------------------
@@ -71,137 +73,161 @@ def word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes().view(np.int64) | np.int64(-(1 << 63)), words.first
 
 
-def _tally(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    codes, distinct = pd.factorize(keys)
-    return distinct, np.bincount(codes, weights=weights, minlength=len(distinct)).astype(np.int64)
-
-
-def _blocks(rows: DataFrame, depth: int) -> DataFrame:
-    """Documents in normal form, dealt into blocks, and what each block holds.
-
-    Rows with a text are documents; rows with a key say that byte run or word ``key`` occurs in the
-    block, ``n`` times in training texts.
-    """
-    kind = rows.schema["doc_id"].dataType
-    schema = f"block long, doc_id {kind.simpleString()}, held_out boolean, text string, key long, n long"
-    names = [part.split()[0] for part in schema.split(", ")]
+def count_runs(rows: DataFrame, depth: int = DEPTH) -> DataFrame:
+    """(key, n): the byte runs and words of all texts, and how often they occur in texts not ``held_out``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, size, found, id_type = TaskContext.get().partitionId() << 32, 0, [], None
+        found, size = [], 0
 
-        def held() -> Iterator[pa.RecordBatch]:
+        def merged() -> pa.RecordBatch:
             keys, place = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
-            n = np.bincount(place, weights=np.concatenate([n for _, n in found]), minlength=len(keys)).astype(np.int64)
-            empty = [pa.nulls(len(keys), t) for t in (id_type, pa.bool_(), pa.string())]
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), block)), *empty, pa.array(keys), pa.array(n)], names)
+            n = np.bincount(place, weights=np.concatenate([n for _, n in found]), minlength=len(keys))
+            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n.astype(np.int64))], ["key", "n"])
 
         for batch in batches:
             for part in slices(batch, "text", PIECE):
                 texts, trains = normal_form(part["text"]), ~part["held_out"].to_numpy(zero_copy_only=False)
-                id_type = part["doc_id"].type
                 runs, offsets, counts = byte_runs(texts, depth)
-                found.append(_tally(runs[counts], np.repeat(trains, np.diff(offsets))[counts]))
                 words, first = word_keys(texts)
-                found.append(_tally(words, np.repeat(trains, np.diff(first))))
-                where = pa.array(np.full(part.num_rows, block))
-                none = pa.nulls(part.num_rows, pa.int64())
-                yield pa.RecordBatch.from_arrays([where, part["doc_id"], part["held_out"], texts, none, none], names)
-                size += len(runs)
-                if size >= BLOCK:
-                    yield from held()
-                    block, size, found = block + 1, 0, []
+                for keys, weights in ((runs[counts], np.repeat(trains, np.diff(offsets))[counts]), (words, np.repeat(trains, np.diff(first)))):
+                    codes, distinct = pd.factorize(keys)
+                    found.append((distinct, np.bincount(codes, weights=weights, minlength=len(distinct))))
+                    size += len(distinct)
+                if size > 4 * COUNTED:
+                    part = merged()
+                    found, size = [(part["key"].to_numpy(), part["n"].to_numpy())], part.num_rows
+                    if size > COUNTED:
+                        yield part
+                        found, size = [], 0
         if found:
-            yield from held()
+            yield merged()
 
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
 # ---- the model ----------------------------------------------------------------------
 
 
-def _log_gamma(x: Column) -> Column:
-    """Logarithm of the gamma function for x >= 1/2, by Stirling's series at x + 7."""
+def _log_gamma(x: np.ndarray) -> np.ndarray:
+    """Logarithm of the gamma function for x > 0, by Stirling's series at x + 7."""
     y = x + 7
-    series = 1 / (12 * y) - 1 / (360 * y * y * y) + 1 / (1260 * y * y * y * y * y)
-    below = x
-    for k in range(1, 7):
-        below = below * (x + k)
-    return (y - 0.5) * F.log(y) - y + float(0.5 * np.log(2 * np.pi)) + series - F.log(below)
+    series = 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5)
+    return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + series - sum(np.log(x + k) for k in range(7))
 
 
-def _own_estimate() -> Column:
+def _own(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log-probability of a context's own counts under the Krichevsky-Trofimov estimator."""
-    zeros, ones = F.col("zeros").cast("double"), F.col("ones").cast("double")
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - _LOG_PI
+    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
 
 
-def _decisions(runs: DataFrame) -> DataFrame:
-    """The eight binary decisions of each run's last byte: ``step``, ``bit``, and ``node``, the context and bits before it."""
-    steps = runs.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(7))))
-    byte = "(key & 255)"
-    node = F.expr(f"shiftleft(shiftright(key, 8), 8) | shiftleft(1L, step) | shiftright({byte}, 8 - step)")
-    return steps.withColumn("node", node).withColumn("bit", F.expr(f"shiftright({byte}, 7 - step) & 1"))
+class Level:
+    """The contexts of one length, for decisions with the same bits before them.
 
+    ``node`` packs a context and those bits. ``weighted`` is the log-probability of all that followed
+    the context, over every depth from here on; ``share`` is how much of it the context itself explains.
+    """
 
-def _shorter(node: Column, depth: int) -> Column:
-    """The node of the same decision whose context is the last ``depth`` bytes."""
-    return node.bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1))
+    def __init__(self, node: np.ndarray, zeros: np.ndarray, ones: np.ndarray, longer: np.ndarray | None = None):
+        self.node, self.place = np.unique(node, return_inverse=True)
+        self.zeros, self.ones = (np.bincount(self.place, weights=w, minlength=len(self.node)) for w in (zeros, ones))
+        self.weighted, self.share = _own(self.zeros, self.ones), np.ones(len(self.node))
+        if longer is not None:
+            gain = np.bincount(self.place, weights=longer, minlength=len(self.node)) - self.weighted
+            self.share = np.exp(-np.logaddexp(0, gain))
+            self.weighted = self.weighted + np.logaddexp(0, gain) - np.log(2)
 
+    def shorter(self, depth: int) -> Level:
+        """The level of contexts that keep the last ``depth`` bytes."""
+        return Level(self.node & ((1 << 8 * (depth + 1)) - 1), self.zeros, self.ones, self.weighted)
 
-def context_tree(runs: DataFrame, depth: int = DEPTH) -> DataFrame:
-    """Fit the tree on counted byte runs (key, n): one row (depth, node, zero) per context and decision.
+    def mix(self, settled: np.ndarray, left: np.ndarray, zero: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Carry the mixture on from the shorter contexts: what is settled, what is left to longer ones.
 
-    ``zero`` is the weighted probability of a 0 bit where no longer context is known.
-    """
-    folder = f"{work_dir(runs.sparkSession, 'context-tree')}"
-    spark = runs.sparkSession
-    # from the longest contexts to the shortest: how well do the longer ones explain the same decisions?
-    rows = _decisions(runs.where("n > 0"))
-    level = rows.groupBy("node").agg(F.sum(F.expr("if(bit = 0, n, 0L)")).alias("zeros"), F.sum(F.expr("if(bit = 1, n, 0L)")).alias("ones"))
-    level = level.withColumn("weighted", _own_estimate()).withColumn("own_share", F.lit(1.0))
-    for d in range(depth, -1, -1):
-        level.write.parquet(f"{folder}/counts-{d}")
-        if d:
-            longer = spark.read.parquet(f"{folder}/counts-{d}").groupBy(_shorter(F.col("node"), d - 1).alias("node"))
-            level = longer.agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("split"))
-            level = level.withColumn("own", _own_estimate())
-            both = F.greatest("own", "split") + F.log1p(F.exp(-F.abs(F.col("own") - F.col("split")))) - float(np.log(2))
-            share = 1 / (1 + F.exp(F.col("split") - F.col("own")))
-            level = level.select("node", "zeros", "ones", both.alias("weighted"), share.alias("own_share"))
-    # and back: every context adds its share of what the shorter ones left open
-    own_zero = (F.col("zeros") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
-    for d in range(depth + 1):
-        level = spark.read.parquet(f"{folder}/counts-{d}").select("node", "own_share", own_zero.alias("own_zero"))
-        settled, left = F.lit(0.0), F.lit(1.0)
-        if d:
-            above = spark.read.parquet(f"{folder}/mixed/depth={d - 1}").select(F.col("node").alias("shorter"), "settled", "left")
-            level = level.join(above, _shorter(F.col("node"), d - 1) == F.col("shorter"))
-            settled, left = F.col("settled"), F.col("left")
-        mixed = level.select("node", (settled + left * F.col("own_share") * F.col("own_zero")).alias("settled"), (left * (1 - F.col("own_share"))).alias("left"), "own_zero")
-        mixed = mixed.withColumn("zero", F.col("settled") + F.col("left") * F.col("own_zero")).drop("own_zero")
-        mixed.write.parquet(f"{folder}/mixed/depth={d}")
-    return spark.read.parquet(f"{folder}/mixed").select("depth", "node", "zero")
-
-
-def run_scores(runs: DataFrame, tree: DataFrame, depth: int = DEPTH) -> DataFrame:
+        The third part is the probability of a 0 bit if no longer context is known. A context that
+        was never seen takes that of the shorter one.
+        """
+        seen = self.zeros + self.ones > 0
+        own = (self.zeros + 0.5) / (self.zeros + self.ones + 1)
+        settled, left = np.where(seen, settled + left * self.share * own, zero), np.where(seen, left * (1 - self.share), 0.0)
+        return settled, left, settled + left * own
+
+
+def _levels(first: Level, high: int, low: int) -> list[Level]:
+    """The levels from depth ``high``, which is given, down to depth ``low``."""
+    levels = [first]
+    for depth in range(high - 1, low - 1, -1):
+        levels.append(levels[-1].shorter(depth))
+    return levels
+
+
+def _deepest(key: np.ndarray, n: np.ndarray, step: int) -> tuple[Level, np.ndarray]:
+    """The longest contexts of decision number ``step`` of each run's last byte, and the bits decided on."""
+    byte = key & 255
+    bit = (byte >> (7 - step)) & 1
+    node = (key - byte) | (1 << step) | (byte >> (8 - step))
+    return Level(node, n * (1 - bit), n * bit), bit
+
+
+def run_scores(runs: DataFrame, depth: int = DEPTH) -> DataFrame:
     """(key, value): log10 probability of each run's last byte after the bytes before it.
 
-    Decisions that never followed the whole context take the longest part of it that they did
-    follow; those never seen at all are even chances. Runs with ``n`` > 0 were all seen in full.
+    ``runs`` (key, n) holds each run once, with its number in the training texts. Runs that never
+    occur there may be asked for with ``n`` = 0. A part of the tree has at most 256 ** (depth - 1)
+    runs; the contexts of up to ``SPLIT`` bytes, which bind the parts together, are one small table.
     """
-    lowest = F.when(F.col("n") > 0, depth).otherwise(0)
-    asked = _decisions(runs).withColumn("depth", F.explode(F.sequence(lowest, F.lit(depth))))
-    asked = asked.withColumn("node", F.expr("node & (shiftleft(1L, 8 * (depth + 1)) - 1)"))
-    chance = F.when(F.col("bit") == 0, F.col("zero")).otherwise(1 - F.col("zero"))
-    found = asked.join(tree, ["depth", "node"], "left").withColumn("chance", chance)
-    known = F.when(F.col("chance").isNotNull(), F.col("depth"))
-    steps = [F.max_by("chance", F.when(F.col("step") == k, known)).alias(f"step{k}") for k in range(8)]
-    return found.groupBy("key").agg(*steps).select("key", sum((F.log10(F.coalesce(f"step{k}", F.lit(0.5))) for k in range(8)), F.lit(0.0)).alias("value"))
+    ending = F.shiftright("key", 8).bitwiseAND((1 << 8 * SPLIT) - 1)
+    runs = runs.select("key", "n", ending.alias("ending"))
+
+    def lower(part: pa.Table) -> pa.Table:
+        key, n = part["key"].to_numpy(), part["n"].to_numpy()
+        tops = [_levels(_deepest(key, n, step)[0], depth, SPLIT)[-1] for step in range(8)]
+        columns = [np.concatenate([getattr(top, name) for top in tops]) for name in ("node", "zeros", "ones", "weighted", "share")]
+        return pa.table(dict(zip(("node", "zeros", "ones", "weighted", "share"), columns)))
+
+    def upper(part: pa.Table) -> pa.Table:
+        part = part.sort_by("node")
+        first = Level(part["node"].to_numpy(), part["zeros"].to_numpy(), part["ones"].to_numpy())
+        first.weighted, first.share = part["weighted"].to_numpy(), part["share"].to_numpy()
+        levels = _levels(first, SPLIT, 0)
+        size = len(levels[-1].node)
+        mixed = levels[-1].mix(np.zeros(size), np.ones(size), np.full(size, 0.5))
+        for longer, level in zip(levels[-2::-1], levels[:0:-1]):
+            mixed = longer.mix(*(m[level.place] for m in mixed))
+        return pa.table([first.node >> 8, first.node, *mixed], ["ending", "node", "settled", "left", "zero"])
+
+    def score(part: pa.Table, above: pa.Table) -> pa.Table:
+        key, n, above = part["key"].to_numpy(), part["n"].to_numpy(), above.sort_by("node")
+        total, nodes = np.zeros(len(key)), above["node"].to_numpy()
+        for step in range(8):
+            first, bit = _deepest(key, n, step)
+            levels = _levels(first, depth, SPLIT)
+            top = np.searchsorted(nodes, levels[-1].node)
+            mixed = [above[name].to_numpy()[top] for name in ("settled", "left", "zero")]
+            for longer, level in zip(levels[-2::-1], levels[:0:-1]):
+                mixed = longer.mix(*(m[level.place] for m in mixed))
+            zero = mixed[2][first.place]
+            total += np.log10(np.where(bit == 0, zero, 1 - zero))
+        return pa.table({"key": key, "value": total})
+
+    tops = runs.groupBy("ending").applyInArrow(lower, "node long, zeros double, ones double, weighted double, share double")
+    bound = tops.groupBy().applyInArrow(upper, "ending long, node long, settled double, left double, zero double")
+    return runs.groupBy("ending").cogroup(bound.groupBy("ending")).applyInArrow(score, "key long, value double")
 
 
 # ---- scoring documents --------------------------------------------------------------
 
-_RESULT = "held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
+
+def _frequent(scores: DataFrame) -> pa.Table:
+    """The runs and words of the highest frequency classes that together have at most ``FREQUENT`` rows."""
+    magnitude = F.floor(F.log2(F.col("n") + 1))
+    sizes = dict(scores.groupBy(magnitude.alias("magnitude")).count().collect())
+    total, least = 0, max(sizes, default=0) + 1
+    for value in sorted(sizes, reverse=True):
+        total += sizes[value]
+        if total > FREQUENT:
+            break
+        least = value
+    return scores.where(magnitude >= least).select("key", "value").toArrow()
 
 
 def score_documents(docs: DataFrame, held_out: Column, depth: int = DEPTH, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -216,47 +242,78 @@ def score_documents(docs: DataFrame, held_out: Column, depth: int = DEPTH, id_co
     spark = docs.sparkSession
     rows = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_column).cast("string").alias("text"))
     folder = work_dir(spark, "language-model")
-    _blocks(rows, depth).write.option("compression", "zstd").parquet(f"{folder}/blocks")
-    texts = spark.read.parquet(f"{folder}/blocks").where("text is not null").drop("key", "n")
-    held = spark.read.parquet(f"{folder}/blocks").where("key is not null").select("block", "key", "n")
-
-    held.groupBy("key").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/counts")
+    count_runs(rows, depth).write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
     runs, words = counts.where("key >= 0"), counts.where("key < 0")
     total, distinct = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    ends = texts.where("not held_out").count()
+    ends = rows.where("not held_out").count()
     total, distinct = total + ends, distinct + (ends > 0)
-    scores = run_scores(runs, context_tree(runs, depth), depth).unionByName(words.select("key", F.col("n").cast("double").alias("value")))
-    answers = held.select("block", "key").join(scores, "key")
 
+    run_scores(runs, depth).join(runs, "key").unionByName(words.withColumn("value", F.col("n").cast("double"))).write.parquet(f"{folder}/scores")
+    scores = spark.read.parquet(f"{folder}/scores")
+    shared = spark.sparkContext.broadcast(_frequent(scores))
+    per_text = ("row", "doc_id", "held_out", "words", "bytes", "known", "base", "score")
     id_kind = rows.schema["doc_id"].dataType.simpleString()
-    names = ["doc_id", *[part.split()[0] for part in _RESULT.split(", ")]]
+    schema = f"row long, doc_id {id_kind}, held_out boolean, words long, bytes long, known long, base double, score double, key long"
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, row = shared.value, TaskContext.get().partitionId() << 40
+        index, values = pd.Index(table["key"].to_numpy()), np.append(table["value"].to_numpy(), 0.0)
 
-    def token_scores(seen: np.ndarray) -> np.ndarray:
-        return np.log10((seen + 1) / (total + distinct + 1))
+        def sums(of: np.ndarray, first: np.ndarray) -> np.ndarray:
+            before = np.concatenate((np.zeros(1, of.dtype), of[:0]))
+            out, some = np.repeat(before, len(first) - 1), np.diff(first) > 0
+            if some.any():
+                out[some] = np.add.reduceat(of, first[:-1][some])
+            return out
 
-    def score(documents: pa.Table, answered: pa.Table) -> pa.Table:
-        index, values = pd.Index(answered["key"].to_numpy()), answered["value"].to_numpy()
-        out = []
-        for batch in documents.to_batches():
+        for batch in batches:
             for part in slices(batch, "text", PIECE):
-                runs, offsets, valid = byte_runs(part["text"], depth)
-                logs = np.zeros(len(runs))
-                logs[valid] = values[index.get_indexer(runs[valid])]
-                score = np.add.reduceat(logs, offsets[:-1])
-                keys, first = word_keys(part["text"])
-                seen = np.append(values[index.get_indexer(keys)], 0.0)
-                some = np.diff(first) > 0
-                base, known = np.full(part.num_rows, token_scores(np.float64(ends))), np.full(part.num_rows, int(ends > 0))
-                if some.any():
-                    base[some] += np.add.reduceat(token_scores(seen[:-1]), first[:-1][some])
-                    known[some] += np.add.reduceat((seen[:-1] > 0).astype(np.int64), first[:-1][some])
-                size = np.diff(offsets) - (depth - 1)
-                columns = [np.diff(first) + 1, known, np.full(part.num_rows, total), base, score, -score / np.log10(2) / size]
-                out.append(pa.RecordBatch.from_arrays([part["doc_id"], part["held_out"], *map(pa.array, columns)], names))
-        return pa.Table.from_batches(out)
-
-    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, f"doc_id {id_kind}, {_RESULT}")
+                texts = normal_form(part["text"])
+                keys, offsets, valid = byte_runs(texts, depth)
+                place = np.full(len(keys), -1)
+                place[valid] = index.get_indexer(keys[valid])
+                score, rare = sums(values[place], offsets), np.flatnonzero(valid & (place < 0))
+                names, first = word_keys(texts)
+                place = index.get_indexer(names)
+                seen, rare_names = values[place], np.flatnonzero(place < 0)
+                base = np.where(place < 0, 0.0, np.log10((seen + 1) / (total + distinct + 1)))
+                here = row + np.arange(part.num_rows)
+                columns = [np.diff(first), np.diff(offsets) - (depth - 1), sums((seen > 0).astype(np.int64), first), sums(base, first), score]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(here), part["doc_id"], part["held_out"], *map(pa.array, columns), pa.nulls(len(here), pa.int64())], [*per_text, "key"]
+                )
+                owner = np.concatenate((np.searchsorted(offsets, rare, side="right"), np.searchsorted(first, rare_names, side="right"))) - 1
+                asked = np.concatenate((keys[rare], names[rare_names]))
+                empty = [pa.nulls(len(asked), part.schema.field(name).type) for name in ("doc_id", "held_out")]
+                empty += [pa.nulls(len(asked), t) for t in [pa.int64()] * 3 + [pa.float64()] * 2]
+                yield pa.RecordBatch.from_arrays([pa.array(here[owner]), *empty, pa.array(asked)], [*per_text, "key"])
+                row += part.num_rows
+
+    rows.mapInArrow(run, schema).write.parquet(f"{folder}/scored")
+    scored = spark.read.parquet(f"{folder}/scored").where("key is null").drop("key")
+    asked = spark.read.parquet(f"{folder}/scored").where("key is not null").select("row", "key")
+
+    smoothed = F.log10((F.col("value") + 1) / F.lit(float(total + distinct + 1)))
+    word = F.col("key") < 0
+    rest = asked.join(scores.select("key", "value"), "key").groupBy("row").agg(
+        F.sum(F.when(word, 0.0).otherwise(F.col("value"))).alias("rest_score"),
+        F.sum(F.when(word, smoothed).otherwise(0.0)).alias("rest_base"),
+        F.count(F.when(word & (F.col("value") > 0), 1)).alias("rest_known"),
+    )
+    none = F.lit(0)
+    score = F.col("score") + F.coalesce("rest_score", none)
+    end = float(np.log10((ends + 1) / (total + distinct + 1)))
+    return scored.join(rest, "row", "left").select(
+        "doc_id",
+        "held_out",
+        (F.col("words") + 1).alias("n_tokens"),
+        (F.col("known") + F.coalesce("rest_known", none) + int(ends > 0)).alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base") + F.coalesce("rest_base", none) + end).alias("base_score"),
+        score.alias("score"),
+        (-score / float(np.log10(2)) / F.col("bytes")).alias("bits_per_byte"),
+    )
 
 
 def document_scores_query(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tabprep.llm import context_trees
 
-DEPTH = 2
+DEPTH = 3
 
 
 def words(text):
@@ -70,7 +70,9 @@ def made_up_docs():
     return docs + [(30, True, None), (31, False, ""), (32, True, "new £ zz"), (None, None, "ab  AB"), (3, False, docs[3][2]), (33, True, " \t")]
 
 
-def test_scores_equal_plain_version(spark):
+@pytest.mark.parametrize("frequent", [4, 1 << 20])
+def test_scores_equal_plain_version(spark, monkeypatch, frequent):
+    monkeypatch.setattr(context_trees, "FREQUENT", frequent)
     docs = made_up_docs()
     rows = spark.createDataFrame([(*d, 0) for d in docs], "doc_id long, out boolean, text string, key int").repartition(3)
     found = {(r["doc_id"], r["n_tokens"]): r for r in context_trees.score_documents(rows, F.col("out"), DEPTH).collect()}
@@ -92,11 +94,11 @@ def test_probabilities_of_next_bytes_sum_to_one(spark):
     for text in texts:
         data = b"\n" * DEPTH + text.encode() + b"\n"
         seen.update(int.from_bytes(data[k - DEPTH : k + 1], "big") for k in range(DEPTH, len(data)))
-    before = int.from_bytes(b"ab", "big") << 8
+    before = int.from_bytes(b"bab", "big") << 8
     for byte in range(256):
         seen.setdefault(before | byte, 0)
     runs = spark.createDataFrame(list(seen.items()), "key long, n long")
-    scores = context_trees.run_scores(runs, context_trees.context_tree(runs, DEPTH), DEPTH).where(F.shiftright("key", 8) == before >> 8)
+    scores = context_trees.run_scores(runs, DEPTH).where(F.shiftright("key", 8) == before >> 8)
     assert scores.agg(F.sum(F.pow(F.lit(10.0), "value"))).first()[0] == pytest.approx(1)
 
 
