@@ -25,8 +25,10 @@ from tabprep.llm.words import slices
 from tabprep.sources.tables import load_table, work_dir
 
 CAPACITY = 2048
-#: Words whose token ids a task remembers.
-REMEMBERED_WORDS = 600_000
+#: Words whose token ids a task remembers, and their characters together.
+REMEMBERED_WORDS, REMEMBERED_CHARACTERS = 600_000, 1 << 23
+#: Bytes of text tokenized at a time.
+PIECE = 1 << 19
 
 
 class WordTokenizer:
@@ -41,6 +43,7 @@ class WordTokenizer:
 
     def _forget(self) -> None:
         self.places: dict[str, int] = {}
+        self.characters = 0
         self.begins, self.counts = np.empty(0, np.int64), np.empty(0, np.int64)
         self.ids = np.empty(0, np.uint32)
 
@@ -49,6 +52,7 @@ class WordTokenizer:
         starts = np.cumsum([0] + [len(w) + 1 for w in words[:-1]])
         word = np.searchsorted(starts, np.array([s for s, _ in encoding.offsets], np.int64), side="right") - 1
         counts = np.bincount(word, minlength=len(words))
+        self.characters += int(starts[-1]) + len(words[-1])
         self.places.update(zip(words, range(len(self.begins), len(self.begins) + len(words))))
         self.begins = np.concatenate((self.begins, len(self.ids) + np.cumsum(counts) - counts))
         self.counts = np.concatenate((self.counts, counts))
@@ -62,7 +66,7 @@ class WordTokenizer:
         lists = pc.ascii_split_whitespace(texts)
         words = lists.flatten().dictionary_encode()
         distinct = words.dictionary.to_pylist()
-        if len(self.places) > REMEMBERED_WORDS:
+        if len(self.places) > REMEMBERED_WORDS or self.characters > REMEMBERED_CHARACTERS:
             self._forget()
         new = [w for w in distinct if w and w not in self.places]
         if new:
@@ -88,7 +92,7 @@ def token_pieces(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = WordTokenizer(tokenizer)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", PIECE):
                 rows: list[tuple[int, int, np.ndarray]] = []
                 for k, ids in enumerate(encode(part["text"])):
                     ids = np.append(ids, np.uint32(end_id))

@@ -35,6 +35,8 @@ TOXIC_SHARE, TOXIC_EVIDENCE = 0.9, 11.0
 STEPS, STEP_SIZE, DECAY = 20, 0.5, 1e-4
 #: Training cuts long texts into chains of so many words, which it fits side by side.
 CHAIN = 256
+#: Bytes of text scored at a time; a task needs some 25 times as much memory.
+PIECE = 2 << 20
 
 _KINDS = keys(1 + len(PREFIXES) + len(SUFFIXES), 41)
 
@@ -129,12 +131,14 @@ def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
     if not 0 < share < 1:
         return model
     words = find_words(texts, NOT_ALPHANUMERIC)
-    features = word_features(words)
+    parts = slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text", PIECE)
+    features = np.concatenate([word_features(find_words(part["text"], NOT_ALPHANUMERIC)) for part in parts])
     rows = np.repeat(np.arange(len(labels)), np.diff(words.first))
     target = _toxic_words(features, rows, labels).astype(np.float64)
 
     _, one, kind = np.unique(features[:, 0].astype(np.int64) * WEIGHTS + features[:, 2], return_index=True, return_inverse=True)
     kinds = features[one]
+    del features
     used = np.diff(words.first, append=words.first[-1])[: len(labels)] > 0
     trains = np.arange(len(labels)) % 2 == 0
     in_training = trains[rows]
@@ -197,7 +201,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = shared.value
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", PIECE):
                 words = find_words(part["text"], NOT_ALPHANUMERIC)
                 logit, toxic = _logits(fitted, words)
                 spans = _spans(words, toxic >= 0.5)
@@ -218,7 +222,7 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, text_column: str = "tex
     @F.arrow_udf("double")
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            parts = slices(pa.RecordBatch.from_arrays([column], ["text"]), "text")
+            parts = slices(pa.RecordBatch.from_arrays([column], ["text"]), "text", PIECE)
             logits = [_logits(shared.value, find_words(part["text"], NOT_ALPHANUMERIC))[0] for part in parts]
             yield pa.array(1 / (1 + np.exp(-np.clip(np.concatenate([np.empty(0), *logits]), -30, 30))))
 
