@@ -67,7 +67,7 @@ def multi_format_etl(spark: SparkSession, folder: str, staging: str, table_name:
     """
     listed = files.ingest_folder(spark, folder, LISTING_SCHEMA, row_tag="row", with_position=True)
     rounded = clean.round_columns(listed, ["price"], 2)
-    order = [F.col("format_rank"), F.col("file_name"), F.col("_block"), F.col("_row")]
+    order = [F.col("format_rank"), F.col("file_name"), F.col("_block"), F.col("_row"), F.col("_part")]
     first = clean.dedup_keep_first(rounded, ["car_model"], order).select(*[f.name for f in LISTING_SCHEMA.fields])
     files.write_parquet(first, staging, mode="overwrite")
     staged = files.scan_parquet(spark, staging)

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
+
+from tabprep.sources import records
 
 FORMAT_RANK = {"csv": 0, "json": 1, "xml": 2}
 
@@ -20,9 +22,23 @@ def _with_file_name(df: DataFrame, keep: bool) -> DataFrame:
     return df.select(F.col("_metadata.file_name").alias("file_name"), *[F.col(c) for c in df.columns])
 
 
-def scan_csv(spark: SparkSession, path: str | list[str], infer: bool = True, header: bool = True) -> DataFrame:
-    """Headered CSV from a file, folder, glob or object-store URI; types inferred or all text."""
-    return spark.read.csv(path, header=header, inferSchema=infer, escape='"', mode="FAILFAST")
+def scan_csv(spark: SparkSession, path: str | list[str], infer: bool = True, header: bool = True, line_breaks: bool = True) -> DataFrame:
+    """CSV from a file, folder, glob or object-store URI; types inferred or all text.
+
+    The first file's header names the columns. Quoted fields may hold line breaks; ``line_breaks``
+    False promises that none does and saves the look for them.
+    """
+    if not (line_breaks and records.csv_spans_lines(spark, path)):
+        return spark.read.csv(path, header=header, inferSchema=infer, escape='"', mode="FAILFAST")
+    rows = records.csv_records(spark, path)
+    heads, body = records.split_headers(rows)
+    first = heads.orderBy("_path").limit(1).select(F.regexp_count("value", F.lit(",")).alias("commas"), "value").first()
+    names = [n for n in heads.where(F.col("value") == first["value"]).select(records.cells(F.col("value"), first["commas"] + 1)).first()[0] if n]
+    if not header:
+        names, body = [f"_c{k}" for k in range(len(names))], rows
+    found = records.cells(F.col("value"), len(names))
+    table = body.select(found.alias("cells")).select(*[F.col("cells")[k].alias(name) for k, name in enumerate(names)])
+    return records.narrowest_types(table) if infer else table
 
 
 def scan_csv_typed(
@@ -32,73 +48,46 @@ def scan_csv_typed(
     header: bool = False,
     nan_value: str = "NaN",
     null_value: str = "",
+    line_breaks: bool = True,
 ) -> DataFrame:
     """CSV under a declared schema: no inference pass. ``null_value`` fields (empty by default)
     are NULL, ``NaN`` is NaN.
 
-    Leading and trailing white space in text is kept as stored.
+    Leading and trailing white space in text is kept as stored. Quoted fields may hold line breaks;
+    ``line_breaks`` False promises that none does and saves the look for them.
     """
-    return (
-        spark.read.schema(schema)
-        .option("header", header)
-        .option("nullValue", null_value)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("nanValue", nan_value)
-        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
-
-
-def _json_whole_files(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
-    """Objects of files read whole: back-to-back objects are joined with commas and parsed as one array."""
-    raw = spark.read.text(paths, wholetext=True)
-    raw = raw.select(F.col("_metadata.file_name").alias("file_name"), "value")
-    body = F.regexp_replace(F.col("value"), r"\}\s*\{", "},{")
-    arr = F.from_json(F.concat(F.lit("["), body, F.lit("]")), ArrayType(schema))
-    out = raw.where(F.length(F.trim(F.col("value"))) > 0).select("file_name", F.posexplode(arr).alias("_row", "r"))
-    return out.select(
-        "file_name",
-        *[F.col(f"r.{f.name}").alias(f.name) for f in schema.fields],
-        F.lit(0).cast("long").alias("_block"),
-        F.col("_row").cast("long").alias("_row"),
-    )
+    options = {
+        "nullValue": null_value,
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "nanValue": nan_value,
+        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+        "mode": "FAILFAST",
+    }
+    if not (line_breaks and records.csv_spans_lines(spark, path)):
+        return spark.read.schema(schema).option("header", header).options(**options).csv(path)
+    rows = records.csv_records(spark, path)
+    if header:
+        rows = records.split_headers(rows)[1]
+    declared = spark.createDataFrame([], schema).schema
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in declared.fields)
+    return rows.select(F.from_csv("value", columns, options).alias("row")).select("row.*")
 
 
 def scan_json(
-    spark: SparkSession, path: str, schema: StructType, file_name: bool = False, with_position: bool = False
+    spark: SparkSession, path: str, schema: StructType, file_name: bool = False, with_position: bool = False, damaged: str | None = None
 ) -> DataFrame:
     """JSON objects under a declared schema, whether one per line or spread over lines and run together.
 
-    Files are first read line by line (splittable, so a large JSON-lines file is
-    read by many tasks) and each line is parsed on its own. Files with a line
-    that is not exactly one whole object (pretty-printed or back-to-back
-    objects) are then read whole and split into objects, which keeps every
-    object where the multi-line reader would keep only the first.
-    ``with_position`` adds ``_block`` and ``_row``, which order rows as in their file.
+    Lines are read in parallel, also those of one large file. An object that is no valid JSON gives a
+    row of NULLs and leaves the others alone; ``damaged`` names a column for its text.
+    ``with_position`` adds ``_block``, ``_row`` and ``_part``, which order rows as in their file.
     """
-    probe = StructType(schema.fields + [StructField("_corrupt", StringType())])
-    raw = _positioned(spark.read.option("lineSep", "\n").text(path)).where(F.length(F.trim(F.col("value"))) > 0)
-    parsed = raw.select(
-        "file_name",
-        "_block",
-        "_row",
-        F.from_json(F.col("value"), probe, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}).alias("r"),
-        # a closing brace followed by an opening one: several objects on one line
-        F.col("value").rlike(r"\}\s*\{").alias("_several"),
-    )
-    cols = [f.name for f in schema.fields]
-    flagged = parsed.where(F.col("r._corrupt").isNotNull() | F.col("r").isNull() | F.col("_several"))
-    whole_names = [r["file_name"] for r in flagged.select("file_name").distinct().collect()]
-    good = parsed.where(~F.col("file_name").isin(*whole_names)) if whole_names else parsed
-    out = good.select("file_name", *[F.col(f"r.{c}").alias(c) for c in cols], "_block", "_row")
-    if whole_names:
-        base = path.rsplit("/", 1)[0] if any(ch in path.rsplit("/", 1)[-1] for ch in "*?[") else path.rstrip("/")
-        out = out.unionByName(_json_whole_files(spark, [f"{base}/{n}" for n in whole_names], schema))
-    extra = ["_block", "_row"] if with_position else []
-    return out.select(*(["file_name"] if file_name else []), *cols, *extra)
+    rows = records.json_columns(records.json_records(spark, path), schema, damaged)
+    extra = ["_block", "_row", "_part"] if with_position else []
+    text = [damaged] if damaged else []
+    return rows.select(*(["file_name"] if file_name else []), *[f.name for f in schema.fields], *text, *extra)
 
 
 def scan_xml(spark: SparkSession, path: str, row_tag: str, schema: StructType, file_name: bool = False) -> DataFrame:
@@ -135,18 +124,14 @@ def _positioned(df: DataFrame) -> DataFrame:
 def _csv_by_header(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Headered CSV files whose columns may come in another order in each file, matched by name.
 
-    Columns that a file lacks are NULL there. Every file has as many columns as the schema.
+    Columns that a file lacks are NULL there; columns that the schema lacks are left out.
     """
-    names = [f"_c{k}" for k in range(len(schema.fields))]
-    text = StructType([StructField(n, StringType()) for n in names])
-    raw = spark.read.schema(text).option("escape", '"').option("mode", "FAILFAST").csv(path)
-    rows = _positioned(raw).select("file_name", "_block", "_row", F.array(*names).alias("_cells"))
-    first = F.min_by(F.struct("_cells", "_block", "_row"), F.struct("_block", "_row"))
-    headers = rows.groupBy("file_name").agg(first.alias("_header"))
-    joined = rows.join(headers, "file_name").where("_block <> _header._block or _row <> _header._row")
-    cell = lambda name: F.try_element_at("_cells", F.array_position("_header._cells", F.lit(name)).cast("int"))
-    values = [F.when(F.array_contains("_header._cells", f.name), cell(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields]
-    return joined.select("file_name", *values, "_block", "_row")
+    headers, body = records.split_headers(records.csv_records(spark, path))
+    width = (headers.agg(F.max(F.regexp_count("value", F.lit(",")))).first()[0] or 0) + 1
+    headers = headers.select("_path", records.cells(F.col("value"), width).alias("_names"))
+    rows = body.join(headers, "_path").withColumn("_cells", records.cells(F.col("value"), width))
+    values = [F.get("_cells", F.array_position("_names", f.name).cast("int") - 1).cast(f.dataType).alias(f.name) for f in schema.fields]
+    return rows.select("file_name", *values, "_block", "_row", "_part")
 
 
 def ingest_folder(
@@ -156,7 +141,7 @@ def ingest_folder(
 
     Adds ``file_name`` and ``format_rank`` (0 csv, 1 json, 2 xml) so that a later
     keep-first step can order rows by format, file and position (``_block``,
-    ``_row`` with ``with_position``). Empty files and absent formats add no rows.
+    ``_row``, ``_part`` with ``with_position``). Empty files and absent formats add no rows.
     """
     parts = []
     base = folder.rstrip("/")
@@ -167,15 +152,15 @@ def ingest_folder(
         parts.append(js.withColumn("format_rank", F.lit(1)))
     if _glob_exists(spark, base, "*.xml"):
         xml = spark.read.option("rowTag", row_tag).option("ignoreSurroundingSpaces", False).schema(schema).xml(f"{base}/*.xml")
-        parts.append(_positioned(xml).withColumn("format_rank", F.lit(2)))
+        parts.append(_positioned(xml).withColumn("_part", F.lit(0)).withColumn("format_rank", F.lit(2)))
     if not parts:
         empty = spark.createDataFrame([], schema)
         parts.append(empty.select("*", *[F.lit(None).cast(t).alias(n) for n, t in
-                                         (("file_name", "string"), ("_block", "long"), ("_row", "long"), ("format_rank", "int"))]))
+                                         (("file_name", "string"), ("_block", "long"), ("_row", "long"), ("_part", "int"), ("format_rank", "int"))]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
-    extra = ["_block", "_row"] if with_position else []
+    extra = ["_block", "_row", "_part"] if with_position else []
     return out.select(*[f.name for f in schema.fields], "file_name", "format_rank", *extra)
 
 

@@ -98,3 +98,71 @@ def test_sampled_rows_do_not_depend_on_file_splits(spark, tmp_path):
     files.write_csv(source.repartition(9), str(tmp_path / "many"))
     few, many = (flights.sample_export(spark, str(tmp_path / n), str(tmp_path / f"{n}-out"), 0.1) for n in ("few", "many"))
     assert {r[0] for r in few.collect()} == {r[0] for r in many.collect()} and few.count() > 300
+
+
+def test_json_objects_survive_damage_and_text_that_looks_like_a_boundary(spark, tmp_path):
+    from tabprep.plans.cars import LISTING_SCHEMA
+
+    folder = tmp_path / "json"
+    folder.mkdir()
+    # objects damaged on purpose for this test
+    (folder / "a.json").write_text('{"car_model": "a} {b", "price": 1}\n{"car_model": "lost", "price": }\n{"car_model": "x"\n{"car_model": "y"}\n')
+    (folder / "b.json").write_text('{\n  "car_model": "p, {q",\n  "price": 2\n}\n\n{\n  "car_model": "r \\" }{ s"\n}{"car_model": "t"}  {\r\n"fuel": "D"}')
+    (folder / "c.json").write_text('[{"car_model": "m1"},\n {"car_model": "m2"}]\n[]\n')
+    out = files.scan_json(spark, f"{folder}/*.json", LISTING_SCHEMA, file_name=True, with_position=True, damaged="bad")
+    got = [(r.file_name, r.car_model, r.fuel, r.bad) for r in out.orderBy("file_name", "_block", "_row", "_part").collect()]
+    assert got == [
+        ("a.json", "a} {b", None, None),
+        ("a.json", None, None, '{"car_model": "lost", "price": }'),
+        ("a.json", None, None, '{"car_model": "x"'),
+        ("a.json", "y", None, None),
+        ("b.json", "p, {q", None, None),
+        ("b.json", 'r " }{ s', None, None),
+        ("b.json", "t", None, None),
+        ("b.json", None, "D", None),
+        ("c.json", "m1", None, None),
+        ("c.json", "m2", None, None),
+    ]
+    assert files.scan_json(spark, f"{folder}/b.json", LISTING_SCHEMA).count() == 4
+
+
+@pytest.fixture
+def tiny_splits(spark):
+    """File splits of a few bytes, so that records reach from one task into the next."""
+    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    before = {n: spark.conf.get(n) for n in names}
+    for n in names:
+        spark.conf.set(n, "60")
+    yield
+    for n, value in before.items():
+        spark.conf.set(n, value)
+
+
+def test_json_objects_across_file_splits(spark, tmp_path, tiny_splits):
+    import json
+
+    rows = [{"k": k, "s": "}{" * (k % 4) + "x" * k, "more": {"list": [{"a": k}, {"a": 2}]}} for k in range(40)]
+    (tmp_path / "all.json").write_text("".join(json.dumps(r, indent=k % 3) for k, r in enumerate(rows)))
+    schema = spark.createDataFrame([], "k int, s string, more struct<list: array<struct<a: int>>>").schema
+    found = files.scan_json(spark, str(tmp_path / "all.json"), schema, with_position=True).orderBy("_block", "_row", "_part").collect()
+    assert [(r.k, r.s, [x.a for x in r.more.list]) for r in found] == [(r["k"], r["s"], [r["k"], 2]) for r in rows]
+
+
+def test_csv_fields_with_line_breaks_across_file_splits(spark, tmp_path, tiny_splits):
+    rows = [(k, None if k % 5 == 0 else "\n".join(["", 'say "hi"', "a,b", "long " * (k % 7)][: k % 4 + 1]), k / 4) for k in range(60)]
+    df = spark.createDataFrame(rows, "k int, s string, x double")
+    back = orders.csv_roundtrip(df, str(tmp_path / "csv"), mode="overwrite")
+    assert sorted(map(tuple, back.collect())) == rows
+    inferred = files.scan_csv(spark, str(tmp_path / "csv"))
+    assert [t for _, t in inferred.dtypes] == ["int", "string", "double"] and inferred.count() == 60
+    assert {r.k for r in inferred.where("s like '%hi%a,b%'").collect()} == {k for k, s, _ in rows if s and "a,b" in s}
+
+
+def test_listing_files_with_missing_and_further_columns(spark, tmp_path):
+    from tabprep.plans.cars import LISTING_SCHEMA
+
+    (tmp_path / "a.csv").write_text('price,car_model\n1.5,"two\nlines"\n')
+    (tmp_path / "b.csv").write_text("seller,fuel,color,price,car_model,year_of_manufacture,place\nS,Diesel,red,2,x,1999,\n")
+    (tmp_path / "c.csv").write_text("price,car_model\n")
+    rows = files.ingest_folder(spark, str(tmp_path), LISTING_SCHEMA).orderBy("file_name").collect()
+    assert [(r.car_model, r.year_of_manufacture, r.price, r.fuel) for r in rows] == [("two\nlines", None, 1.5, None), ("x", 1999, 2.0, "Diesel")]
