@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabprep.functions.numeric import round_half_even
 from tabprep.functions.text import parse_decimal, strip_whitespace
-from tabprep.operators import clean, enrich, evaluate, features, profile, relational, sampling, stats
+from tabprep.operators import clean, enrich, evaluate, features, markup, profile, relational, sampling, stats
 
 
 def _col(df, name):
@@ -248,8 +248,6 @@ def test_table_step_replaces_outputs_then_drops_inputs(spark, tmp_path_factory):
 
 
 def test_html_extraction_handles_nesting_comments_scripts_and_unclosed_items(spark):
-    from tabprep.operators import markup
-
     # made-up page for the test
     html = (
         '<html><head><script>var s = "</p><table class=\'t\'>";</script></head><body>'
@@ -312,8 +310,6 @@ def test_preprocess_fit_matches_fill_then_standardize(spark):
 
 
 def test_zip_lists_places_lists_side_by_side(spark):
-    from tabprep.operators import markup
-
     # made-up page for the test
     html = (
         '<div class="card-body"><p>by sex</p><ul><li>men 12</li><li>women 10</li></ul></div>'
@@ -386,3 +382,28 @@ def test_index_by_frequency_of_many_values(spark):
         expected[k] = {v: float(n) for n, v in enumerate(sorted(counts, key=lambda v: (-counts[v], v)))}
     assert {(r.id, r.a_index, r.b_index) for r in found.collect()} == {(i, expected[1].get(a, 0.0), expected[2].get(b, 0.0)) for i, a, b in rows}
     assert found.count() == len(rows)
+
+
+def test_lists_after_and_inside_inner_divs(spark):
+    html = (
+        '<div class="page"><DIV class="x card-body"><div><p>Rates by age</p><div>note</div></div>'
+        "<ul><li>one</li><li>two<ul><li>inner</li></ul></li><li>three</ul>"
+        "<div><ul><li>four</li></ul></div></DIV><ul><li>outside</li></ul>"
+        '<div class="card-body"><p>by sex</p><ul><li>other</li></ul></div>'
+        '<div class="card-body"><p>by age</p><divider>x</divider><ul><li>never closed'
+    )
+    pages = spark.createDataFrame([(1, html), (2, "<div class='card-body'>"), (3, None), (4, "")], "page_id long, html string")
+    items = [tuple(r) for r in markup.extract_html_list(pages).orderBy("page_id", "item_no").collect()]
+    assert items == [(1, k + 1, t) for k, t in enumerate(["one", "two", "inner", "three", "four", "never closed"])]
+
+
+def test_character_references_are_decoded_once(spark):
+    texts = {
+        "a&#8211;b &#x2013; &#X1F600;": "a–b – 😀",
+        "&amp;lt; &#38;lt; &lt;b&gt;": "&lt; &lt; <b>",
+        "&#39;q&apos; & &unknown; &#; AT&T": "'q' & &unknown; &#; AT&T",
+        "&#0;&#xD800;&#999999999;": "\ufffd\ufffd\ufffd",
+        "&#160;x&nbsp;": "x",
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", markup.element_text(F.col("t")).alias("out")).collect()
+    assert {r.t: r.out for r in rows} == texts
