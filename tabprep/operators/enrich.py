@@ -1,22 +1,22 @@
 """Enrichment: band (range) lookups, lookup-based imputation and key joins.
 
 A band table maps an inclusive numeric range [lo, hi] (hi NULL = unbounded) to a
-rate. Band tables are small fixed lookups; their size is checked and, within the
-bound, they are compiled into one CASE expression so the lookup stays inside the
-scan's codegen stage with no join at all. Larger band tables fall back to a
-broadcast range join, refused beyond ``MAX_BROADCAST_BANDS`` rows.
+rate. Small band tables are compiled into one CASE expression, so the lookup stays
+inside the scan's codegen stage with no join at all. Larger ones are joined through
+equal stretches of the number line: a row only meets the bands of its own stretch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabprep.functions.numeric import round_half_up
 
 MAX_INLINE_BANDS = 256
+#: Bands up to this number go to every task; more are shuffled to the rows.
 MAX_BROADCAST_BANDS = 100_000
 
 
@@ -45,34 +45,54 @@ def band_value(value: Column, bands: Sequence[dict], field: str) -> Column:
 
 
 def band_lookup(df: DataFrame, value_col: str, bands: DataFrame, source: int, fields=("band_id", "rate")) -> DataFrame:
-    """Add the listed fields of the band holding ``value_col`` (NULL without a match)."""
-    rows = load_bands(bands, source)
+    """Add the listed fields of the band holding ``value_col`` (NULL without a match), for any number of bands."""
+    own = bands.where(F.col("source") == F.lit(source))
+    if len(own.limit(MAX_INLINE_BANDS + 1).collect()) > MAX_INLINE_BANDS:
+        return band_join(df, value_col, bands, source, fields)
+    rows = load_bands(own)
     v = F.col(value_col)
     return df.select("*", *[band_value(v, rows, f).alias(f) for f in fields])
 
 
 def band_join(df: DataFrame, value_col: str, bands: DataFrame, source: int, fields=("band_id", "rate")) -> DataFrame:
-    """Range join for band tables too large to inline; the band side must fit a broadcast."""
-    b = bands.where(F.col("source") == F.lit(source))
-    n = b.count()
-    if n > MAX_BROADCAST_BANDS:
-        raise ValueError(f"band table of {n} rows is too large to broadcast")
-    b = b.select(F.col("lo").alias("_lo"), F.col("hi").alias("_hi"), *[F.col(f) for f in fields])
+    """Range join through as many equal stretches as there are bands.
+
+    Each band is listed under every stretch that it reaches into. As bands never overlap, which is
+    checked, that at most doubles their number.
+    """
+    own = bands.where(F.col("source") == F.lit(source))
+    n, low, high = own.agg(F.count(F.lit(1)), F.min("lo").cast("double"), F.max(F.greatest("lo", "hi")).cast("double")).first()
+    width = ((high - low) / n if n else 0.0) or 1.0
+
+    def stretch(value: Column) -> Column:
+        return F.floor(F.least(F.greatest((value.cast("double") - (low or 0.0)) / width, F.lit(-1.0)), F.lit(float(n)))).cast("long")
+
+    last = F.when(F.col("hi").isNull(), F.lit(n).cast("long")).otherwise(stretch(F.col("hi")))
+    listed = own.select(
+        F.explode(F.sequence(stretch(F.col("lo")), last)).alias("_stretch"), F.col("lo").alias("_lo"), F.col("hi").alias("_hi"), *fields
+    )
+    before = F.lag(F.struct("_lo", "_hi")).over(Window.partitionBy("_stretch").orderBy("_lo"))
+    overlap = listed.withColumn("_before", before).where("_before is not null and (_before._hi is null or _before._hi >= _lo)")
+    if not overlap.isEmpty():
+        raise ValueError(f"overlapping bands, such as {overlap.select('_before', '_lo', '_hi').first()}")
     v = F.col(value_col)
-    cond = (v >= F.col("_lo")) & (F.col("_hi").isNull() | (v <= F.col("_hi")))
-    return df.join(F.broadcast(b), cond, "left").drop("_lo", "_hi")
+    cond = (stretch(v) == F.col("_stretch")) & (v >= F.col("_lo")) & (F.col("_hi").isNull() | (v <= F.col("_hi")))
+    return df.join(F.broadcast(listed) if n <= MAX_BROADCAST_BANDS else listed, cond, "left").drop("_stretch", "_lo", "_hi")
 
 
 def adjusted_band_rate(
     value: Column, group: Column, bands: Sequence[dict], digits: int | None = 3, strict_group: bool = True
 ) -> Column:
-    """Band rate scaled by the band's ``male_ratio`` for group 1.
+    """``adjusted_rate`` of the band that holds ``value``."""
+    return adjusted_rate(band_value(value, bands, "rate"), band_value(value, bands, "male_ratio"), group, digits, strict_group)
+
+
+def adjusted_rate(rate: Column, ratio: Column, group: Column, digits: int | None = 3, strict_group: bool = True) -> Column:
+    """``rate`` scaled by ``ratio`` for group 1.
 
     With ``strict_group`` a group other than 0 or 1 gives NULL; otherwise it
     gets the unscaled rate. ``digits`` rounds the scaled rate half up.
     """
-    rate = band_value(value, bands, "rate")
-    ratio = band_value(value, bands, "male_ratio")
     scaled = rate * ratio
     if digits is not None:
         scaled = round_half_up(scaled, digits)

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark import keyword_only
 from pyspark.ml import Transformer
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.param.shared import HasInputCols, HasOutputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, Window
@@ -22,7 +22,6 @@ from tabprep.operators import stats
 from tabprep.sources.tables import cut_lineage
 
 MAX_CATEGORIES = 10_000
-MAX_PAIRWISE_INPUTS = 64
 #: Values of a column whose indexes are broadcast; each of the others holds at most this part of the rows.
 FREQUENT_VALUES = 10_000
 
@@ -86,64 +85,85 @@ def one_hot(df: DataFrame, vocab: Mapping[str, Sequence[str]], out_type: str = "
     return df.select(*keep, *extra)
 
 
-def label_encode_fit(df: DataFrame, col: str) -> list[str]:
-    return vocabulary_fit(df, [col])[col]
+def label_encode_fit(df: DataFrame, col: str) -> DataFrame:
+    """``(column_name, value, index, code)``: 0-based position of each value in sorted order, and by frequency."""
+    codes = index_by_frequency_fit(df, [col])
+    return _ranked(codes, [F.col("column_name"), F.col("value")], "code")
 
 
-def label_encode(df: DataFrame, col: str, values: Sequence[str] | None = None, out: str | None = None) -> DataFrame:
-    """Add ``<col>_encoded``: 0-based position among sorted distinct values; NULL gives NULL."""
-    values = label_encode_fit(df, col) if values is None else list(values)
-    out = out or f"{col}_encoded"
-    code = None
-    for i, v in enumerate(values):
-        cond = F.col(col) == F.lit(v)
-        code = F.when(cond, F.lit(i)) if code is None else code.when(cond, F.lit(i))
-    code = F.lit(None).cast("int") if code is None else code.cast("int")
-    return df.withColumn(out, code)
+def label_encode(df: DataFrame, col: str, codes: DataFrame | None = None, out: str | None = None) -> DataFrame:
+    """Add ``<col>_encoded``: 0-based position among sorted distinct values; NULL and unseen values give NULL."""
+    codes = label_encode_fit(df, col) if codes is None else codes
+    return _with_code(df, codes, col, "code", out or f"{col}_encoded", F.lit(None)).withColumn(out or f"{col}_encoded", F.col(out or f"{col}_encoded").cast("int"))
 
 
-def index_by_frequency_fit(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """``(column_name, value, index)``: 0-based rank by descending frequency, ties by ascending value.
+def _ranked(table: DataFrame, order: list, name: str) -> DataFrame:
+    """Add ``name``, the 0-based rank within ``column_name`` in the given order, which starts with that column.
 
-    The distinct values are sorted across partitions; a row number within each partition plus the
-    column's value count in the partitions before it gives the rank.
+    Rows are sorted across partitions; a row number within each partition plus the column's rows in
+    the partitions before it gives the rank.
     """
-    order = [F.col("column_name"), F.desc("cnt"), F.col("value")]
-    counts = stats.value_counts(df, cols, "string").repartitionByRange(*order).sortWithinPartitions(*order)
     place = F.monotonically_increasing_id()
-    placed = cut_lineage(counts.select("column_name", "value", F.shiftright(place, 33).alias("part"), place.alias("place")))
+    ranges = table.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = cut_lineage(ranges.withColumn("part", F.shiftright(place, 33)).withColumn("place", place))
     # one row per column and partition
     parts = placed.groupBy("column_name", "part").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("size"))
     before = F.sum("size").over(Window.partitionBy("column_name").orderBy("part")) - F.col("size")
     parts = parts.select("column_name", "part", (before - F.col("first")).alias("shift"))
-    index = (F.col("place") + F.col("shift")).cast("double").alias("index")
-    return placed.join(F.broadcast(parts), ["column_name", "part"]).select("column_name", "value", index)
+    rank = (F.col("place") + F.col("shift")).cast("double").alias(name)
+    return placed.join(F.broadcast(parts), ["column_name", "part"]).select(*table.columns, rank)
+
+
+def index_by_frequency_fit(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``(column_name, value, index)``: 0-based rank by descending frequency, ties by ascending value."""
+    counts = stats.value_counts(df, cols, "string").select("column_name", "value", "cnt")
+    return _ranked(counts, [F.col("column_name"), F.desc("cnt"), F.col("value")], "index").drop("cnt")
 
 
 def index_by_frequency_apply(df: DataFrame, codes: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Add ``<col>_index``; NULL and unseen values get the most frequent value's index, 0.
+    """Add ``<col>_index``; NULL and unseen values get the most frequent value's index, 0."""
+    for c in cols:
+        df = _with_code(df, codes, c, "index", f"{c}_index", F.lit(0.0))
+    return df
+
 
-    The ``FREQUENT_VALUES`` first values of a column are broadcast, so that none of them gathers its
+def _with_code(df: DataFrame, codes: DataFrame, col: str, code: str, out: str, default) -> DataFrame:
+    """Add ``out``, the ``code`` of each value of ``col``; ``default`` for NULL and unseen values.
+
+    The ``FREQUENT_VALUES`` first values by frequency are broadcast, so that none of them gathers its
     rows in one task. Only columns with more values are also joined by value, and there the rows
     that need no further value are spread by their hash.
     """
-    last = {r["column_name"]: r["last"] for r in codes.groupBy("column_name").agg(F.max("index").alias("last")).collect()}
-    out = df
+    own = codes.where(F.col("column_name") == col)
+    frequent = own.where(F.col("index") < FREQUENT_VALUES).select(F.col("value").alias("_value"), F.col(code).alias("_index"))
+    found = df.join(F.broadcast(frequent), F.col(col).cast("string") == F.col("_value"), "left").drop("_value")
+    rare = own.where(F.col("index") >= FREQUENT_VALUES)
+    index = F.col("_index")
+    if not rare.isEmpty():
+        rare = rare.select(F.col("value").alias("_value"), F.lit(0).cast("long").alias("_none"), F.col(code).alias("_rare"))
+        open_value = F.when(F.col("_index").isNull(), F.col(col).cast("string"))
+        found = found.withColumn("_key", F.coalesce(open_value, F.lit("")))
+        found = found.withColumn("_spread", F.when(open_value.isNull(), F.xxhash64(*df.columns)).otherwise(F.lit(0)))
+        found = found.join(rare, (F.col("_key") == F.col("_value")) & (F.col("_spread") == F.col("_none")), "left")
+        index = F.coalesce("_index", "_rare")
+    return found.withColumn(out, F.coalesce(index, default)).drop("_index", "_rare", "_key", "_value", "_spread", "_none")
+
+
+def one_hot_vectors(df: DataFrame, codes: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Add ``<col>_vector``, a sparse indicator vector with one place per value of ``codes``, however many.
+
+    Values are numbered by frequency, as ``index_by_frequency_fit`` gives them. NULL and unseen values
+    have no place set.
+    """
+    sizes = {r["column_name"]: r["count"] for r in codes.groupBy("column_name").count().collect()}
     for c in cols:
-        own = codes.where(F.col("column_name") == c)
-        frequent = own.where(F.col("index") < FREQUENT_VALUES).select(F.col("value").alias("_value"), F.col("index").alias("_index"))
-        out = out.join(F.broadcast(frequent), F.col(c).cast("string") == F.col("_value"), "left").drop("_value")
-        index = F.col("_index")
-        if last.get(c, 0) >= FREQUENT_VALUES:
-            rare = own.where(F.col("index") >= FREQUENT_VALUES)
-            rare = rare.select(F.col("value").alias("_value"), F.lit(0).cast("long").alias("_none"), F.col("index").alias("_rare"))
-            open_value = F.when(F.col("_index").isNull(), F.col(c).cast("string"))
-            out = out.withColumn("_key", F.coalesce(open_value, F.lit("")))
-            out = out.withColumn("_spread", F.when(open_value.isNull(), F.xxhash64(*df.columns)).otherwise(F.lit(0)))
-            out = out.join(rare, (F.col("_key") == F.col("_value")) & (F.col("_spread") == F.col("_none")), "left")
-            index = F.coalesce("_index", "_rare")
-        out = out.withColumn(f"{c}_index", F.coalesce(index, F.lit(0.0))).drop("_index", "_rare", "_key", "_value", "_spread", "_none")
-    return out
+        size = sizes.get(c, 0)
+        df = _with_code(df, codes, c, "index", "_place", F.lit(float(size)))
+        # one place more than there are values, which the encoder then drops
+        named = df.withColumn("_place", F.col("_place").alias("_place", metadata={"ml_attr": {"type": "nominal", "num_vals": size + 1}}))
+        encoder = OneHotEncoder(inputCols=["_place"], outputCols=[f"{c}_vector"], dropLast=True)
+        df = encoder.fit(named).transform(named).drop("_place")
+    return df
 
 
 # ---- min-max scaling -------------------------------------------------------
@@ -185,8 +205,6 @@ def minmax_invert(df: DataFrame, stats_df: DataFrame) -> DataFrame:
 
 
 def _pairs(cols: Sequence[str], squares: bool):
-    if len(cols) > MAX_PAIRWISE_INPUTS:
-        raise ValueError(f"pairwise features of more than {MAX_PAIRWISE_INPUTS} inputs are refused")
     for i, a in enumerate(cols):
         for b in cols[i if squares else i + 1 :]:
             yield a, b

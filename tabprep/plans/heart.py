@@ -257,9 +257,9 @@ FROM p LEFT JOIN (SELECT * FROM rate_bands WHERE source = 2) b
 
 def smoke_band_adjusted_query(spark: SparkSession, root: str) -> DataFrame:
     h = heart_records(spark, root).select("record_id", age_number().alias("age"), "sex")
-    bands = enrich.load_bands(load_table(spark, root, "rate_bands"), source=2)
-    adj = enrich.adjusted_band_rate(F.col("age"), F.col("sex"), bands, digits=3, strict_group=True)
-    return h.select("record_id", "age", "sex", adj.cast("double").alias("rate_adjusted"))
+    found = enrich.band_lookup(h, "age", load_table(spark, root, "rate_bands"), source=2, fields=("rate", "male_ratio"))
+    adj = enrich.adjusted_rate(F.col("rate"), F.col("male_ratio"), F.col("sex"), digits=3, strict_group=True)
+    return found.select("record_id", "age", "sex", adj.cast("double").alias("rate_adjusted"))
 
 
 SMOKE_IMPUTE_FROM_LOOKUP_SQL = f"""
@@ -273,9 +273,9 @@ FROM p LEFT JOIN (SELECT * FROM rate_bands WHERE source = 1) b
 
 def smoke_impute_from_lookup_query(spark: SparkSession, root: str) -> DataFrame:
     h = heart_records(spark, root).select("record_id", "smoke", age_number().alias("age"))
-    bands = enrich.load_bands(load_table(spark, root, "rate_bands"), source=1)
-    est = enrich.observed_or_estimate(F.col("smoke"), enrich.band_value(F.col("age"), bands, "rate"), default=0.0)
-    return h.select("record_id", "smoke", est.alias("smoke_source1"))
+    found = enrich.band_lookup(h, "age", load_table(spark, root, "rate_bands"), source=1, fields=("rate",))
+    est = enrich.observed_or_estimate(F.col("smoke"), F.col("rate"), default=0.0)
+    return found.select("record_id", "smoke", est.alias("smoke_source1"))
 
 
 # ---- cleaning recipes -----------------------------------------------------------

@@ -407,3 +407,40 @@ def test_character_references_are_decoded_once(spark):
     }
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", markup.element_text(F.col("t")).alias("out")).collect()
     assert {r.t: r.out for r in rows} == texts
+
+
+@pytest.mark.parametrize("broadcast", [10, 100_000])
+def test_thousands_of_bands(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(enrich, "MAX_BROADCAST_BANDS", broadcast)
+    bands = [(k, 1, k * k // 50, (k + 1) ** 2 // 50 - 1 - k % 2, k / 7) for k in range(100, 3000)] + [(3000, 1, 180_000, None, 0.5)]
+    table = spark.createDataFrame(bands, "band_id int, source int, lo int, hi int, rate double")
+    values = [None, -5, 0, 199, 200, 250_000, *range(150, 190_000, 37)]
+    df = spark.createDataFrame([(v,) for v in values], "age int")
+    expected = {v: next((b[0] for b in bands if v is not None and b[2] <= v and (b[3] is None or v <= b[3])), None) for v in values}
+    found = enrich.band_lookup(df, "age", table, 1).collect()
+    assert len(found) == len(values) and {r.age: r.band_id for r in found} == expected
+    with pytest.raises(ValueError):
+        enrich.band_lookup(df, "age", table.union(spark.createDataFrame([(1, 1, 5000, 5400, 0.1)], table.schema)), 1)
+
+
+def test_encodings_of_many_categories(spark):
+    from pyspark.ml.classification import LogisticRegression
+
+    rows = [(f"v{k % 20_000:05d}" if k % 9 else "v00001", float(k % 2)) for k in range(40_000)] + [(None, 0.0)]
+    df = spark.createDataFrame(rows, "c string, label double")
+    position = {v: k for k, v in enumerate(sorted({c for c, _ in rows if c}))}
+    found = features.label_encode(df, "c").collect()
+    assert len(found) == len(rows) and all(r.c_encoded == position.get(r.c) for r in found)
+    codes = features.index_by_frequency_fit(df, ["c"])
+    vectors = features.one_hot_vectors(df.union(spark.createDataFrame([("new", 1.0)], df.schema)), codes, ["c"])
+    sizes = {(r.c in position, r.c_vector.size, r.c_vector.numNonzeros()) for r in vectors.collect()}
+    assert sizes == {(True, len(position), 1), (False, len(position), 0)}
+    model = LogisticRegression(featuresCol="c_vector", maxIter=5).fit(vectors)
+    assert model.summary.accuracy > 0.8
+
+
+def test_pairs_of_seventy_columns(spark):
+    cols = [f"c{k}" for k in range(70)]
+    df = spark.createDataFrame([tuple(range(70))], ", ".join(f"{c} int" for c in cols))
+    row = features.pairwise_max(features.pairwise_products(df, cols), cols).first()
+    assert row["c3_x_c69"] == 207 and row["max_c68_c69"] == 69 and len(row) == 70 + 70 * 71 // 2 + 70 * 69 // 2
