@@ -27,31 +27,53 @@ LEAST_SHARE, MOST_SHARE = 0.0005, 0.2
 LEVELS, COPIES = 12, 6
 #: Distinct terms that a task counts before it hands them on.
 COUNTED_TERMS = 1 << 21
+#: Terms that may be named to every task as worth counting; beyond that all terms are counted.
+NAMED_TERMS = 1 << 21
 
 _SUBSETS = keys(COPIES, 51)
 _PRESENT_BITS = 22
 
 
-def document_frequencies(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """(term, docs): in how many texts each hashed term occurs, summed per task before the shuffle."""
+def document_frequencies(docs: DataFrame, text_column: str = "text", only: np.ndarray | None = None, share: float = 0.0) -> DataFrame:
+    """(term, docs): in how many texts each hashed term occurs, summed per task before the shuffle.
+
+    With ``only``, a sorted array of terms, no others are counted. With ``share``, a task leaves out
+    terms that fewer than this share of its own texts have.
+    """
+    wanted = None if only is None else docs.sparkSession.sparkContext.broadcast(only)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+        terms, counts, texts = np.empty(0, np.uint64), np.empty(0, np.int64), 0
+
+        def often() -> pa.RecordBatch:
+            kept = counts >= share * texts
+            return _counted(terms[kept], counts[kept])
+
         for batch in batches:
             for part in slices(batch, "text"):
                 words = find_words(part["text"], NOT_ALPHANUMERIC)
                 found = np.concatenate([np.empty(0, np.uint64), *_distinct(words.hashes(), words.first)])
+                if wanted is not None:
+                    found = found[_among(found, wanted.value)]
                 terms, place = np.unique(np.concatenate((terms, found)), return_inverse=True)
                 counts = np.bincount(place, weights=np.concatenate((counts, np.ones(len(found)))), minlength=len(terms))
+                texts += part.num_rows
                 if len(terms) > COUNTED_TERMS:
-                    yield _counted(terms, counts)
-                    terms, counts = terms[:0], counts[:0]
-        yield _counted(terms, counts)
+                    yield often()
+                    terms, counts, texts = terms[:0], counts[:0], 0
+        yield often()
 
     rows = docs.select(F.col(text_column).cast("string").alias("text"))
     return rows.mapInArrow(run, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs"))
 
 
+def _among(terms: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which terms are in the sorted array ``known``."""
+    if not len(known):
+        return np.zeros(len(terms), dtype=bool)
+    return known[np.minimum(np.searchsorted(known, terms), len(known) - 1)] == terms
+
+
 def _counted(terms: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(counts.astype(np.int64))], ["term", "docs"])
 
@@ -66,11 +88,20 @@ def _distinct(hashes: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
 
 
 def build_lexicon(docs: DataFrame, text_column: str = "text") -> np.ndarray:
-    """The sorted hashes of all terms in the frequency band; their number has a fixed bound."""
+    """The sorted hashes of all terms in the frequency band; their number has a fixed bound.
+
+    A term that a share of all texts have is also in that share of the texts of at least one task.
+    So the tasks first name the terms that are frequent among their own texts, and only these are
+    counted exactly.
+    """
     total = docs.count()
     band = (F.col("docs") >= max(2, LEAST_SHARE * total)) & (F.col("docs") <= max(2, MOST_SHARE * total))
-    table = document_frequencies(docs, text_column).where(band).select("term").toArrow()
-    return np.sort(table["term"].to_numpy().astype(np.int64).view(np.uint64))
+    named = _terms(document_frequencies(docs, text_column, share=LEAST_SHARE).limit(NAMED_TERMS + 1))
+    return _terms(document_frequencies(docs, text_column, named if len(named) <= NAMED_TERMS else None).where(band))
+
+
+def _terms(rows: DataFrame) -> np.ndarray:
+    return np.sort(rows.select("term").toArrow()["term"].to_numpy().astype(np.int64).view(np.uint64))
 
 
 class Fingerprinter:
@@ -218,7 +249,7 @@ def compare_with_edits(docs: DataFrame, lexicon: np.ndarray, id_column: str = "d
     folder = work_dir(spark, "fingerprints")
     order = F.col("doc_id").desc_nulls_last()
     ranges = rows.repartitionByRange(order).sortWithinPartitions(order, "text")
-    ranges.mapInArrow(run, f"{result}, side int, text string").write.parquet(f"{folder}/compared")
+    ranges.mapInArrow(run, f"{result}, side int, text string").write.option("compression", "zstd").parquet(f"{folder}/compared")
     compared = spark.read.parquet(f"{folder}/compared")
 
     sequence = Window.orderBy(order, "side")

@@ -393,3 +393,17 @@ def test_vector_search_matches_brute_force(spark):
         expected += [(q, rank, k, -score) for rank, (score, k) in enumerate(scores[:4], 1)]
     assert sorted(map(tuple, found.collect())) == sorted(expected)
     assert vector_search.top_k(table.limit(0), table.limit(0), 4).count() == 0
+
+
+def test_lexicon_counts_only_named_terms_and_misses_none(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "LEAST_SHARE", 0.05)
+    chance = random.Random(9)
+    rare = [f"r{k}" for k in range(300)]
+    docs = [(k, " ".join(chance.sample(WORDS, 5) + chance.sample(rare, 4))) for k in range(400)] + [(400, None), (401, "")]
+    table = spark.createDataFrame(docs, "doc_id long, text string").repartition(7)
+    band = [r["term"] for r in fingerprints.document_frequencies(table).where("docs >= 0.05 * 402 and docs <= 0.2 * 402").collect()]
+    expected = np.sort(np.array(band, dtype=np.int64).view(np.uint64))
+    assert len(expected) > 10
+    assert (fingerprints.build_lexicon(table) == expected).all()
+    monkeypatch.setattr(fingerprints, "NAMED_TERMS", 3)
+    assert (fingerprints.build_lexicon(table) == expected).all()
