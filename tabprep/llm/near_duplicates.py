@@ -42,6 +42,8 @@ BROADCAST_IDS = 2_000_000
 PAIRED_MEMBERS = 32
 #: Set elements in one block of a large bucket.
 BLOCK_ELEMENTS = 1 << 20
+#: Bytes of text handled at a time.
+PIECE = 1 << 19
 
 _REGISTERS = BANDS * ROWS
 _MASKS, _FACTORS = keys(_REGISTERS, 11), keys(_REGISTERS, 12) | np.uint64(1)
@@ -205,7 +207,7 @@ def _signatures(source: DataFrame, words: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factors = keys(2, 31) | np.uint64(1)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", PIECE):
                 sets = shingle_sets(part["text"], words)
                 full = [s for s in sets if len(s)]
                 registers = iter(sketch(full)) if full else iter(())
@@ -228,7 +230,7 @@ def _full_sets(source: DataFrame, words: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", PIECE):
                 sets = [s.astype("<u8").tobytes() for s in shingle_sets(part["text"], words)]
                 yield pa.RecordBatch.from_arrays([part["id"], pa.array(sets, pa.binary())], ["node", "elements"])
 

@@ -36,7 +36,7 @@ STEPS, STEP_SIZE, DECAY = 20, 0.5, 1e-4
 #: Training cuts long texts into chains of so many words, which it fits side by side.
 CHAIN = 256
 #: Bytes of text scored at a time; a task needs some 25 times as much memory.
-PIECE = 2 << 20
+PIECE = 1 << 20
 
 _KINDS = keys(1 + len(PREFIXES) + len(SUFFIXES), 41)
 
@@ -105,11 +105,12 @@ def document_features(toxic: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
-def _toxic_words(features: np.ndarray, rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Which words of the training texts count as toxic."""
+def _toxic_words(kinds: np.ndarray, kind: np.ndarray, rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Which words of the training texts count as toxic; word i has the features ``kinds[kind[i]]``."""
     base = labels.mean()
-    marked = np.zeros(len(features), dtype=bool)
-    for column in features.T:
+    marked = np.zeros(len(kind), dtype=bool)
+    for feature in kinds.T:
+        column = feature[kind]
         pairs = np.unique(rows.astype(np.int64) * WEIGHTS + column)
         seen = np.bincount(pairs % WEIGHTS, minlength=WEIGHTS)
         toxic = np.bincount(pairs % WEIGHTS, weights=labels[pairs // WEIGHTS], minlength=WEIGHTS)
@@ -131,14 +132,16 @@ def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
     if not 0 < share < 1:
         return model
     words = find_words(texts, NOT_ALPHANUMERIC)
-    parts = slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text", PIECE)
-    features = np.concatenate([word_features(find_words(part["text"], NOT_ALPHANUMERIC)) for part in parts])
-    rows = np.repeat(np.arange(len(labels)), np.diff(words.first))
-    target = _toxic_words(features, rows, labels).astype(np.float64)
-
-    _, one, kind = np.unique(features[:, 0].astype(np.int64) * WEIGHTS + features[:, 2], return_index=True, return_inverse=True)
-    kinds = features[one]
-    del features
+    rows = np.repeat(np.arange(len(labels), dtype=np.int32), np.diff(words.first))
+    # features are kept once per distinct word, in the order of the text
+    _, one, kind = np.unique(words.hashes(), return_index=True, return_inverse=True)
+    order = np.argsort(one)
+    place = np.empty(len(one), dtype=np.int32)
+    place[order] = np.arange(len(one), dtype=np.int32)
+    kind, one = place[kind], one[order]
+    kinds = word_features(Words(words.data, words.starts[one], words.ends[one], words.first, words.offsets))
+    target = _toxic_words(kinds, kind, rows, labels).astype(np.float64)
+
     used = np.diff(words.first, append=words.first[-1])[: len(labels)] > 0
     trains = np.arange(len(labels)) % 2 == 0
     in_training = trains[rows]
