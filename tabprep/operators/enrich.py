@@ -132,6 +132,9 @@ def enrich_outer(df: DataFrame, lookup: DataFrame, left_on: str, right_on: str)
     return matched.unionByName(unmatched, allowMissingColumns=True).select(*df.columns, *lookup.columns)
 
 
-def attach_features(base: DataFrame, features: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Side-by-side columns of two tables, aligned on a key rather than on row position."""
-    return base.join(features, list(key), "inner")
+def attach_features(base: DataFrame, features: DataFrame, key: Sequence[str], keep_all: bool = False) -> DataFrame:
+    """Side-by-side columns of two tables, aligned on a key rather than on row position.
+
+    Rows of ``base`` without features are left out, or have NULLs with ``keep_all``.
+    """
+    return base.join(features, list(key), "left" if keep_all else "inner")

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from tabprep.sources.tables import cut_lineage
+
 
 def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*cols)
@@ -113,6 +115,26 @@ def add_row_id(df: DataFrame, name: str = "row_id") -> DataFrame:
     fixed by writing the result to the shared checkpoint folder; prefer a
     natural key where the data has one.
     """
-    from tabprep.sources.tables import cut_lineage
-
     return cut_lineage(df.withColumn(name, F.monotonically_increasing_id()))
+
+
+def sorted_ranges(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Sort rows into ranges by ``keys`` and then ``order``; ``_part`` numbers the ranges in that order.
+
+    A group that holds a large share of the rows is split over several ranges, so that no task has to
+    sort all of it. At most two groups per range are split.
+    """
+    return cut_lineage(df.repartitionByRange(*keys, *order).withColumn("_part", F.spark_partition_id()))
+
+
+def with_split_groups(ranges: DataFrame, keys: Sequence[str], summary: DataFrame) -> DataFrame:
+    """Add what ``summary`` says of a range's part of a group, for groups that ``sorted_ranges`` split.
+
+    ``summary`` has one row per group and range. Only rows of split groups are broadcast, at most
+    two per range; the columns stay NULL for all other groups. NULL keys are equal.
+    """
+    parts = Window.partitionBy(*keys)
+    split = summary.withColumn("_parts", F.count(F.lit(1)).over(parts)).where("_parts > 1")
+    group = F.struct(*keys, "_part")
+    extra = [c for c in summary.columns if c not in (*keys, "_part")]
+    return ranges.withColumn("_group", group).join(F.broadcast(split.select(group.alias("_group"), *extra)), "_group", "left").drop("_group")

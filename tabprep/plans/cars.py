@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
-from tabprep.operators import clean
+from tabprep.functions.text import WHITESPACE_CLASS
+from tabprep.operators import clean, relational
 from tabprep.sources import catalog, files
 from tabprep.sources.tables import load_table
 
@@ -73,3 +74,52 @@ def multi_format_etl(spark: SparkSession, folder: str, staging: str, table_name:
     staged = files.scan_parquet(spark, staging)
     catalog.replace_table(staged, table_name, table_path)
     return spark.table(table_name)
+
+
+CAR_PRICE_GUIDE_SQL = f"""
+WITH l AS (SELECT DISTINCT file_name, car_model, year_of_manufacture, price, fuel FROM car_listings)
+SELECT trim(regexp_replace(lower(car_model), '{WHITESPACE_CLASS}+', ' ', 'g'), ' ') AS model, year_of_manufacture,
+       count(*) AS n_listings, count(price) AS n_priced, min(price) AS min_price, median(price) AS median_price, max(price) AS max_price
+FROM l GROUP BY 1, 2
+"""
+
+
+def price_guide(listings: DataFrame) -> DataFrame:
+    """Number of listings and lowest, median and highest price per model and year of manufacture.
+
+    A listing repeated within its file counts once. Models differ neither by case nor by white space.
+    Prices are counted first and then ranked in sorted ranges, so that a model with a large share of
+    all listings is spread over tasks and still gets its exact median.
+    """
+    group = ["model", "year_of_manufacture"]
+    model = F.btrim(F.regexp_replace(F.lower("car_model"), f"{WHITESPACE_CLASS}+", " "), F.lit(" "))
+    once = listings.select("file_name", "car_model", "year_of_manufacture", "price", "fuel").distinct()
+    counts = once.groupBy(model.alias("model"), "year_of_manufacture", "price").agg(F.count(F.lit(1)).alias("n"), F.count("price").alias("priced"))
+    ranges = relational.sorted_ranges(counts, group, ["price"])
+    parts = Window.partitionBy(*group)
+    summary = ranges.groupBy(*group, "_part").agg(F.sum("priced").alias("_size"))
+    summary = summary.select(
+        *group, "_part", (F.sum("_size").over(parts.orderBy("_part")) - F.col("_size")).alias("_earlier"), F.sum("_size").over(parts).alias("_all")
+    )
+    here = Window.partitionBy(*group, "_part")
+    ranked = relational.with_split_groups(ranges, group, summary).withColumns({
+        "end": F.sum("priced").over(here.orderBy("price").rowsBetween(Window.unboundedPreceding, 0)) + F.coalesce("_earlier", F.lit(0)),
+        "all": F.coalesce("_all", F.sum("priced").over(here)),
+    })
+
+    def at(place):
+        """The price at a place, counted from 0, in the order of all prices."""
+        return F.max(F.when((F.col("end") > place) & (F.col("end") - F.col("priced") <= place), F.col("price")))
+
+    return ranked.groupBy(*group).agg(
+        F.sum("n").alias("n_listings"),
+        F.sum("priced").alias("n_priced"),
+        F.min("price").alias("min_price"),
+        ((at(F.floor((F.col("all") - 1) / 2)) + at(F.floor(F.col("all") / 2))) / 2).alias("median_price"),
+        F.max("price").alias("max_price"),
+    )
+
+
+def car_price_guide_query(spark: SparkSession, root: str) -> DataFrame:
+    """What each model costs by year of manufacture, over the listings of all files."""
+    return price_guide(car_listings(spark, root))

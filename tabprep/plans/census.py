@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, IntegerType, LongType, StringType, StructField, StructType
 
-from tabprep.functions.text import WHITESPACE_CLASS, strip_spaces
+from tabprep.functions.text import WHITESPACE_CLASS, strip_spaces, strip_whitespace
 from tabprep.operators import clean, enrich, features, profile
 from tabprep.sources import files
 from tabprep.sources.tables import cut_lineage, load_table
@@ -137,3 +137,46 @@ def audit_and_enrich(raw: DataFrame, lookup: DataFrame, report_dir: str) -> Data
     joined = enrich.enrich_outer(df, lookup, "marital_status", "marital_status_statistics")
     files.write_csv(joined, f"{report_dir}/enriched_csv", header=True, mode="overwrite")
     return joined
+
+
+def _stripped_sql(c: str) -> str:
+    return f"regexp_replace({c}, '^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$', '', 'g')"
+
+
+CENSUS_MARITAL_COMPARISON_SQL = f"""
+WITH p AS (SELECT {_stripped_sql('marital_status')} AS status, {_stripped_sql('sex')} AS sex FROM adults WHERE marital_status IS NOT NULL),
+c AS (SELECT status, count(*) FILTER (WHERE sex = 'Male') AS men, count(*) FILTER (WHERE sex = 'Female') AS women
+      FROM p WHERE sex IN ('Male', 'Female') GROUP BY status),
+j AS (SELECT coalesce(status, marital_status_statistics) AS marital_status, coalesce(men, 0) AS n_male, coalesce(women, 0) AS n_female,
+             male AS official_male, female AS official_female FROM c FULL JOIN marital_stats ON status = marital_status_statistics),
+s AS (SELECT *, n_male / nullif(sum(n_male) OVER (), 0) AS sample_male, n_female / nullif(sum(n_female) OVER (), 0) AS sample_female FROM j)
+SELECT marital_status, n_male, n_female, sample_male, sample_female, official_male, official_female,
+       sample_male - official_male AS male_gap, sample_female - official_female AS female_gap FROM s
+"""
+
+
+def marital_comparison(people: DataFrame, official: DataFrame) -> DataFrame:
+    """Shares of men and women per marital status in the sample, beside the official shares.
+
+    People are counted per status before anything is joined, so a frequent status moves as one row.
+    """
+    sexes = {"male": "Male", "female": "Female"}
+    sex = strip_whitespace(F.col("sex"))
+    counted = people.where(F.col("marital_status").isNotNull() & sex.isin(*sexes.values()))
+    counts = cut_lineage(
+        counted.groupBy(strip_whitespace(F.col("marital_status")).alias("marital_status")).agg(
+            *[F.count_if(sex == value).alias(f"n_{name}") for name, value in sexes.items()]
+        )
+    )
+    totals = counts.agg(*[F.sum(f"n_{name}").alias(name) for name in sexes]).first()
+    shares = official.select(F.col("marital_status_statistics").alias("marital_status"), *[F.col(name).alias(f"official_{name}") for name in sexes])
+    table = counts.join(shares, "marital_status", "full").fillna(0, [f"n_{name}" for name in sexes])
+    for name in sexes:
+        share = F.col(f"n_{name}") / F.lit(totals[name] or None).cast("double")
+        table = table.withColumn(f"sample_{name}", share).withColumn(f"{name}_gap", share - F.col(f"official_{name}"))
+    return table.select("marital_status", *[kind.format(name) for kind in ("n_{}", "sample_{}", "official_{}", "{}_gap") for name in sexes])
+
+
+def census_marital_comparison_query(spark: SparkSession, root: str) -> DataFrame:
+    """How the census sample departs from the official marital statistics."""
+    return marital_comparison(adults(spark, root), load_table(spark, root, "marital_stats"))

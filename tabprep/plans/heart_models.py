@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.functions.text import parse_decimal
-from tabprep.operators import evaluate, features, models, sampling, stats
+from tabprep.operators import enrich, evaluate, features, models, sampling, stats
 from tabprep.plans import heart
 from tabprep.sources import catalog, files
 from tabprep.sources.tables import cut_lineage, load_table, work_dir
@@ -120,6 +120,27 @@ def heart_exports_load_query(spark: SparkSession, root: str) -> DataFrame:
     return catalog.append_table(exported_records(load_table(spark, root, "heart_exports")), name, f"{base}/{name}")
 
 
+def ecg_results(exports: DataFrame) -> DataFrame:
+    """Distinct ECG results of the clinics' exports, with the day as a date; NULL where no such day exists."""
+    parts = [F.col(c).try_cast("int") for c in ("ekgyr", "ekgmo", "ekgday")]
+    whole = [F.when(part == F.col(c), F.lpad(part.cast("string"), n, "0")) for part, c, n in zip(parts, ("ekgyr", "ekgmo", "ekgday"), (4, 2, 2))]
+    day = F.concat(whole[0], F.lit("-"), whole[1], F.lit("-"), whole[2]).try_cast("date")
+    return exported_records(exports).distinct().select("record_id", day.alias("ekg_date"), "restecg", "thalrest", "met", "note")
+
+
+def heart_ecg_join_query(spark: SparkSession, root: str) -> DataFrame:
+    """Every heart record with each of its ECG results, or with NULLs if it has none.
+
+    Repeated records and results are removed first. Both tables are then stored by record, which
+    also serves later joins of the study.
+    """
+    base = work_dir(spark, "heart-study")
+    run, buckets = base.rsplit("-", 1)[-1], int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = {"records": heart.heart_records(spark, root).distinct(), "ecgs": ecg_results(load_table(spark, root, "heart_exports"))}
+    stored = {name: catalog.store_by_key(df, f"study_{name}_{run}", f"{base}/{name}", "record_id", buckets) for name, df in parts.items()}
+    return enrich.attach_features(stored["records"], stored["ecgs"], ["record_id"], keep_all=True)
+
+
 def heart_clean_basic_to_table_query(spark: SparkSession, root: str) -> DataFrame:
     """First cleaning recipe, written to a relational table that it replaces."""
     cleaned = heart.clean_basic(heart.heart_records(spark, root))

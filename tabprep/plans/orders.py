@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabprep.functions.text import DECIMAL_PATTERN, WHITESPACE_CLASS, strip_whitespace
@@ -18,8 +18,11 @@ def shop_orders(spark: SparkSession, root: str) -> DataFrame:
     return load_table(spark, root, "shop_orders")
 
 
-def typed_puts(puts: DataFrame) -> DataFrame:
-    """Order date as DATE from 'YYYY-MM-DD' or 'YYYY/MM/DD' (else NULL); amount as DECIMAL(12,2)."""
+def typed_puts(puts: DataFrame, *extra: str) -> DataFrame:
+    """Order date as DATE from 'YYYY-MM-DD' or 'YYYY/MM/DD' (else NULL); amount as DECIMAL(12,2).
+
+    Columns named in ``extra`` are kept as they are.
+    """
     d = F.col("order_date")
     date = (
         F.when(d.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_timestamp(d, F.lit("yyyy-MM-dd")))
@@ -36,6 +39,7 @@ def typed_puts(puts: DataFrame) -> DataFrame:
         "product_category",
         "quantity",
         "load_seq",
+        *extra,
     )
 
 
@@ -87,15 +91,14 @@ def orders_by_category_dates_query(
 
 
 _AMOUNT = f"regexp_replace(total_amount, '^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$', '', 'g')"
+_TYPED = f"""CASE WHEN regexp_matches(order_date, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$') THEN CAST(try_strptime(order_date, '%Y-%m-%d') AS DATE)
+            WHEN regexp_matches(order_date, '^\\d{{4}}/\\d{{2}}/\\d{{2}}$') THEN CAST(try_strptime(order_date, '%Y/%m/%d') AS DATE)
+       END AS order_date,
+       CASE WHEN regexp_matches({_AMOUNT}, '{DECIMAL_PATTERN}') THEN CAST({_AMOUNT} AS DECIMAL(12,2)) END AS total_amount"""
 ORDERS_KEYED_LOAD_SQL = f"""
 WITH w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id, order_id ORDER BY load_seq DESC) AS rn
                           FROM shop_orders) WHERE rn = 1)
-SELECT customer_id, order_id,
-       CASE WHEN regexp_matches(order_date, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$') THEN CAST(try_strptime(order_date, '%Y-%m-%d') AS DATE)
-            WHEN regexp_matches(order_date, '^\\d{{4}}/\\d{{2}}/\\d{{2}}$') THEN CAST(try_strptime(order_date, '%Y/%m/%d') AS DATE)
-       END AS order_date,
-       CASE WHEN regexp_matches({_AMOUNT}, '{DECIMAL_PATTERN}') THEN CAST({_AMOUNT} AS DECIMAL(12,2)) END AS total_amount,
-       product_category, quantity, load_seq
+SELECT customer_id, order_id, {_TYPED}, product_category, quantity, load_seq
 FROM w
 """
 ORDERS_BY_CUSTOMER_SQL = f"SELECT * FROM ({ORDERS_KEYED_LOAD_SQL}) WHERE customer_id = 'C001' ORDER BY order_id"
@@ -105,6 +108,58 @@ ORDERS_BY_CATEGORY_DATES_SQL = (
 )
 
 
+ORDER_CHANGE_HISTORY_SQL = f"""
+WITH p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY load_seq) AS copy FROM shop_orders) WHERE copy = 1),
+t AS (SELECT customer_id, order_id, load_seq, loaded_at, {_TYPED}, product_category, quantity FROM p)
+SELECT customer_id, order_id, CAST(row_number() OVER o AS INTEGER) AS version, load_seq, loaded_at AS valid_from,
+       lead(loaded_at) OVER o AS valid_to, order_date, total_amount, product_category, quantity,
+       total_amount - lag(total_amount) OVER o AS amount_change, CAST(quantity AS BIGINT) - lag(quantity) OVER o AS quantity_change
+FROM t WINDOW o AS (PARTITION BY customer_id, order_id ORDER BY load_seq)
+"""
+
+
+def order_history(puts: DataFrame) -> DataFrame:
+    """Every put of each order as a numbered version with its period of validity and its changes.
+
+    Puts delivered again count once. An order with very many versions is numbered in ranges.
+    """
+    once = typed_puts(puts.dropDuplicates(["load_seq"]), "loaded_at")
+    ranges = relational.sorted_ranges(once, KEYS, ["load_seq"])
+    values = F.struct("total_amount", "quantity")
+    summary = ranges.groupBy(*KEYS, "_part").agg(
+        F.count(F.lit(1)).alias("_size"), F.min_by("loaded_at", "load_seq").alias("_first"), F.max_by(values, "load_seq").alias("_last")
+    )
+    parts = Window.partitionBy(*KEYS).orderBy("_part")
+    summary = summary.select(
+        *KEYS,
+        "_part",
+        (F.sum("_size").over(parts) - F.col("_size")).alias("_earlier"),
+        F.lead("_first").over(parts).alias("_next"),
+        F.lag("_last").over(parts).alias("_previous"),
+    )
+    here = Window.partitionBy(*KEYS, "_part").orderBy("load_seq")
+    previous = F.coalesce(F.lag(values).over(here), F.col("_previous"))
+    versions = relational.with_split_groups(ranges, KEYS, summary)
+    return versions.withColumn("_before", previous).select(
+        *KEYS,
+        (F.row_number().over(here) + F.coalesce("_earlier", F.lit(0))).cast("int").alias("version"),
+        "load_seq",
+        F.col("loaded_at").alias("valid_from"),
+        F.coalesce(F.lead("loaded_at").over(here), F.col("_next")).alias("valid_to"),
+        "order_date",
+        "total_amount",
+        "product_category",
+        "quantity",
+        (F.col("total_amount") - F.col("_before.total_amount")).cast("decimal(13,2)").alias("amount_change"),
+        (F.col("quantity").cast("bigint") - F.col("_before.quantity")).alias("quantity_change"),
+    )
+
+
+def order_change_history_query(spark: SparkSession, root: str) -> DataFrame:
+    """All versions of all orders, of which the keyed table holds only the last."""
+    return order_history(shop_orders(spark, root))
+
+
 CATEGORY_MONTH_SALES_SQL = f"""
 SELECT lower(product_category) AS category, CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS n_orders,
        CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units, CAST(coalesce(sum(total_amount), 0) AS DECIMAL(22,2)) AS revenue

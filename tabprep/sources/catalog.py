@@ -52,6 +52,17 @@ def append_table(df: DataFrame, name: str, path: str) -> DataFrame:
     return spark.table(name)
 
 
+def store_by_key(df: DataFrame, name: str, path: str, key: str, buckets: int) -> DataFrame:
+    """Replace ``name`` by the frame, stored in ``buckets`` parts by the hash of ``key`` and sorted by it.
+
+    Tables stored by the same key in the same number of parts are joined on it without moving a row.
+    """
+    df.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")
+    placed = df.repartition(buckets, key)
+    placed.write.mode("overwrite").option("path", path).format("parquet").bucketBy(buckets, key).sortBy(key).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def run_table_step(
     spark,
     inputs: list[str],

@@ -1,15 +1,21 @@
 """Monthly reports, clinic exports, and what the scraped release pages say about smoking."""
 
+import csv
 import datetime
+import io
+import random
 
 import pytest
 
-from tabprep.plans import flights, heart, heart_models, orders, pages
+from tabprep.plans import cars, census, flights, heart, heart_models, orders, pages
 from tests.oracle import assert_same_rows
 
 CASES = [
     (flights.carrier_month_delays_query, flights.CARRIER_MONTH_DELAYS_SQL),
     (orders.category_month_sales_query, orders.CATEGORY_MONTH_SALES_SQL),
+    (orders.order_change_history_query, orders.ORDER_CHANGE_HISTORY_SQL),
+    (cars.car_price_guide_query, cars.CAR_PRICE_GUIDE_SQL),
+    (census.census_marital_comparison_query, census.CENSUS_MARITAL_COMPARISON_SQL),
 ]
 
 
@@ -77,3 +83,70 @@ def test_elastic_net_grid(spark, root):
     assert len(best) == 1 and best[0].mean_cv_auc == max(r.mean_cv_auc for r in rows) >= 0.7
     assert all((r.test_auc is None) != r.is_best for r in rows)
     assert all(r.mean_cv_auc == 0.5 for r in rows if r.reg_param == 1 and r.elastic_net > 0)
+
+
+@pytest.fixture
+def setting(spark):
+    """Change settings of the session for one test."""
+    before = {}
+
+    def change(name, value):
+        before[name] = spark.conf.get(name)
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_groups_split_over_ranges_keep_order_and_median(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    chance = random.Random(3)
+    day = datetime.datetime(2024, 1, 1)
+    # one order and one car model, made up for this test, that hold most rows
+    puts = [("c", "hot" if k % 5 else f"o{k}", "2024-01-02", str(k % 7), "x", k % 3, k, day + datetime.timedelta(k)) for k in range(3000)]
+    columns = "customer_id string, order_id string, order_date string, total_amount string, product_category string, quantity int, load_seq long, loaded_at timestamp_ntz"
+    history = orders.order_history(spark.createDataFrame(chance.sample(puts, len(puts)) + puts[:50], columns)).where("order_id = 'hot'")
+    rows = history.orderBy("version").collect()
+    wanted = [p for p in puts if p[1] == "hot"]
+    assert [(r.version, r.load_seq, r.valid_from) for r in rows] == [(k + 1, p[6], p[7]) for k, p in enumerate(wanted)]
+    assert [r.valid_to for r in rows] == [p[7] for p in wanted[1:]] + [None]
+    assert [r.quantity_change for r in rows] == [None] + [b[5] - a[5] for a, b in zip(wanted, wanted[1:])]
+
+    listings = [("f", "Hot" if k % 5 else f"m{k}", 2000, float(k), None) for k in range(3001)] + [("f", None, None, None, None)]
+    guide = cars.price_guide(spark.createDataFrame(listings, "file_name string, car_model string, year_of_manufacture int, price double, fuel string"))
+    prices = sorted(p[3] for p in listings if p[1] == "Hot")
+    hot = guide.where("model = 'hot'").first()
+    assert (hot.n_priced, hot.median_price) == (2400, (prices[1199] + prices[1200]) / 2)
+    assert guide.where("model is null").first()[2:] == (1, 0, None, None, None)
+
+
+def test_study_table_holds_every_record_with_its_ecgs(spark, root, odd_root):
+    for folder in (root, odd_root):
+        table = heart_models.heart_ecg_join_query(spark, folder)
+        ecgs = {}
+        for file in spark.read.parquet(f"{folder}/heart_exports.parquet").collect():
+            for line in csv.DictReader(io.StringIO(file.content, newline="")):
+                line = {k.split("(")[0]: v or None for k, v in line.items()}
+                number = lambda name: float(line[name]) if (line.get(name) or "?").replace(".", "", 1).isdigit() else None
+                loaded = tuple(number(name) for name in heart_models.EXPORT_MEASURES) + (line.get("note"),)
+                ecgs.setdefault(int(line["record_id"]), set()).add(loaded)
+        records = spark.read.parquet(f"{folder}/heart_records.parquet").distinct()
+
+        def day(month, day, year):
+            try:
+                return datetime.date(int(year), int(month), int(day))
+            except (TypeError, ValueError):
+                return None
+
+        wanted = [(r.record_id, day(*e[:3]), *e[3:]) for r in records.collect() for e in ecgs.get(r.record_id, [(None,) * 7])]
+        got = table.select("record_id", "ekg_date", "restecg", "thalrest", "met", "note")
+        assert sorted(map(repr, wanted)) == sorted(repr(tuple(r)) for r in got.collect())
+        assert table.columns[:-5] == records.columns
+        assert table.select(*records.columns).distinct().exceptAll(records).count() == 0
+
+
+def test_tables_stored_by_record_are_joined_in_place(spark, root, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = heart_models.heart_ecg_join_query(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in plan and "Exchange" not in plan
