@@ -145,12 +145,12 @@ def ingest_folder(
     """
     parts = []
     base = folder.rstrip("/")
-    if _glob_exists(spark, base, "*.csv"):
+    if glob_exists(spark, base, "*.csv"):
         parts.append(_csv_by_header(spark, f"{base}/*.csv", schema).withColumn("format_rank", F.lit(0)))
-    if _glob_exists(spark, base, "*.json"):
+    if glob_exists(spark, base, "*.json"):
         js = scan_json(spark, f"{base}/*.json", schema, file_name=True, with_position=True)
         parts.append(js.withColumn("format_rank", F.lit(1)))
-    if _glob_exists(spark, base, "*.xml"):
+    if glob_exists(spark, base, "*.xml"):
         xml = spark.read.option("rowTag", row_tag).option("ignoreSurroundingSpaces", False).schema(schema).xml(f"{base}/*.xml")
         parts.append(_positioned(xml).withColumn("_part", F.lit(0)).withColumn("format_rank", F.lit(2)))
     if not parts:
@@ -164,7 +164,7 @@ def ingest_folder(
     return out.select(*[f.name for f in schema.fields], "file_name", "format_rank", *extra)
 
 
-def _glob_exists(spark: SparkSession, folder: str, pattern: str) -> bool:
+def glob_exists(spark: SparkSession, folder: str, pattern: str) -> bool:
     """Whether the folder holds files matching ``pattern`` (a metadata listing, no data read)."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

@@ -71,7 +71,9 @@ def _quoted_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 def csv_spans_lines(spark: SparkSession, path: str | list[str]) -> bool:
     """Whether any quoted field of the CSV files holds a line break; reads up to the first one."""
-    return not _quoted_lines(spark, path).where("_odd = 1").isEmpty()
+    quoted = F.filter(F.split("value", '"'), lambda part, k: (k % 2 == 1) & part.contains("\r"))
+    returns = F.col("value").contains("\r") & (F.size(quoted) > 0)
+    return not _quoted_lines(spark, path).where((F.col("_odd") == 1) | returns).isEmpty()
 
 
 def csv_records(spark: SparkSession, path: str | list[str]) -> DataFrame:

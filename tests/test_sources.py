@@ -5,10 +5,11 @@ import os
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tabprep.operators import relational
-from tabprep.plans import orders
-from tabprep.sources import files
+from tabprep.plans import orders, pages
+from tabprep.sources import files, releases
 
 SCHEMA = "id string, note string, n int, at timestamp_ntz"
 ROWS = [
@@ -166,3 +167,35 @@ def test_listing_files_with_missing_and_further_columns(spark, tmp_path):
     (tmp_path / "c.csv").write_text("price,car_model\n")
     rows = files.ingest_folder(spark, str(tmp_path), LISTING_SCHEMA).orderBy("file_name").collect()
     assert [(r.car_model, r.year_of_manufacture, r.price, r.fuel) for r in rows] == [("two\nlines", None, 1.5, None), ("x", 1999, 2.0, "Diesel")]
+
+
+def test_archived_pages_arrive_unchanged(spark, tmp_path, tiny_splits):
+    # page texts made up for this test
+    texts = ["a\r\nb", "a\rb", " \t x ", "", '"q" \\ \\"', "\n", "é😀,\n\n", "x\\", "\r", "\\N", "null", "1,2\n" * 50]
+    day = datetime.datetime(2024, 2, 29, 1, 2, 3, 45)
+    for part, chosen in enumerate((texts, ["one\rline"])):
+        lines = ["page_id,url,fetched_at,html"] + ['{},"u",2024-02-29T01:02:03.000045,"{}"'.format(k, t.replace('"', '""')) for k, t in enumerate(chosen)]
+        (tmp_path / f"{part}.csv").write_bytes("\n".join(lines).encode())
+        for _ in range(2):
+            loaded = pages.load_archive(spark, str(tmp_path / f"{part}.csv"), str(tmp_path / "tables"))
+            assert sorted(map(tuple, loaded.collect())) == [(k, "u", day, t) for k, t in enumerate(chosen)]
+
+
+def test_a_step_publishes_all_its_tables_or_none(spark, tmp_path):
+    root = str(tmp_path / "tables")
+    assert releases.current(spark, root) == {}
+    assert releases.publish(spark, root, {"a": spark.range(3), "b": spark.range(5)}) == {"a": 3, "b": 5}
+    old = releases.read(spark, root, "a")
+
+    def fails(tables):
+        broken = tables["b"].select(F.raise_error(F.lit("stop")).alias("x"))
+        return {"a": spark.range(9), "b": broken}
+
+    with pytest.raises(Exception, match="stop"):
+        releases.run_step(spark, root, ["b"], fails)
+    assert {name: t["n_rows"] for name, t in releases.current(spark, root).items()} == {"a": 3, "b": 5}
+    assert releases.run_step(spark, root, ["a"], lambda t: {"a": t["a"].where("id > 0"), "c": t["a"]}, drop=["b"]) == {"a": 2, "c": 3}
+    assert set(releases.current(spark, root)) == {"a", "c"}
+    assert (old.count(), releases.read(spark, root, "a").count()) == (3, 2)
+    with pytest.raises(KeyError):
+        releases.read(spark, root, "b")
