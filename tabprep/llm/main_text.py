@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.llm.samples import hashed_sample
-from tabprep.llm.toxicity import marginals
+from tabprep.llm.toxicity import messages
 from tabprep.sources.tables import load_table
 
 #: Largest number of pages that the field is trained on, picked by a hash of the page.
@@ -37,11 +37,22 @@ OTHER_NAMES = (
     "sharing social related recommended breadcrumb breadcrumbs pagination pager copyright widget toolbar skip tags dialog"
 ).split()
 
-_SKIPPED = "script|style|noscript|template|textarea|select|button|svg|iframe|title"
+#: Names that say where a part stands or how it is built, and nothing of what it holds.
+LAYOUT_NAMES = (
+    "area bar block bottom box buttons card center column container first float footnote grid group icons inner item items last left links list "
+    "outer page panel primary region right row secondary section site slot sticky top unit view wrap wrapper"
+).split()
+#: First words of class names that file a page under a subject.
+_SUBJECTS = ("tag", "category", "topic", "subject")
+
+#: Elements whose content is no markup, so that they end only at their own closing tag, and others without text of the page.
+_RAW, _CLOSED = "script|style|textarea|iframe|title", "noscript|template|select|button|svg"
 _ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*+"
-#: Comments, self-closed drawings and formulas, skipped elements (1), formulas (2), other tags (3 to 5).
+#: Comments, self-closed drawings and formulas, skipped elements (1 and 2), formulas (3), other tags (4 to 6).
+#: A skipped element that is never closed loses only the text up to the next tag.
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|$)|<(?:svg|math)\b{_ATTRIBUTES}(?<=/)>|<({_SKIPPED})\b[^>]*>.*?(?:</\1\s*>|$)"
+    rf"<!--.*?(?:-->|$)|<(?:svg|math)\b{_ATTRIBUTES}(?<=/)>|<({_RAW})\b[^>]*>.*?(?:</\1\s*>|$)"
+    rf"|<({_CLOSED})\b{_ATTRIBUTES}>(?:(?:[^<]|<(?!/?\2\b))*+</\2\s*>|[^<]*)"
     rf"|<math\b{_ATTRIBUTES}>((?:[^<]|<(?!/?math\b))*+)</math\s*>|<(/?)([a-zA-Z][a-zA-Z0-9]*)({_ATTRIBUTES})>|<[!?/][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
@@ -51,6 +62,7 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark math nobr object param embed q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_BLOCKS = _INLINE | {"p"}
+_KNOWN = frozenset([*MAIN_NAMES, *OTHER_NAMES, *LAYOUT_NAMES])
 
 
 @dataclass
@@ -63,6 +75,18 @@ class Block:
     linked: int
 
 
+def telling_words(name: str) -> list[str]:
+    """The words of a class name or id that tell what its element holds.
+
+    In ``cookie-notice`` and ``sidebar-left`` every word is known and counts. Otherwise the last word is
+    what the element is, and those before it only describe it: ``social-sciences`` are sciences.
+    """
+    words = [w.lower() for w in _WORD.findall(name) if len(w) > 1]
+    if len(words) > 1 and words[0] in _SUBJECTS:
+        return []
+    return words if all(w in _KNOWN for w in words) else words[-1:]
+
+
 def leaf_blocks(html: str) -> list[Block]:
     """The non-blank blocks of a page in order, with character references decoded."""
     blocks: list[Block] = []
@@ -89,8 +113,8 @@ def leaf_blocks(html: str) -> list[Block]:
     for token in _TOKEN.finditer(html):
         add(html[at : token.start()])
         at = token.end()
-        add(_MARKUP.sub("", token[2] or ""))
-        tag = (token[4] or "").lower()
+        add(_MARKUP.sub("", token[3] or ""))
+        tag = (token[5] or "").lower()
         if not tag:
             continue
         if tag == "br":
@@ -98,7 +122,7 @@ def leaf_blocks(html: str) -> list[Block]:
             continue
         if tag not in _INLINE:
             flush()
-        if token[3]:
+        if token[4]:
             depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
             if depth:
                 del stack[depth:]
@@ -109,11 +133,11 @@ def leaf_blocks(html: str) -> list[Block]:
             while stack[-1][0] in _CLOSED_BY_BLOCKS or tag == stack[-1][0] in ("li", "dt", "dd", "tr", "td", "th", "option"):
                 stack.pop()
         names = stack[-1][1]
-        if tag not in _INLINE and tag not in ("html", "p"):
+        if tag not in _INLINE and tag != "html":
             own = [tag] if tag in MAIN_NAMES or tag in OTHER_NAMES else []
-            if token[5] and tag != "body":
-                for m in _NAMES.finditer(token[5]):
-                    own += [w.lower() for w in _WORD.findall(m[1] or m[2] or m[3] or "")]
+            if token[6] and tag != "body":
+                for m in _NAMES.finditer(token[6]):
+                    own += [w for name in (m[1] or m[2] or m[3] or "").split() for w in telling_words(name)]
             if tag == "body":
                 own = []
             names = tuple(dict.fromkeys((*names, *own)))
@@ -165,7 +189,7 @@ def start_weights() -> dict[str, float]:
 
 
 def _disguised(blocks: list[Block], main: list[bool], chance: random.Random) -> tuple[list[Block], list[bool]]:
-    """The page with renamed elements, and with side matter that reads like its paragraphs."""
+    """The page with renamed elements, and with side matter around and amid its paragraphs that reads like them."""
     body = tuple(chance.sample(MAIN_NAMES, chance.randint(1, 2)))
     out, labels = [], []
     for block, label in zip(blocks, main):
@@ -173,14 +197,22 @@ def _disguised(blocks: list[Block], main: list[bool], chance: random.Random) ->
         out.append(Block(block.text, names, block.tag, block.linked))
         labels.append(label)
     paragraphs = [b for b, label in zip(blocks, main) if label]
-    for place in (0, len(out)):
-        aside = (*(body if chance.random() < 0.5 else ()), chance.choice(OTHER_NAMES))
-        extra = [Block(b.text, aside, chance.choice(("p", "div", "li")), 0) for b in chance.sample(paragraphs, min(3, len(paragraphs)))]
+    within = chance.choice([k for k, label in enumerate(main) if label])
+    for place in (len(out), within, 0):
+        aside = (*(body if place == within or chance.random() < 0.5 else ()), chance.choice(OTHER_NAMES))
+        extra = [Block(b.text, aside, chance.choice(("p", "div", "li")), 0) for b in chance.sample(paragraphs, min(1 if place == within else 3, len(paragraphs)))]
         out[place:place] = extra
         labels[place:place] = [False] * len(extra)
     return out, labels
 
 
+def neighbours(scores: np.ndarray, forward: np.ndarray, after: np.ndarray, transitions: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Expected number of each pair of labels over the blocks ``pairs`` and those that follow them."""
+    ahead = np.exp(np.clip(scores[pairs + 1], -30, 30)) * after[pairs + 1]
+    odds = np.stack([np.ones(len(pairs)), ahead, forward[pairs], forward[pairs] * ahead]) * np.exp(transitions).reshape(4, 1)
+    return (odds / odds.sum(axis=0)).sum(axis=1).reshape(2, 2)
+
+
 def fit_pages(pages: list[str]) -> PageModel:
     """Train on the pages that have an ``article`` or ``main`` element; without any, keep the start weights."""
     chance = random.Random(7)
@@ -203,11 +235,20 @@ def fit_pages(pages: list[str]) -> PageModel:
     weights, squares = start.copy(), np.full(len(index), 1e-6)
     inside = np.ones(len(rows) - 1, dtype=bool)
     inside[first[1:-1] - 1] = False
+    pairs, pair_squares = np.flatnonzero(inside), np.full((2, 2), 1e-6)
+    seen = np.zeros((2, 2))
+    np.add.at(seen, (target[pairs].astype(int), target[pairs + 1].astype(int)), 1)
     for _ in range(STEPS):
-        likely = marginals(np.bincount(row, weights=weights[column], minlength=len(rows)), first, model.transitions)
+        scores = np.bincount(row, weights=weights[column], minlength=len(rows))
+        forward, after = messages(scores, first, model.transitions)
+        likely = forward * after / (1 + forward * after)
+        slope = seen - neighbours(scores, forward, after, model.transitions, pairs)
+        pair_squares += slope**2
+        steps = STEP_SIZE * slope / np.sqrt(pair_squares)
         slope = np.bincount(column, weights=(target - likely)[row], minlength=len(index)) - DECAY * len(rows) * (weights - start) / 10
         squares += slope**2
         weights += STEP_SIZE * slope / np.sqrt(squares)
+        model.transitions = model.transitions + steps
     model.weights |= dict(zip(index, weights.tolist()))
     return model
 

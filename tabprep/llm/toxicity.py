@@ -60,8 +60,8 @@ def word_features(words: Words) -> np.ndarray:
     return np.stack([((c ^ kind) % np.uint64(WEIGHTS)).astype(np.int32) for c, kind in zip(columns, _KINDS)], axis=1)
 
 
-def marginals(scores: np.ndarray, first: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Probability that each word is toxic, given its text's other words (forward-backward).
+def messages(scores: np.ndarray, first: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Odds that each word is toxic by the words up to it, and by those after it (forward-backward).
 
     ``scores`` holds the log-odds of single words; the words of text i are ``first[i]:first[i + 1]``.
     All texts advance by one word at a time together.
@@ -89,6 +89,12 @@ def marginals(scores: np.ndarray, first: np.ndarray, transitions: np.ndarray) ->
         later = begins[:n] + t + 1
         ratio[:n] = odds[later] * after[later]
         after[later - 1] = (toxic_clean + toxic_toxic * ratio[:n]) / (clean_clean + clean_toxic * ratio[:n])
+    return forward, after
+
+
+def marginals(scores: np.ndarray, first: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Probability that each word is toxic, given its text's other words."""
+    forward, after = messages(scores, first, transitions)
     joint = forward * after
     return joint / (1 + joint)
 
