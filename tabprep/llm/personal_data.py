@@ -44,6 +44,8 @@ _AT = re.compile(r"@| at | ?[(\[] ?at ?[)\]] ?", re.IGNORECASE)
 _DOT = re.compile(r"\.| dot | ?[(\[] ?dot ?[)\]] ?", re.IGNORECASE)
 #: Separators of spelled-out addresses. A plain word before " at example.com" is no name: "look at example.com" is prose.
 _SPELLED = re.compile(r"(?:[(\[] ?(?:at|dot) ?[)\]] ?| dot |[._][a-z]++ at (?=[a-z0-9-]++\.[a-z]))[a-z0-9.-]*+", re.IGNORECASE)
+#: What tells a name from a plain word.
+_NAMED = re.compile(r"[0-9]|[._][a-z]+$", re.IGNORECASE)
 _NUMERIC = frozenset("0123456789 ().-+/")
 
 Span = tuple[str, int, int]
@@ -137,11 +139,14 @@ def candidates(text: str) -> list[tuple[Span, list[str]]]:
                     shape.append(f"check {luhn(digits)} {digits[0] in '3456'}")
                 if len(groups) == 4 and signs == "9.9.9.9":
                     shape.append(f"octets {max(map(int, groups)) <= 255}")
-                kinds = ("ip", "card", "phone")
+                # a card number needs its check digit; plain digits are no phone number, but may be any other
+                kinds = ("ip", *(["card"] if len(digits) >= 13 and luhn(digits) else []), *(["phone"] if signs != "9" else []))
             elif (at := _AT.search(span)) and (dot := _DOT.search(span, at.end())):
                 name, host = _DOT.sub(".", span[: at.start()]), _DOT.sub(".", span[at.end() :])
                 if " " in name or not _DOMAIN.fullmatch(host):
                     continue
+                if at[0].lower() == " at " and dot[0] == "." and not _NAMED.search(name):
+                    continue
                 shape = [f"at {at[0].lower().replace(' ', '')}", f"dot {dot[0].lower().replace(' ', '')}", f"name {bool(re.search('[0-9._]', name))}"]
                 shape.append(f"end {len(host.rpartition('.')[2]) in (2, 3, 4)}")
                 kinds = ("email",)

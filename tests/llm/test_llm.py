@@ -3,6 +3,7 @@
 All texts, pages, addresses and numbers here are made up for the tests.
 """
 
+import itertools
 import os
 import random
 import re
@@ -202,6 +203,14 @@ def test_spelled_out_addresses_are_found_without_any_digit():
         assert personal_data.find_spans(text, weights) == []
 
 
+def test_added_spans_do_not_hang_on_digits_nearby():
+    weights = personal_data.fit_spans(made_up_contacts(300))
+    found = lambda text: [(k, text[a:b]) for k, a, b, _ in personal_data.find_spans(text, weights)]
+    for text in ("look at example.com for 24 more", "3 of us met at home.The dog ran", "order 5551234567 was sent", "item 4111.1111.1111.1112 is new"):
+        assert found(text) == []
+    assert found("paid by 4111.1111.1111.1111 today") == [("card", "4111.1111.1111.1111")]
+
+
 def test_redaction_of_odd_documents(spark):
     docs = odd_docs(spark, [(9, "mail a.b@c.example and 10.0.0.1!", "en", "s", 1, "a")])
     clean = personal_data.redact(docs, personal_data.fit_personal_data(docs))
@@ -321,6 +330,38 @@ def test_formulas_and_objects_stay_in_the_article():
     assert [b.text for b in main_text.leaf_blocks("<p>a <math><mi>x</mi><p>b")] == ["a", "x", "b"]
 
 
+def test_side_matter_and_unclosed_elements_around_an_article():
+    model = main_text.fit_pages([PAGE.format("article", "article")] * 20)
+    long = "This paragraph is long enough to look like the text of an article to any reader."
+
+    def found(html):
+        blocks = main_text.leaf_blocks(html)
+        return [b.text for b, main in zip(blocks, model.labels(blocks)) if main]
+
+    for name in ("advertisement", "cookie-notice", "newsletter-signup"):
+        assert found(f'<article><p>{long}</p><p class="{name}">{long} Buy now.</p><p>{long}</p></article>') == [long, long]
+    for opened in ("<button>Share", '<svg class="icon">', "<select><option>", "<noscript>"):
+        assert found(f"<article><p>{long}</p>{opened}<p>{long}</p><button>Like</button><p>{long}</p></article>") == [long] * 3
+    for name in ("social-sciences", "category-notices tag-share", "post search-engines"):
+        assert found(f'<nav>Home</nav><article class="{name}"><p>{long}</p></article>') == [long]
+    assert main_text.telling_words("sidebarLeft") == ["sidebar", "left"]
+
+
+def test_expected_neighbours_match_enumeration():
+    chance = np.random.default_rng(4)
+    scores, transitions = chance.normal(size=7), chance.normal(size=(2, 2))
+    first, pairs = np.array([0, 4, 7]), np.array([0, 1, 2, 4, 5])
+    wanted = np.zeros((2, 2))
+    for low, high in ((0, 4), (4, 7)):
+        ways = list(itertools.product((0, 1), repeat=high - low))
+        weight = [np.exp(np.dot(w, scores[low:high]) + sum(transitions[a, b] for a, b in zip(w, w[1:]))) for w in ways]
+        for way, share in zip(ways, np.array(weight) / sum(weight)):
+            for a, b in zip(way, way[1:]):
+                wanted[a, b] += share
+    got = main_text.neighbours(scores, *toxicity.messages(scores, first, transitions), transitions, pairs)
+    assert np.allclose(got, wanted)
+
+
 # ------------------------------------------------------------------ licences, fingerprints, vectors
 
 
