@@ -23,6 +23,8 @@ from tabprep.sources.tables import load_table, work_dir
 BLOCK, QUERIES = 2048, 512
 #: Exact vectors read at a time for one query.
 READ = 64
+#: Largest size of all queries together that is sent to every task.
+BROADCAST_BYTES = 10 << 20
 
 _BLOCK_TYPE = "block long, size int, ids binary, low binary, step binary, cells binary, exact binary"
 
@@ -153,13 +155,24 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, id_column: str = "id",
                 blocks = pa.array([row["query_block"]] * len(out), pa.int64())
                 yield pa.RecordBatch.from_arrays([blocks, *columns], ["query_block", "query_id", "place", "id", "score"])
 
-    coarse = blocks.select("size", "ids", "low", "step", "cells")
-    meets = F.col("size") == F.col("query_size")
-    floors = coarse.join(asked, meets).mapInArrow(scan, "query_block long, floors binary")
+    asked_bytes = asked.agg(F.sum(F.length("query") + F.length("query_ids"))).first()[0] or 0
+
+    def met(rows: DataFrame, asked: DataFrame) -> DataFrame:
+        """Every block of vectors with every block of queries of its length."""
+        same = F.col("size") == F.col("query_size")
+        if asked_bytes <= BROADCAST_BYTES:
+            return rows.join(F.broadcast(asked), same)
+        # most vectors have the same length, so their blocks are dealt out and meet copies of the queries
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        copies = asked.withColumn("query_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        dealt = rows.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)).cast("int"))
+        return dealt.join(copies.hint("merge"), same & (F.col("part") == F.col("query_part"))).drop("part", "query_part")
+
+    floors = met(blocks.select("size", "ids", "low", "step", "cells"), asked).mapInArrow(scan, "query_block long, floors binary")
     reached = floors.groupBy("query_block").applyInArrow(surely, "query_block long, reached binary")
     reached.write.parquet(f"{folder}/reached")
     asked = asked.join(spark.read.parquet(f"{folder}/reached"), "query_block")
-    found = blocks.drop("block").join(asked, meets).mapInArrow(read, "query_block long, query_id long, place long, id long, score long")
+    found = met(blocks.drop("block"), asked).mapInArrow(read, "query_block long, query_id long, place long, id long, score long")
     ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_block", "place").orderBy(F.desc("score"), "id")))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 

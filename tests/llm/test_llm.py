@@ -421,7 +421,10 @@ def test_fingerprints_follow_similarity_and_ids(spark):
     assert fingerprints.compare_with_edits(docs.limit(0), np.empty(0, np.uint64)).count() == 0
 
 
-def test_vector_search_matches_brute_force(spark):
+@pytest.mark.parametrize("broadcast", [10 << 20, 0])
+def test_vector_search_matches_brute_force(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(vector_search, "BROADCAST_BYTES", broadcast)
+    monkeypatch.setattr(vector_search, "BLOCK", 20)
     chance = np.random.default_rng(1)
     rows = [(k, chance.integers(-50, 50, 8 if k % 5 else 3).tolist()) for k in range(300)]
     rows += [(300, rows[7][1]), (301, None), (302, [1, None, 3]), (None, [1] * 8), (303, [])]
