@@ -405,15 +405,13 @@ def heart_compare_classifiers_query(spark: SparkSession, root: str, grids=None)
 
 
 def heart_select_best_model_query(spark: SparkSession, root: str) -> DataFrame:
-    """Candidates are one setting of each family, scored on a fifth of the training rows held out from their fits."""
+    """Candidates are one setting of each family, scored by their mean accuracy over five folds of the training rows."""
     train, _, _ = prepared_split(spark, root)
-    folded = cut_lineage(sampling.assign_folds(train, 5, SEED + 7, KEY, groups=["target"]))
-    fit_rows, validation = folded.where("fold <> 0"), folded.where("fold = 0")
     rows = []
     for pos, family in enumerate(["logistic_regression", "decision_tree", "random_forest", "linear_svm"]):
         setting = {"n_trees": 100, "max_depth": 10} if family == "random_forest" else {}
-        _, s = models.fit_score(family, setting, fit_rows, validation)
-        rows.append((family, pos, evaluate.accuracy_value(s, "label", "prediction")))
+        scores, *_ = search(family, [setting], train, 5, "accuracy", SEED)
+        rows.append((family, pos, float(scores[0])))
     cands = spark.createDataFrame(rows, "candidate string, position int, score double")
     return evaluate.select_best(cands)
 

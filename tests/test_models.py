@@ -49,3 +49,9 @@ def test_noise_trials_report_running_intervals(spark, mid_root, tmp_path):
     assert trials[0].mean_acc is None and all(0 <= t.accuracy <= 1 for t in trials)
     for t in trials[1:]:
         assert t.lo <= t.mean_acc <= t.hi
+
+
+def test_best_model_has_the_highest_mean_fold_accuracy(spark, root):
+    rows = heart_models.heart_select_best_model_query(spark, root).collect()
+    assert [r.candidate for r in rows if r.is_best] == [max(rows, key=lambda r: r.score).candidate]
+    assert len(rows) == 4 and all(0.5 < r.score <= 1 for r in rows)
