@@ -29,7 +29,7 @@ def test_the_top_of_a_forest_votes_as_a_forest_of_less_depth(spark, rows, tmp_pa
         assert [r[column] for r in leads] == pytest.approx(votes)
 
 
-@pytest.mark.parametrize("family", ["random_forest"])
+@pytest.mark.parametrize("family", ["random_forest", "decision_tree"])
 def test_a_grid_grows_one_forest_per_fold(rows, monkeypatch, family):
     grown, make = [], models.make_estimator
     monkeypatch.setattr(models, "make_estimator", lambda family, params, *a, **b: grown.append(params) or make(family, params, *a, **b))
