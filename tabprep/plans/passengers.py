@@ -2,28 +2,33 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import keyword_only
 from pyspark.ml import Pipeline, Transformer
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param.shared import HasInputCols
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from tabprep.functions.random import keyed_uniform
-from tabprep.operators import clean, evaluate, features, sampling
+from tabprep.operators import clean, evaluate, features, forests, sampling
 from tabprep.operators.features import PairwiseProduct
 from tabprep.operators.models import TREE_SETTINGS
-from tabprep.sources.tables import load_table
+from tabprep.sources.tables import cut_lineage, load_table, work_dir
 
 CATEGORIES = ["sex", "cabin", "embarked"]
 # Vocabulary of the passenger indicators, sorted and complete.
 ONE_HOT_VOCABULARY = {"sex": ["female", "male"], "embarked": ["C", "Q", "S"]}
 INDEXED = ["sex", "embarked", "cabin"]
 SEED = 42
+SURVIVAL_DEPTHS = [2, 4, 6, 8, 10]
+SURVIVAL_FOLDS = 3
 
 
 def passengers(spark: SparkSession, root: str) -> DataFrame:
@@ -113,60 +118,60 @@ class InvalidIndexToMostFrequent(Transformer, HasInputCols, DefaultParamsReadabl
         return dataset.select(*[exprs[c].alias(c) if c in exprs else F.col(c) for c in dataset.columns])
 
 
-def survival_pipeline(numeric: list[str], strings: list[str], max_bins: int = 32, seed: int = SEED) -> Pipeline:
-    """Index strings by training frequency, impute numeric means, add pairwise products, forest."""
-    idx_cols = [f"{c}_idx" for c in strings]
+def survival_features(rows: DataFrame, train: DataFrame, numeric: list[str], strings: list[str]) -> DataFrame:
+    """Add ``features``: strings by training frequency, numbers with missing ones as the training mean, pairwise products.
+
+    NULL and unseen strings count as the most frequent one. A column may have any number of values:
+    their indexes stay in a table.
+    """
+    idx_cols = [f"{c}_index" for c in strings]
     imp_cols = [f"{c}_imp" for c in numeric]
     pairs = [(a, b) for i, a in enumerate(imp_cols) for b in imp_cols[i + 1 :]]
-    stages = [
-        StringIndexer(inputCols=strings, outputCols=idx_cols, stringOrderType="frequencyDesc", handleInvalid="keep"),
-        InvalidIndexToMostFrequent(inputCols=idx_cols),
-        Imputer(inputCols=numeric, outputCols=imp_cols, strategy="mean"),
-        PairwiseProduct(inputCols=[f"{a}*{b}" for a, b in pairs], outputCols=[f"{a}_{b}" for a, b in pairs]),
-        VectorAssembler(inputCols=idx_cols + imp_cols + [f"{a}_{b}" for a, b in pairs], outputCol="features"),
-        RandomForestClassifier(labelCol="label", featuresCol="features", seed=seed, maxBins=max_bins, **TREE_SETTINGS),
-    ]
-    return Pipeline(stages=stages)
+    codes = cut_lineage(features.index_by_frequency_fit(train, strings))
+    numbers = Pipeline(
+        stages=[
+            Imputer(inputCols=numeric, outputCols=imp_cols, strategy="mean"),
+            PairwiseProduct(inputCols=[f"{a}*{b}" for a, b in pairs], outputCols=[f"{a}_{b}" for a, b in pairs]),
+        ]
+    )
+    ready = features.index_by_frequency_apply(numbers.fit(train).transform(rows), codes, strings)
+    return features.assemble_features(ready, idx_cols + imp_cols + [f"{a}_{b}" for a, b in pairs])
 
 
 def survival_forest(df: DataFrame, label: str = "survived", exclude=("passenger_id", "name"), seed: int = SEED):
     """Seeded 80/20 split, 3-fold depth search by ROC AUC on the 80%, test AUC on the 20%.
 
-    Returns (best depth, mean fold AUC of that depth, test AUC). Every fitted
-    statistic (string indexes, means) comes from training rows only: the whole
-    preparation is inside the cross-validated pipeline.
+    Returns (best depth, mean fold AUC of that depth, test AUC). Every fitted statistic (string
+    indexes, means) comes from the rows that the forest is trained on. Per fold, rows are prepared once
+    and one forest of the largest depth is grown, whose tops are the forests of less depth.
     """
-    from pyspark.sql.types import NumericType, StringType
-
     numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name not in (label, *exclude)]
     strings = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType) and f.name not in exclude]
-    data = df.withColumn("label", F.col(label).cast("double"))
-    for c in numeric:
-        data = data.withColumn(c, F.col(c).cast("double"))
-    split = sampling.split_exact(data, 0.2, seed, [exclude[0]])
-    train = split.where(F.col("split") == "train").withColumn(
-        "fold", F.floor(keyed_uniform(seed + 1, exclude[0]) * 3).cast("int")
-    ).persist()
-    test = split.where(F.col("split") == "test")
-    pipe = survival_pipeline(numeric, strings, seed=seed)
-    forest = pipe.getStages()[-1]
-    grid = ParamGridBuilder().addGrid(forest.maxDepth, [2, 4, 6, 8, 10]).build()
-    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC")
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold", parallelism=4, seed=seed)
-    model = cv.fit(train)
-    metrics = list(model.avgMetrics)
-    best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
-    depth = grid[best][forest.maxDepth]
-    scored = model.bestModel.transform(test).withColumn("score", _prob1())
-    auc = evaluate.roc_auc_value(scored, "label", "score")
-    train.unpersist()
-    return int(depth), float(metrics[best]), auc
-
-
-def _prob1():
-    from pyspark.ml.functions import vector_to_array
-
-    return vector_to_array("probability")[1]
+    data = df.select(
+        exclude[0], F.col(label).cast("double").alias("label"), *[F.col(c).cast("double").alias(c) for c in numeric], *strings
+    )
+    fold = F.floor(keyed_uniform(seed + 1, exclude[0]) * SURVIVAL_FOLDS).cast("int")
+    split = cut_lineage(sampling.split_exact(data, 0.2, seed, [exclude[0]]).withColumn("fold", fold))
+    train = split.where(F.col("split") == "train")
+    forest = RandomForestClassifier(seed=seed, **TREE_SETTINGS)
+    auc = BinaryClassificationEvaluator(metricName="areaUnderROC")
+    base = work_dir(df.sparkSession, "survival-forest")
+
+    def fold_scores(f: int) -> list[float]:
+        rows = cut_lineage(survival_features(train, train.where(F.col("fold") != f), numeric, strings).select("label", "fold", "features"))
+        grown = forest.copy({forest.maxDepth: max(SURVIVAL_DEPTHS)}).fit(rows.where(F.col("fold") != f))
+        nodes = forests.forest_nodes(df.sparkSession, grown, f"{base}/{f}")
+        settings = [(forest.getNumTrees(), depth) for depth in SURVIVAL_DEPTHS]
+        leads = cut_lineage(forests.forest_leads(rows.where(F.col("fold") == f), nodes, settings))
+        return [auc.evaluate(leads, {auc.rawPredictionCol: f"lead_{i}"}) for i in range(len(settings))]
+
+    with ThreadPoolExecutor(max_workers=SURVIVAL_FOLDS) as pool:
+        means = [sum(scores) / SURVIVAL_FOLDS for scores in zip(*pool.map(fold_scores, range(SURVIVAL_FOLDS)))]
+    best = max(range(len(means)), key=lambda i: (means[i], -i))
+    rows = cut_lineage(survival_features(split, train, numeric, strings).select("label", "split", "features"))
+    model = forest.copy({forest.maxDepth: SURVIVAL_DEPTHS[best]}).fit(rows.where(F.col("split") == "train"))
+    scored = model.transform(rows.where(F.col("split") == "test")).withColumn("score", vector_to_array("probability")[1])
+    return SURVIVAL_DEPTHS[best], float(means[best]), evaluate.roc_auc_value(scored, "label", "score")
 
 
 def passenger_survival_forest_query(spark: SparkSession, root: str) -> DataFrame:

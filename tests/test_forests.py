@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tabprep.operators import forests, models
-from tabprep.plans import heart_models
+from tabprep.plans import heart_models, passengers
 
 
 @pytest.fixture(scope="module")
@@ -38,3 +38,12 @@ def test_a_grid_grows_one_forest_per_fold(rows, monkeypatch, family):
     scores, best, *_ = heart_models.search(family, grid, rows, k=3)
     assert len(grown) == 3
     assert len(scores) == len(grid) and scores[best] == max(scores) > 0.7
+
+
+def test_passenger_strings_are_indexed_in_a_table(spark):
+    """Columns with very many values, such as tickets, must not be gathered in one place."""
+    schema = "ticket string, age double, fare double"
+    train = spark.createDataFrame([("b", 1.0, 2.0), ("b", 3.0, None), ("a", None, 4.0)], schema)
+    other = spark.createDataFrame([("a", None, 1.0), (None, 5.0, 1.0), ("new", 5.0, None)], schema)
+    found = passengers.survival_features(other, train, ["age", "fare"], ["ticket"]).select("features").collect()
+    assert sorted(r.features.toArray().tolist() for r in found) == [[0, 5, 1, 5], [0, 5, 3, 15], [1, 2, 1, 2]]
