@@ -47,3 +47,9 @@ def test_passenger_strings_are_indexed_in_a_table(spark):
     other = spark.createDataFrame([("a", None, 1.0), (None, 5.0, 1.0), ("new", 5.0, None)], schema)
     found = passengers.survival_features(other, train, ["age", "fare"], ["ticket"]).select("features").collect()
     assert sorted(r.features.toArray().tolist() for r in found) == [[0, 5, 1, 5], [0, 5, 3, 15], [1, 2, 1, 2]]
+
+
+def test_parts_of_training_rows_do_not_grow_with_the_table(rows):
+    few, many = (models.spread_rows(rows.coalesce(1), 600, ["record_id", "_copy"], most) for most in (600, 50))
+    assert few.rdd.getNumPartitions() == 1 and many.count() == 600
+    assert max(r["count"] for r in many.groupBy(F.spark_partition_id()).count().collect()) < 100
