@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,8 @@ from tabprep.llm.words import slices
 from tabprep.sources.tables import load_table, work_dir
 
 CAPACITY = 2048
-#: Words whose token ids a task remembers, and their characters together.
-REMEMBERED_WORDS, REMEMBERED_CHARACTERS = 600_000, 1 << 23
+#: Words whose token ids a worker process remembers, and their characters together.
+REMEMBERED_WORDS, REMEMBERED_CHARACTERS = 400_000, 1 << 23
 #: Bytes of text tokenized at a time.
 PIECE = 1 << 19
 
@@ -42,21 +44,25 @@ class WordTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self.places: dict[str, int] = {}
+        """Keep no word but the empty one, which has no ids."""
+        self.places: dict[str, int] = {"": 0}
         self.characters = 0
-        self.begins, self.counts = np.empty(0, np.int64), np.empty(0, np.int64)
+        self.begins, self.counts = np.zeros(1, np.int64), np.zeros(1, np.int64)
         self.ids = np.empty(0, np.uint32)
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: list[str]) -> np.ndarray:
+        """Remember new words and return their places."""
         encoding = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
         starts = np.cumsum([0] + [len(w) + 1 for w in words[:-1]])
         word = np.searchsorted(starts, np.array([s for s, _ in encoding.offsets], np.int64), side="right") - 1
         counts = np.bincount(word, minlength=len(words))
+        places = np.arange(len(self.begins), len(self.begins) + len(words))
         self.characters += int(starts[-1]) + len(words[-1])
-        self.places.update(zip(words, range(len(self.begins), len(self.begins) + len(words))))
+        self.places.update(zip(words, places.tolist()))
         self.begins = np.concatenate((self.begins, len(self.ids) + np.cumsum(counts) - counts))
         self.counts = np.concatenate((self.counts, counts))
         self.ids = np.concatenate((self.ids, np.array(encoding.ids, np.uint32)))
+        return places
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         texts = texts.fill_null("")
@@ -65,21 +71,27 @@ class WordTokenizer:
             texts = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z0-9])([.,;:!?]+)(\s|$)", r"\1 \2\3")
         lists = pc.ascii_split_whitespace(texts)
         words = lists.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
         if len(self.places) > REMEMBERED_WORDS or self.characters > REMEMBERED_CHARACTERS:
             self._forget()
-        new = [w for w in distinct if w and w not in self.places]
-        if new:
-            self._learn(new)
-        place = np.array([self.places[w] if w else -1 for w in distinct], np.int64)[words.indices.to_numpy()]
-        counts = np.where(place >= 0, self.counts[place], 0) if len(self.counts) else np.zeros(len(place), np.int64)
+        known = np.fromiter(map(self.places.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(known < 0)
+        if len(new):
+            known[new] = self._learn(distinct[new].tolist())
+        place = known[words.indices.to_numpy()]
+        counts = self.counts[place]
         ends = np.cumsum(counts)
-        shift = np.repeat((self.begins[place] if len(self.begins) else place) - (ends - counts), counts)
-        every = self.ids[shift + np.arange(len(shift))] if len(shift) else self.ids[:0]
+        every = self.ids[np.repeat(self.begins[place] - (ends - counts), counts) + np.arange(counts.sum())]
         limits = np.concatenate(([0], ends))[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
         return [every[a:b] for a, b in zip(limits[:-1], limits[1:])]
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of a file, kept with its words for the later tasks of the same worker process."""
+    return WordTokenizer(path)
+
+
 def token_pieces(
     docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = 0, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -90,7 +102,7 @@ def token_pieces(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordTokenizer(tokenizer)
+        encode = word_tokenizer(tokenizer)
         for batch in batches:
             for part in slices(batch, "text", PIECE):
                 rows: list[tuple[int, int, np.ndarray]] = []

@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyarrow import fs
 from tokenizers import Tokenizer
@@ -289,6 +290,17 @@ def test_packed_tokens_round_trip(spark):
     assert packing.pack(packing.token_pieces(docs.limit(0), path)).count() == 0
 
 
+def test_later_tasks_know_the_words_of_earlier_ones(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = pa.array(["One two, three", None, "  ", "two 2"])
+    first = packing.word_tokenizer(path)(texts)
+    monkeypatch.setattr(packing.WordTokenizer, "_learn", None)
+    again = packing.word_tokenizer(path)(texts)
+    plain = Tokenizer.from_file(path)
+    expected = [plain.encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()]
+    assert [ids.tolist() for ids in first] == [ids.tolist() for ids in again] == expected
+
+
 # ------------------------------------------------------------------ web archives and pages
 
 
