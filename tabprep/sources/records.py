@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tabprep.sources.tables import cut_lineage
+from tabprep.sources.tables import cut_lineage, work_dir
 
 _BLANK = " \t\r"
 #: A piece of a line with the start of at most one JSON object in it. An opening brace goes on with
@@ -33,6 +33,13 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     )
 
 
+def _stored(lines: DataFrame) -> DataFrame:
+    """Lines read back from the shared working folder, so that many small files are opened only once."""
+    path = work_dir(lines.sparkSession, "lines")
+    lines.write.parquet(path)
+    return lines.sparkSession.read.schema(lines.schema).parquet(path)
+
+
 def _before_split(parts: DataFrame, carried: str, per_split: Column) -> DataFrame:
     """One row per file split with ``carried``: ``per_split`` summed over the splits before it."""
     splits = parts.groupBy("_path", "_block").agg(per_split.cast("long").alias("_sum"))
@@ -71,9 +78,13 @@ def _quoted_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 def csv_spans_lines(spark: SparkSession, path: str | list[str]) -> bool:
     """Whether any quoted field of the CSV files holds a line break; reads up to the first one."""
+    return _spans_lines(_quoted_lines(spark, path))
+
+
+def _spans_lines(lines: DataFrame) -> bool:
     quoted = F.filter(F.split("value", '"'), lambda part, k: (k % 2 == 1) & part.contains("\r"))
     returns = F.col("value").contains("\r") & (F.size(quoted) > 0)
-    return not _quoted_lines(spark, path).where((F.col("_odd") == 1) | returns).isEmpty()
+    return not lines.where((F.col("_odd") == 1) | returns).isEmpty()
 
 
 def csv_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -83,9 +94,9 @@ def csv_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
     without such lines are passed on by line. A quote that is never closed joins the rest of its file,
     as in any CSV reader.
     """
-    lines = _quoted_lines(spark, path)
+    lines = _stored(_quoted_lines(spark, path))
     every = lines.select("file_name", "_block", "_row", "_part", "value", "_path")
-    if csv_spans_lines(spark, path):
+    if _spans_lines(lines):
         broken = cut_lineage(lines.where("_odd = 1").select("_path").distinct())
         every = every.join(broken, "_path", "left_anti").unionByName(_csv_joined(cut_lineage(lines.join(broken, "_path", "left_semi"))))
     return every.withColumn("value", F.regexp_replace("value", "\r$", "")).where("value <> ''")
@@ -151,12 +162,12 @@ def json_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """
     lines = read_lines(spark, path).where(F.rtrim("value", F.lit(_BLANK)) != "")
     pieces = F.filter(F.regexp_extract_all("value", F.lit(_JSON_PIECE), 0), lambda p: F.btrim(p, F.lit(_BLANK)) != "")
-    lines = lines.withColumn("_pieces", pieces)
     bare = F.btrim("value", F.lit(_BLANK))
-    whole = (F.size("_pieces") == 1) & bare.startswith("{") & bare.endswith("}")
-    spread = cut_lineage(lines.where(~whole).select("_path").distinct())
+    whole = (F.size(pieces) == 1) & bare.startswith("{") & bare.endswith("}")
+    lines = _stored(lines.withColumn("_whole", whole))
+    spread = cut_lineage(lines.where("not _whole").select("_path").distinct())
     plain = lines.join(spread, "_path", "left_anti").select("file_name", "_block", "_row", F.lit(0).alias("_part"), "value", "_path")
-    parts = lines.join(spread, "_path", "left_semi").select("_path", "file_name", "_block", "_row", F.posexplode("_pieces").alias("_part", "value"))
+    parts = lines.join(spread, "_path", "left_semi").select("_path", "file_name", "_block", "_row", F.posexplode(pieces).alias("_part", "value"))
     parts = cut_lineage(parts.withColumn("_last", F.right(F.rtrim("value", F.lit(_BLANK)), F.lit(1))))
     # what the last part before each split ends with
     ends = parts.groupBy("_path", "_block").agg(F.max_by("_last", F.struct("_row", "_part")).alias("_end"))

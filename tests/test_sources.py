@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabprep.operators import relational
 from tabprep.plans import orders, pages
-from tabprep.sources import files, releases
+from tabprep.sources import files, records, releases
 
 SCHEMA = "id string, note string, n int, at timestamp_ntz"
 ROWS = [
@@ -199,3 +199,16 @@ def test_a_step_publishes_all_its_tables_or_none(spark, tmp_path):
     assert (old.count(), releases.read(spark, root, "a").count()) == (3, 2)
     with pytest.raises(KeyError):
         releases.read(spark, root, "b")
+
+
+def test_records_open_each_file_once(spark, tmp_path):
+    """What follows the first look at the files works on stored lines."""
+    (tmp_path / "a.csv").write_text('x,y\n1,"two\nlines"\n')
+    (tmp_path / "b.csv").write_text("x,y\n2,b\n")
+    (tmp_path / "a.json").write_text('{"x": 1}\n{"x":\n2}\n')
+    for found, expected in (
+        (records.csv_records(spark, f"{tmp_path}/*.csv"), ["1,\"two\nlines\"", "2,b", "x,y", "x,y"]),
+        (records.json_records(spark, f"{tmp_path}/*.json"), ['{"x": 1}', '{"x":\n2}']),
+    ):
+        assert sorted(r.value for r in found.collect()) == sorted(expected)
+        assert not [name for name in found.inputFiles() if str(tmp_path) in name]
