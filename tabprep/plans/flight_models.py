@@ -57,6 +57,8 @@ def late_arrivals(flown: DataFrame, test_size: float = 0.2, seed: int = SEED) ->
     measures = known_at_take_off()
     late = (F.col("arr_delay") >= LATE_MINUTES).cast("int").alias("late")
     known = arrived.select("flight_id", late, *CATEGORIES, *[c.cast("double").alias(name) for name, c in measures.items()])
+    # stored first, as the split reads its rows several times and would merge the repeats each time
+    known = cut_lineage(known)
     split = cut_lineage(sampling.split_exact(known, test_size, seed, ["flight_id"]))
     train = split.where("split = 'train'")
     scales = features.standardize_fit(train, list(measures))
