@@ -55,3 +55,19 @@ def test_best_model_has_the_highest_mean_fold_accuracy(spark, root):
     rows = heart_models.heart_select_best_model_query(spark, root).collect()
     assert [r.candidate for r in rows if r.is_best] == [max(rows, key=lambda r: r.score).candidate]
     assert len(rows) == 4 and all(0.5 < r.score <= 1 for r in rows)
+
+
+def test_records_are_numbered_before_the_split(spark, monkeypatch):
+    """The split reads its rows several times, so they must not depend on an aggregate of all records any more."""
+    plans, split = [], heart_models.sampling.split_exact
+
+    def noted(rows, *args, **kwargs):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return split(rows, *args, **kwargs)
+
+    monkeypatch.setattr(heart_models.sampling, "split_exact", noted)
+    records = spark.range(100).selectExpr("id AS record_id", "int(id % 2) AS target")
+    found = heart_models.stratified_split(records.union(records))
+    assert {r["target"]: r["count"] for r in found.where("split = 'test'").groupBy("target").count().collect()} == {0: 10, 1: 10}
+    assert found.distinct().count() == 200
+    assert len(plans) == 1 and "Aggregate" not in plans[0]
